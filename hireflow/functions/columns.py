@@ -60,13 +60,13 @@ def salary_from_text(text: Column | str) -> Column:
 def day_first_date(text: Column | str) -> Column:
     """A day/month/year text as a date; null unless it is a real day in that form."""
     text = col_of(text)
-    return F.when(text.rlike(DAY_FIRST_DATE), F.try_to_date(text, F.lit("d/M/yyyy")))
+    return F.when(text.rlike(DAY_FIRST_DATE), F.try_to_date(text, "d/M/yyyy"))
 
 
 def year_first_date(text: Column | str) -> Column:
     """A year-month-day text as a date; null unless it is a real day in that form."""
     text = col_of(text)
-    return F.when(text.rlike(YEAR_FIRST_DATE), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(text.rlike(YEAR_FIRST_DATE), F.try_to_date(text, "yyyy-M-d"))
 
 
 def iso_timestamp(text: Column | str) -> Column:
