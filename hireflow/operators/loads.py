@@ -56,42 +56,67 @@ def upsert(stored: DataFrame, latest: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(latest.select(*cols))
 
 
-def _round_loop(open_inc: DataFrame, step) -> tuple[DataFrame, DataFrame]:
-    """Run ``step`` until no run is open; returns (accepted run ids, rejected run ids)."""
-    spark = open_inc.sparkSession
-    accepted = spark.createDataFrame([], "run_id bigint")
-    rejected = spark.createDataFrame([], "run_id bigint")
-    open_inc = cut_lineage(open_inc)
-    while not open_inc.isEmpty():
+PIECES_PER_COMPACTION = 16
+
+
+def _round_loop(incidence: DataFrame, step) -> tuple[DataFrame, DataFrame]:
+    """Run ``step`` over the open runs until every run is decided.
+
+    ``step(open_incidence, accepted_runs)`` returns (run_id, verdict) for each
+    open run, verdict null while undecided. Each round's verdicts (one row per
+    open run) are written to the shared checkpoint folder, so the decided set is a
+    flat union of stored pieces: plans stay small however many rounds run, and a
+    lost executor only redoes the current round. Returns (accepted run ids,
+    rejected run ids).
+    """
+    spark = incidence.sparkSession
+    empty = spark.createDataFrame([], "run_id bigint, verdict string")
+    pieces: list[DataFrame] = []
+
+    def decided() -> DataFrame:
+        out = empty
+        for p in pieces:
+            out = out.unionByName(p)
+        return out
+
+    while True:
+        done = decided()
+        open_inc = incidence.join(done.select("run_id"), "run_id", "left_anti")
+        accepted = done.where(F.col("verdict") == "accepted").select("run_id")
         verdict = cut_lineage(step(open_inc, accepted))
-        acc = verdict.where(F.col("verdict") == "accepted").select("run_id")
-        rej = verdict.where(F.col("verdict") == "rejected").select("run_id")
-        accepted = cut_lineage(accepted.unionByName(acc))
-        rejected = cut_lineage(rejected.unionByName(rej))
-        decided = verdict.where(F.col("verdict").isNotNull()).select("run_id")
-        open_inc = cut_lineage(open_inc.join(decided, "run_id", "left_anti"))
-    return accepted, rejected
+        pieces.append(verdict.where(F.col("verdict").isNotNull()))
+        if verdict.where(F.col("verdict").isNull()).isEmpty():
+            break
+        if len(pieces) >= PIECES_PER_COMPACTION:
+            pieces = [cut_lineage(decided())]
+    done = decided()
+    return (done.where(F.col("verdict") == "accepted").select("run_id"),
+            done.where(F.col("verdict") == "rejected").select("run_id"))
 
 
 def first_come_runs(incidence: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Strict-append resolution over distinct (run_id, key) rows of otherwise valid runs.
 
-    A run is accepted when no earlier accepted run holds any of its keys. Returns
+    A run is accepted when no earlier accepted run holds any of its keys. Each
+    round first rejects runs holding a key of an accepted earlier run, then
+    accepts runs whose every earlier competitor is now rejected. Returns
     (accepted run ids, rejected run ids).
     """
-    incidence = incidence.select("run_id", "key").distinct()
-    taken_all = incidence  # keys of every candidate run, to find keys of accepted runs
+    incidence = cut_lineage(incidence.select("run_id", "key").distinct())
 
     def step(open_inc: DataFrame, accepted: DataFrame) -> DataFrame:
-        taken = (taken_all.join(accepted, "run_id", "left_semi")
+        taken = (incidence.join(accepted, "run_id", "left_semi")
+                 .join(open_inc.select("key").distinct(), "key", "left_semi")
                  .groupBy("key").agg(F.min("run_id").alias("taken_by")))
-        earliest_open = open_inc.groupBy("key").agg(F.min("run_id").alias("first_open"))
-        j = (open_inc.join(earliest_open, "key").join(taken, "key", "left"))
-        per_run = j.groupBy("run_id").agg(
-            F.max(F.coalesce(F.col("taken_by") < F.col("run_id"), F.lit(False))).alias("blocked"),
-            F.max(F.col("first_open") < F.col("run_id")).alias("waiting"))
-        return per_run.select("run_id", F.when(F.col("blocked"), F.lit("rejected"))
-                              .when(~F.col("waiting"), F.lit("accepted")).alias("verdict"))
+        blocked = (open_inc.join(taken, "key").where(F.col("taken_by") < F.col("run_id"))
+                   .select("run_id").distinct())
+        alive = open_inc.join(blocked, "run_id", "left_anti")
+        earliest = alive.groupBy("key").agg(F.min("run_id").alias("first_open"))
+        waiting = (alive.join(earliest, "key").groupBy("run_id")
+                   .agg(F.max(F.col("first_open") < F.col("run_id")).alias("waiting")))
+        return (blocked.select("run_id", F.lit("rejected").alias("verdict"))
+                .unionByName(waiting.select("run_id", F.when(~F.col("waiting"), F.lit("accepted"))
+                                            .cast("string").alias("verdict"))))
 
     return _round_loop(incidence, step)
 
@@ -106,7 +131,7 @@ def if_absent_runs(incidence: DataFrame, runs: DataFrame) -> tuple[DataFrame, Da
     record in it is malformed, no earlier accepted run holds the key. Returns
     (accepted run ids, rejected run ids).
     """
-    incidence = incidence.join(runs.select("run_id"), "run_id", "left_semi")
+    incidence = cut_lineage(incidence.join(runs.select("run_id"), "run_id", "left_semi"))
     problems = incidence.where(~F.col("ok")).select("run_id", "key")
     problem_runs = problems.select("run_id").distinct()
     clean = runs.select("run_id").join(problem_runs, "run_id", "left_anti")
@@ -142,10 +167,11 @@ def assign_increasing_ids(df: DataFrame, order: Sequence[str], start: int, id_co
     """
     spark = df.sparkSession
     n = max(spark.sparkContext.defaultParallelism, 1)
+    # The order columns identify a row, so the range partitioning and the sort are
+    # deterministic: the counting pass and the numbering pass see the same partitions.
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    ordered = cut_lineage(ordered)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))

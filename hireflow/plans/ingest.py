@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.config import fresh_dir, read_table
+from hireflow.config import cut_lineage, fresh_dir, read_table
 from hireflow.operators import loads
 from hireflow.schemas import FEED_POSTINGS, PAGED_POSTINGS, SEARCH_POSTINGS
 from hireflow.sinks.tables import align_to, write_table
@@ -58,8 +58,9 @@ def _report(source: str, runs: DataFrame, received: DataFrame, inserted: DataFra
 
 def search_upsert(responses: DataFrame, stored: DataFrame) -> Load:
     """Upsert accepted search runs: each id takes its last record by (run_id, pos)."""
-    runs = R.search_runs(responses)
-    recs = R.search_records(runs)
+    all_recs = cut_lineage(R.search_records(responses, accepted_only=False))
+    runs = R.search_verdicts(R.search_runs(responses), all_recs)
+    recs = all_recs.where(F.col("run_malformed") == 0)
     latest = loads.latest_per_key(recs, "id", ["run_id", "pos"], R.SEARCH_COLUMNS)
     stored = align_to(stored, SEARCH_POSTINGS)
     table = loads.upsert(stored, align_to(latest, SEARCH_POSTINGS), "id")
@@ -78,7 +79,7 @@ def search_upsert(responses: DataFrame, stored: DataFrame) -> Load:
 
 def search_latest_versions(responses: DataFrame) -> DataFrame:
     """Upsert state from an empty table: last record per id with the run that gave it."""
-    recs = R.search_records(R.search_runs(responses))
+    recs = R.search_records(responses)
     latest = loads.latest_per_key(recs, "id", ["run_id", "pos"], R.SEARCH_COLUMNS)
     return latest.select(*R.SEARCH_COLUMNS, F.col("run_id").alias("last_run_id"))
 
@@ -89,8 +90,9 @@ def search_strict_append(responses: DataFrame, stored: DataFrame) -> Load:
     """Strict append: a run inserts all its records or nothing. It is rejected on a
     failed status, unreadable body, malformed record, an id repeated in the run, an
     id already stored, or an id inserted by an earlier accepted run."""
-    runs = R.search_runs(responses)
-    recs = R.search_records(runs)
+    all_recs = cut_lineage(R.search_records(responses, accepted_only=False))
+    runs = R.search_verdicts(R.search_runs(responses), all_recs)
+    recs = all_recs.where(F.col("run_malformed") == 0)
     stored = align_to(stored, SEARCH_POSTINGS)
     repeated = (recs.groupBy("run_id", "id").count().where(F.col("count") > 1)
                 .select("run_id").distinct().withColumn("dup", F.lit(True)))
@@ -123,7 +125,7 @@ def search_strict_append(responses: DataFrame, stored: DataFrame) -> Load:
 def search_key_conflicts(responses: DataFrame, stored: DataFrame) -> DataFrame:
     """Per readable 200 search run and id: records in the run and whether the id is
     stored; only ids repeated in the run or stored are listed."""
-    recs = R.search_records(R.search_runs(responses), accepted_only=False).where(F.col("id").isNotNull())
+    recs = R.search_records(responses, accepted_only=False).where(F.col("id").isNotNull())
     per = recs.groupBy("run_id", "id").agg(F.count(F.lit(1)).alias("in_run"))
     known = stored.select("id").where(F.col("id").isNotNull()).distinct().withColumn("stored", F.lit(True))
     out = per.join(known, "id", "left").select(
@@ -136,8 +138,9 @@ def search_key_conflicts(responses: DataFrame, stored: DataFrame) -> DataFrame:
 def feed_new_postings(responses: DataFrame, stored: DataFrame) -> Load:
     """Insert feed records whose id is not stored; the first record per new id wins.
     A run is rejected when a record it would insert is incomplete."""
-    runs = R.feed_runs(responses)
-    recs = R.feed_records(runs.where(F.col("reason").isNull()))
+    all_recs = cut_lineage(R.feed_records(responses))
+    runs = R.feed_verdicts(R.feed_runs(responses), all_recs)
+    recs = all_recs.where(F.col("run_missing_id") == 0)
     stored = align_to(stored, FEED_POSTINGS)
     fresh = recs.join(stored.select("id"), "id", "left_anti")
     firsts = (fresh.groupBy("run_id", "id")
@@ -171,7 +174,7 @@ def feed_first_versions(responses: DataFrame) -> DataFrame:
 
 def feed_ids_new_or_known(responses: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct integer ids of readable 200 feed runs: known or not, first occurrence, count."""
-    recs = R.feed_records(R.feed_runs(responses)).where(F.col("id").isNotNull())
+    recs = R.feed_records(responses).where(F.col("id").isNotNull())
     per = recs.groupBy("id").agg(F.min(F.struct("run_id", "pos")).alias("first"),
                                  F.count(F.lit(1)).alias("occurrences"))
     known = stored.select("id").distinct().withColumn("known", F.lit(True))
@@ -193,8 +196,8 @@ def paged_new_postings(responses: DataFrame, stored: DataFrame, keep_partial: bo
     A run whose stop page failed is lost, unless ``keep_partial`` keeps the pages
     before it. A run is rejected when a record it would insert is invalid.
     """
-    scan = R.paged_run_scan(responses)
-    recs = R.paged_records(responses, keep_partial=keep_partial)
+    scan = cut_lineage(R.paged_run_scan(responses))
+    recs = cut_lineage(R.paged_records(responses, keep_partial=keep_partial, scan=scan))
     stored = align_to(stored, PAGED_POSTINGS)
     fresh = recs.join(stored.select("slug"), "slug", "left_anti")
     null_slug = fresh.where(F.col("slug").isNull()).select("run_id").distinct()

@@ -2,10 +2,11 @@
 
 A landed response is one row of the responses table: ``response_id``,
 ``request_id``, ``source``, ``run_id`` (one poll of one request), ``page``,
-``status`` and the raw ``body``. Decoding is distributed: each response is
-parsed where it is read, its records are checked inside the same row with
-higher-order functions, and only then exploded, so a run's verdict needs
-neither a shuffle nor a second parse.
+``status`` and the raw ``body``. Decoding is distributed: each response's
+envelope is parsed where it is read, its records are exploded into rows and
+each record is parsed once into a VARIANT, whose field tests then run as
+code-generated column expressions. A run's verdict over its records is a
+window over run_id, each group being one response.
 
 Sources by shape:
 
@@ -46,11 +47,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def _parsed(records: Column) -> Column:
-    """Parse every raw record text of an array once into a VARIANT."""
-    return F.transform(records, J.record)
-
-
 # --- search -----------------------------------------------------------------
 
 def _search_record(v: Column) -> Column:
@@ -81,53 +77,77 @@ def _search_record(v: Column) -> Column:
 
 
 def search_runs(responses: DataFrame) -> DataFrame:
-    """One row per search response with its verdict and checked records.
-
-    Columns: response_id, request_id, run_id, status, body_ok, records
-    (array of record structs), malformed (number of malformed records),
-    reason (null when accepted, else 'status', 'body' or 'malformed').
-    """
+    """One narrow row per search response: response_id, request_id, run_id, status,
+    body_ok (an object with a 'results' array) and the number of records."""
     env = J.envelope("body", "results")
-    parsed = (of_source(responses, "search")
-              .select("response_id", "request_id", "run_id", "status", env.alias("env"))
-              .select("response_id", "request_id", "run_id", "status",
-                      (J.envelope_ok(F.col("env")) & F.col("env.results").isNotNull()).alias("body_ok"),
-                      _parsed(F.col("env.results")).alias("parsed"))
-              .select("response_id", "request_id", "run_id", "status", "body_ok",
-                      F.transform("parsed", _search_record).alias("records")))
-    malformed = F.size(F.filter("records", lambda r: F.size(r["rules"]) > 0))
-    return (parsed.withColumn("malformed", F.when(F.col("body_ok"), malformed).otherwise(F.lit(0)))
-            .withColumn("reason", F.when(F.col("status") != 200, F.lit("status"))
-                        .when(~F.col("body_ok"), F.lit("body"))
-                        .when(F.col("malformed") > 0, F.lit("malformed"))))
+    return (of_source(responses, "search")
+            .select("response_id", "request_id", "run_id", "status", env.alias("env"))
+            .select("response_id", "request_id", "run_id", "status",
+                    (J.envelope_ok(F.col("env")) & F.col("env.results").isNotNull()).alias("body_ok"),
+                    F.coalesce(F.size("env.results"), F.lit(0)).alias("n_records")))
 
 
 SEARCH_COLUMNS = ["id", "job_title", "company_name", "job_url", "job_type", "region", "salary", "timestamp"]
 
 
-def search_records(runs: DataFrame, accepted_only: bool = True) -> DataFrame:
-    """Explode checked search runs into records: run_id, pos, job_id, mapped columns, rules."""
-    src = runs.where(F.col("reason").isNull()) if accepted_only else runs.where(F.col("body_ok") & (F.col("status") == 200))
-    return (src.select("run_id", "response_id", F.posexplode("records").alias("pos", "r"))
-            .select("run_id", "response_id", F.col("pos").cast("int").alias("pos"), "r.job_id",
+def search_records(responses: DataFrame, accepted_only: bool = True) -> DataFrame:
+    """Records of search responses with status 200 and a readable body.
+
+    Columns: run_id, response_id, pos, job_id, the mapped columns, rules (broken
+    rules) and run_malformed (malformed records in the run). With
+    ``accepted_only`` only runs without a malformed record are kept. The run
+    count is a window over run_id: one shuffle, each group one response.
+    """
+    env = J.envelope("body", "results")
+    recs = (of_source(responses, "search").where(F.col("status") == 200)
+            .select("run_id", "response_id", env.alias("env"))
+            .where(J.envelope_ok(F.col("env")) & F.col("env.results").isNotNull())
+            .select("run_id", "response_id", F.posexplode("env.results").alias("pos", "rec"))
+            .select("run_id", "response_id", F.col("pos").cast("int").alias("pos"),
+                    J.record(F.col("rec")).alias("v"))
+            .select("run_id", "response_id", "pos", _search_record(F.col("v")).alias("r"))
+            .select("run_id", "response_id", "pos", "r.job_id",
                     *[F.col(f"r.{c}").alias(c) for c in SEARCH_COLUMNS], "r.rules"))
+    recs = recs.withColumn("run_malformed",
+                           F.count_if(F.size("rules") > 0).over(Window.partitionBy("run_id")))
+    return recs.where(F.col("run_malformed") == 0) if accepted_only else recs
+
+
+def search_verdicts(runs: DataFrame, records: DataFrame) -> DataFrame:
+    """Per search run: reason null when accepted, else 'status', 'body' or 'malformed'.
+
+    ``runs`` from ``search_runs``; ``records`` from ``search_records`` with
+    ``accepted_only=False``."""
+    malformed = records.groupBy("run_id").agg(F.max("run_malformed").alias("malformed"))
+    return (runs.join(malformed, "run_id", "left")
+            .select("run_id", "response_id", "status",
+                    F.coalesce(F.col("malformed"), F.lit(0)).alias("malformed"),
+                    F.when(F.col("status") != 200, F.lit("status"))
+                    .when(~F.col("body_ok"), F.lit("body"))
+                    .when(F.col("malformed") > 0, F.lit("malformed")).alias("reason")))
 
 
 def decode_search_records(responses: DataFrame) -> DataFrame:
     """Normalised search staging rows of accepted runs, one per record, with (run_id, pos)."""
-    return search_records(search_runs(responses)).select("run_id", "pos", *SEARCH_COLUMNS)
+    return search_records(responses).select("run_id", "pos", *SEARCH_COLUMNS)
 
 
 def rejected_search_runs(responses: DataFrame) -> DataFrame:
     """Search runs that give no rows, with the reason."""
-    return (search_runs(responses).where(F.col("reason").isNotNull())
-            .select("run_id", "response_id", "status", "reason", "malformed"))
+    verdicts = search_verdicts(search_runs(responses), search_records(responses, accepted_only=False))
+    return verdicts.where(F.col("reason").isNotNull())
 
 
 def search_record_violations(responses: DataFrame) -> DataFrame:
     """One row per malformed record and broken rule of search runs with a readable body."""
-    recs = search_records(search_runs(responses), accepted_only=False)
-    return (recs.select("run_id", "pos", "job_id", F.explode("rules").alias("rule")))
+    env = J.envelope("body", "results")
+    recs = (of_source(responses, "search").where(F.col("status") == 200)
+            .select("run_id", env.alias("env"))
+            .where(J.envelope_ok(F.col("env")) & F.col("env.results").isNotNull())
+            .select("run_id", F.posexplode("env.results").alias("pos", "rec"))
+            .select("run_id", F.col("pos").cast("int").alias("pos"), J.record(F.col("rec")).alias("v"))
+            .select("run_id", "pos", _search_record(F.col("v")).alias("r")))
+    return recs.select("run_id", "pos", "r.job_id", F.explode("r.rules").alias("rule"))
 
 
 # --- feed -------------------------------------------------------------------
@@ -157,37 +177,46 @@ def _feed_record(v: Column) -> Column:
 
 
 def feed_runs(responses: DataFrame) -> DataFrame:
-    """One row per feed response: run_id, status, body_ok, records, outcome.
+    """One narrow row per feed response: response_id, request_id, run_id, status,
+    body_ok (an object with a 'jobs' array) and the number of records."""
+    env = J.envelope("body", "jobs")
+    return (of_source(responses, "feed")
+            .select("response_id", "request_id", "run_id", "status", env.alias("env"))
+            .select("response_id", "request_id", "run_id", "status",
+                    (J.envelope_ok(F.col("env")) & F.col("env.jobs").isNotNull()).alias("body_ok"),
+                    F.coalesce(F.size("env.jobs"), F.lit(0)).alias("n_records")))
 
-    outcome is 'skipped' for a non-200 status, 'rejected' for a body that is not
-    an object with a 'jobs' array (or a record without an integer id), else null.
-    """
+
+def feed_records(responses: DataFrame) -> DataFrame:
+    """Records of feed runs with status 200 and a readable body: run_id, pos, the
+    mapped columns, complete, and run_missing_id (records of the run without an
+    integer id, a window count over run_id)."""
     env = J.envelope("body", "jobs")
-    parsed = (of_source(responses, "feed")
-              .select("response_id", "request_id", "run_id", "status", env.alias("env"))
-              .select("response_id", "request_id", "run_id", "status",
-                      (J.envelope_ok(F.col("env")) & F.col("env.jobs").isNotNull()).alias("body_ok"),
-                      _parsed(F.col("env.jobs")).alias("parsed"))
-              .select("response_id", "request_id", "run_id", "status", "body_ok",
-                      F.transform("parsed", _feed_record).alias("records")))
-    no_id = F.exists("records", lambda r: r["id"].isNull())
-    return parsed.withColumn(
-        "reason", F.when(F.col("status") != 200, F.lit("status"))
-                   .when(~F.col("body_ok"), F.lit("body"))
-                   .when(no_id, F.lit("missing_id")))
-
-
-def feed_records(runs: DataFrame) -> DataFrame:
-    """Records of feed runs with status 200 and a readable body: run_id, pos, mapped columns, complete."""
-    return (runs.where((F.col("status") == 200) & F.col("body_ok"))
-            .select("run_id", F.posexplode("records").alias("pos", "r"))
-            .select("run_id", F.col("pos").cast("int").alias("pos"),
-                    *[F.col(f"r.{c}").alias(c) for c in FEED_COLUMNS], "r.complete"))
+    recs = (of_source(responses, "feed").where(F.col("status") == 200)
+            .select("run_id", env.alias("env"))
+            .where(J.envelope_ok(F.col("env")) & F.col("env.jobs").isNotNull())
+            .select("run_id", F.posexplode("env.jobs").alias("pos", "rec"))
+            .select("run_id", F.col("pos").cast("int").alias("pos"), J.record(F.col("rec")).alias("v"))
+            .select("run_id", "pos", _feed_record(F.col("v")).alias("r"))
+            .select("run_id", "pos", *[F.col(f"r.{c}").alias(c) for c in FEED_COLUMNS], "r.complete"))
+    return recs.withColumn("run_missing_id",
+                           F.count_if(F.col("id").isNull()).over(Window.partitionBy("run_id")))
+
+
+def feed_verdicts(runs: DataFrame, records: DataFrame) -> DataFrame:
+    """Per feed run: reason null when loadable, else 'status' (skipped silently),
+    'body' or 'missing_id' (rejected)."""
+    missing = records.groupBy("run_id").agg(F.max("run_missing_id").alias("missing"))
+    return (runs.join(missing, "run_id", "left")
+            .select("run_id", "response_id", "status",
+                    F.when(F.col("status") != 200, F.lit("status"))
+                    .when(~F.col("body_ok"), F.lit("body"))
+                    .when(F.col("missing") > 0, F.lit("missing_id")).alias("reason")))
 
 
 def decode_feed_records(responses: DataFrame) -> DataFrame:
     """Feed staging rows, one per record of 200 runs with a readable body."""
-    return feed_records(feed_runs(responses))
+    return feed_records(responses).select("run_id", "pos", *FEED_COLUMNS, "complete")
 
 
 def rejected_feed_runs(responses: DataFrame) -> DataFrame:
@@ -280,14 +309,15 @@ def paged_run_scan(responses: DataFrame) -> DataFrame:
                     F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")))
 
 
-def paged_records(responses: DataFrame, keep_partial: bool = False) -> DataFrame:
+def paged_records(responses: DataFrame, keep_partial: bool = False, scan: DataFrame | None = None) -> DataFrame:
     """Records of the counted pages of each paged run, in load order (run_id, page, pos).
 
     A run's counted pages are those below its stop page; a run whose stop page
     failed is lost unless ``keep_partial``. Only kept responses are re-read, joined
-    by response_id against the narrow table of counted pages.
+    by response_id against the narrow table of counted pages. ``scan`` may pass an
+    already computed ``paged_run_scan`` of the same responses.
     """
-    scan = paged_run_scan(responses)
+    scan = paged_run_scan(responses) if scan is None else scan
     if not keep_partial:
         scan = scan.where(~F.col("lost"))
     counted = (paged_pages(responses).join(scan.select("run_id", "stop_page"), "run_id")
