@@ -193,3 +193,21 @@ SELECT 'paged_postings' AS table_name, c AS column_name, n AS null_count FROM (
   FROM paged_postings
 ) UNPIVOT (n FOR c IN (id, slug, company_name, title, url))
 """
+
+
+def create_staging_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Create the three staging tables and the unified table under ``out_dir`` from their
+    declared schemas where absent, leaving existing ones untouched; report for each
+    table whether it was created and how many rows it holds now.
+
+    ``tables_dir`` is accepted for a uniform job signature; nothing is read from it."""
+    from hireflow.sinks.tables import create_staging_tables as create
+    root = out_dir or fresh_dir(spark, "staging_tables")
+    created = create(spark, root)
+    parts = [spark.read.parquet(f"{root}/{name}.parquet").agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), F.lit(flag).alias("created"), "row_count")
+             for name, flag in created.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -50,5 +50,6 @@ def append_text_lines(df: DataFrame, path: str, column: str = "line", order: str
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text log written by ``append_text_lines``, without their CR LF."""
-    return spark.read.option("lineSep", "\r\n").text(path).withColumnRenamed("value", "line")
+    """The lines of a text log folder (files at any depth), without their CR LF."""
+    return (spark.read.option("lineSep", "\r\n").option("recursiveFileLookup", "true")
+            .text(path).withColumnRenamed("value", "line"))
