@@ -130,18 +130,28 @@ def if_absent_runs(incidence: DataFrame, runs: DataFrame) -> tuple[DataFrame, Da
     run ids that may be accepted. A run is rejected when, for some key whose
     record in it is malformed, no earlier accepted run holds the key. Returns
     (accepted run ids, rejected run ids).
+
+    Runs without a malformed new record are accepted outright, and a malformed
+    record whose key such a run held earlier is settled at once; only the rest
+    is resolved in rounds, so the common case costs one pass.
     """
-    incidence = cut_lineage(incidence.join(runs.select("run_id"), "run_id", "left_semi"))
-    problems = incidence.where(~F.col("ok")).select("run_id", "key")
-    problem_runs = problems.select("run_id").distinct()
-    clean = runs.select("run_id").join(problem_runs, "run_id", "left_anti")
-    if problems.isEmpty():
-        spark = runs.sparkSession
-        return clean, spark.createDataFrame([], "run_id bigint")
+    incidence = incidence.join(runs.select("run_id"), "run_id", "left_semi")
     keys = incidence.select("run_id", "key")
+    problems = incidence.where(~F.col("ok")).select("run_id", "key")
+    clean = runs.select("run_id").join(problems.select("run_id").distinct(), "run_id", "left_anti")
+    held_by_clean = (keys.join(clean, "run_id", "left_semi")
+                     .groupBy("key").agg(F.min("run_id").alias("held_by")))
+    unresolved = (problems.join(held_by_clean, "key", "left")
+                  .where(F.col("held_by").isNull() | (F.col("held_by") > F.col("run_id")))
+                  .select("run_id", "key"))
+    if unresolved.isEmpty():
+        return runs.select("run_id"), runs.sparkSession.createDataFrame([], "run_id bigint")
+    unresolved = cut_lineage(unresolved)
+    settled = runs.select("run_id").join(unresolved.select("run_id").distinct(), "run_id", "left_anti")
+    keys = cut_lineage(keys)
 
     def step(open_inc: DataFrame, accepted: DataFrame) -> DataFrame:
-        acc_all = accepted.unionByName(clean)
+        acc_all = accepted.unionByName(settled)
         held = (keys.join(acc_all, "run_id", "left_semi")
                 .groupBy("key").agg(F.min("run_id").alias("held_by")))
         undecided = open_inc.select("run_id").distinct()
@@ -154,8 +164,8 @@ def if_absent_runs(incidence: DataFrame, runs: DataFrame) -> tuple[DataFrame, Da
         return per_run.select("run_id", F.when(F.col("failed"), F.lit("rejected"))
                               .when(F.col("all_resolved"), F.lit("accepted")).alias("verdict"))
 
-    accepted, rejected = _round_loop(problems, step)
-    return clean.unionByName(accepted), rejected
+    accepted, rejected = _round_loop(unresolved, step)
+    return settled.unionByName(accepted), rejected
 
 
 def assign_increasing_ids(df: DataFrame, order: Sequence[str], start: int, id_col: str = "id") -> DataFrame:

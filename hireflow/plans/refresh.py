@@ -3,9 +3,10 @@ table, publish the report views, and return the daily salary report.
 
 The order is the order of the data: the loads feed the rebuild, the rebuild
 feeds the top-up, the top-up feeds the reports; DataFrame lineage carries it.
-Every check (feed dates for the rebuild, salary text of rows the top-up adds)
-runs before anything is written, and all output goes to a new folder, so a
-failing step leaves the stored tables and earlier outputs as they were.
+All output goes to a new folder: the new staging tables first, then, once the
+feed dates and the salary text of rows the top-up adds have been checked, the
+unified table and the views. A failing step leaves the stored tables and
+earlier outputs as they were, and the new folder without a unified table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireflow.config import cut_lineage, fresh_dir, read_table
+from hireflow.config import fresh_dir, read_table
 from hireflow.operators import reports, unify
 from hireflow.plans import ingest
 from hireflow.plans.reports import create_report_views
@@ -29,26 +30,23 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     tables, their run reports and the unified table under ``out_dir``; publish the
     report views over the new unified table; return its daily salary report."""
     responses = read_table(spark, tables_dir, "api_responses")
-    search = ingest.search_upsert(responses, read_table(spark, tables_dir, "search_postings"))
-    feed = ingest.feed_new_postings(responses, read_table(spark, tables_dir, "feed_postings"))
-    paged = ingest.paged_new_postings(responses, read_table(spark, tables_dir, "paged_postings"))
-    search_table = cut_lineage(search.table)
-    feed_table = cut_lineage(feed.table)
-    paged_table = cut_lineage(paged.table)
-
-    unify.check_rebuild(feed_table)
-    base = cut_lineage(unify.rebuild(search_table, feed_table))
-    unify.check_top_up(paged_table, base)
-    unified = base.unionByName(unify.added_rows(paged_table, base))
-
     out = out_dir or fresh_dir(spark, "refresh")
-    for name, load, table in (("search_postings", search, search_table),
-                              ("feed_postings", feed, feed_table),
-                              ("paged_postings", paged, paged_table)):
-        write_table(table, f"{out}/{name}")
+    loads = {"search_postings": ingest.search_upsert(responses, read_table(spark, tables_dir, "search_postings")),
+             "feed_postings": ingest.feed_new_postings(responses, read_table(spark, tables_dir, "feed_postings")),
+             "paged_postings": ingest.paged_new_postings(responses, read_table(spark, tables_dir, "paged_postings"))}
+    # The new staging tables go to the new folder first; reading them back cuts the
+    # lineage of the loads. Nothing that was stored before is touched.
+    staged = {}
+    for name, load in loads.items():
+        write_table(load.table, f"{out}/{name}")
         write_table(load.runs, f"{out}/runs/{name}")
+        staged[name] = spark.read.parquet(f"{out}/{name}")
+
+    unify.check_rebuild(staged["feed_postings"])
+    base = unify.rebuild(staged["search_postings"], staged["feed_postings"])
+    unify.check_top_up(staged["paged_postings"], base)
     unified_path = f"{out}/unified_postings"
-    write_table(unified, unified_path)
+    write_table(base.unionByName(unify.added_rows(staged["paged_postings"], base)), unified_path)
     create_report_views(spark, unified_path, keyword)
     log.info("refresh wrote %s and published the report views", out)
     return reports.daily_salary_stats(spark.read.parquet(unified_path), keyword)
