@@ -257,34 +257,36 @@ def _paged_record(v: Column) -> Column:
     )
 
 
-def paged_pages(responses: DataFrame) -> DataFrame:
-    """One narrow row per paged (run_id, page): the kept response, its kind and record count.
+def _paged_page_rows(responses: DataFrame) -> DataFrame:
+    """One narrow row per landed paged response: run_id, page, response_id, kind, n.
 
     kind is 'status' (non-200), 'body' (not a JSON object with a 'data' array),
-    'empty' ('data' absent, null or empty) or 'ok'. A page landed twice counts
-    once: the copy with the smallest response_id is kept.
-    """
+    'empty' ('data' absent, null or empty) or 'ok'."""
     env = J.envelope("body", "data")
     data = env["data"]
     kind = (F.when(F.col("status") != 200, F.lit("status"))
             .when(~J.envelope_ok(env), F.lit("body"))
             .when(data.isNull() | (F.size(data) == 0), F.lit("empty"))
             .otherwise(F.lit("ok")))
-    pages = (of_source(responses, "paged")
-             .select("run_id", "page", "response_id", kind.alias("kind"),
-                     F.coalesce(F.size(data), F.lit(0)).cast("bigint").alias("n")))
-    kept = pages.groupBy("run_id", "page").agg(
+    return (of_source(responses, "paged")
+            .select("run_id", "page", "response_id", kind.alias("kind"),
+                    F.coalesce(F.size(data), F.lit(0)).cast("bigint").alias("n")))
+
+
+def _keep_first_landing(rows: DataFrame) -> DataFrame:
+    """A page landed twice counts once: keep the copy with the smallest response_id."""
+    kept = rows.groupBy("run_id", "page").agg(
         F.min_by(F.struct("response_id", "kind", "n"), F.col("response_id")).alias("k"))
     return kept.select("run_id", "page", "k.response_id", "k.kind", "k.n")
 
 
-def paged_run_scan(responses: DataFrame) -> DataFrame:
-    """Per paged run: stop_page, stop_reason, lost, pages_read, records.
+def paged_pages(responses: DataFrame) -> DataFrame:
+    """One narrow row per paged (run_id, page): the kept response, its kind and record count."""
+    return _keep_first_landing(_paged_page_rows(responses))
 
-    The stop page is the lowest page from 1 up that is missing, failed or empty.
-    Pages are narrow rows here; the window holds one run's page numbers only.
-    """
-    pages = paged_pages(responses).where(F.col("page") >= 1)
+
+def _scan(pages: DataFrame) -> DataFrame:
+    pages = pages.where(F.col("page") >= 1)
     w = Window.partitionBy("run_id").orderBy("page")
     ranked = pages.withColumn("rn", F.row_number().over(w))
     # With pages sorted, the first gap is where the page number runs ahead of its rank.
@@ -309,23 +311,36 @@ def paged_run_scan(responses: DataFrame) -> DataFrame:
                     F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")))
 
 
+def paged_run_scan(responses: DataFrame) -> DataFrame:
+    """Per paged run: stop_page, stop_reason, lost, pages_read, records.
+
+    The stop page is the lowest page from 1 up that is missing, failed or empty.
+    Pages are narrow rows here; the window holds one run's page numbers only.
+    """
+    return _scan(paged_pages(responses))
+
+
 def paged_records(responses: DataFrame, keep_partial: bool = False, scan: DataFrame | None = None) -> DataFrame:
     """Records of the counted pages of each paged run, in load order (run_id, page, pos).
 
     A run's counted pages are those below its stop page; a run whose stop page
-    failed is lost unless ``keep_partial``. Only kept responses are re-read, joined
-    by response_id against the narrow table of counted pages. ``scan`` may pass an
+    failed is lost unless ``keep_partial``. Responses are matched to their run's
+    stop page on run_id (one row per run, far fewer than pages), and the rare
+    second landing of a page is dropped by response_id. ``scan`` may pass an
     already computed ``paged_run_scan`` of the same responses.
     """
     scan = paged_run_scan(responses) if scan is None else scan
     if not keep_partial:
         scan = scan.where(~F.col("lost"))
-    counted = (paged_pages(responses).join(scan.select("run_id", "stop_page"), "run_id")
-               .where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
-               .select("response_id"))
+    ids = of_source(responses, "paged").select("run_id", "page", "response_id")
+    first = ids.groupBy("run_id", "page").agg(F.min("response_id").alias("response_id"))
+    dropped = ids.select("response_id").join(first.select("response_id"), "response_id", "left_anti")
     env = J.envelope("body", "data")
-    kept = of_source(responses, "paged").join(counted, "response_id", "left_semi")
-    return (spread(kept).select("run_id", "page", F.posexplode(env["data"]).alias("pos", "rec"))
+    kept = (of_source(responses, "paged").where(F.col("page") >= 1)
+            .join(scan.select("run_id", "stop_page"), "run_id")
+            .where(F.col("page") < F.col("stop_page"))
+            .join(dropped, "response_id", "left_anti"))
+    return (kept.select("run_id", "page", F.posexplode(env["data"]).alias("pos", "rec"))
             .select("run_id", "page", "pos", J.record(F.col("rec")).alias("v"))
             .select("run_id", "page", F.col("pos").cast("int").alias("pos"), _paged_record(F.col("v")).alias("r"))
             .select("run_id", "page", "pos", *[F.col(f"r.{c}").alias(c) for c in PAGED_COLUMNS], "r.valid"))
