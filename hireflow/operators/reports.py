@@ -103,3 +103,28 @@ def keyword_daily_counts(unified: DataFrame, keywords: Sequence[str] = DEFAULT_K
                     posting_day("date_posted").alias("posting_date")))
     return (rows.groupBy("keyword", "posting_date").agg(F.count(F.lit(1)).alias("job_count"))
             .orderBy(F.asc("keyword"), F.asc_nulls_last("posting_date")))
+
+
+def top_employers(unified: DataFrame, keyword: str = DEFAULT_KEYWORD, k: int = 20) -> DataFrame:
+    """The ``k`` employers with the most matching postings: company_name, job_count,
+    salaried_count, avg_salary; ties broken by name. Null employer names form no group.
+
+    The count is a partial aggregate before the shuffle, so an employer holding a
+    large share of the postings costs one row per map task."""
+    rows = keyword_postings(unified.select("title", "company_name", "salary"), keyword).where(
+        F.col("company_name").isNotNull())
+    per = rows.groupBy("company_name").agg(F.count(F.lit(1)).alias("job_count"),
+                                           F.count("salary").alias("salaried_count"),
+                                           F.avg("salary").alias("avg_salary"))
+    return per.orderBy(F.desc("job_count"), F.asc("company_name")).limit(k)
+
+
+def repeated_urls(unified: DataFrame) -> DataFrame:
+    """Urls held by more than one unified row: url, rows, distinct ids (null ids not
+    counted) and rows without an id (paged rows). Sizes the double counting that the
+    bag union of the sources allows."""
+    per = unified.where(F.col("url").isNotNull()).groupBy("url").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("id").alias("distinct_ids"),
+        F.count_if(F.col("id").isNull()).alias("rows_without_id"))
+    return per.where(F.col("rows") > 1)

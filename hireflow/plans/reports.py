@@ -180,3 +180,33 @@ KEYWORD_SALARIED_POSTINGS_SQL = """
 SELECT * FROM unified_postings
 WHERE lower(title) LIKE '%data engineer%' AND salary IS NOT NULL
 """
+
+
+def top_employers(spark: SparkSession, tables_dir: str, keyword: str = reports.DEFAULT_KEYWORD,
+                  k: int = 20) -> DataFrame:
+    """The employers with the most postings matching the keyword."""
+    return reports.top_employers(_unified(spark, tables_dir), keyword, k)
+
+
+def repeated_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Urls that occur in more than one unified row."""
+    return reports.repeated_urls(_unified(spark, tables_dir))
+
+
+TOP_EMPLOYERS_SQL = """
+SELECT company_name, count(*) AS job_count, count(salary) AS salaried_count, avg(salary) AS avg_salary
+FROM unified_postings
+WHERE lower(title) LIKE '%data engineer%' AND company_name IS NOT NULL
+GROUP BY company_name
+ORDER BY job_count DESC, company_name ASC
+LIMIT 20
+"""
+
+REPEATED_URLS_SQL = """
+SELECT url, count(*) AS rows, count(DISTINCT id) AS distinct_ids,
+       count(*) FILTER (WHERE id IS NULL) AS rows_without_id
+FROM unified_postings
+WHERE url IS NOT NULL
+GROUP BY url
+HAVING count(*) > 1
+"""

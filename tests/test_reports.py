@@ -14,6 +14,8 @@ REPORT_CASES = [
     (reports.keyword_postings, reports.KEYWORD_POSTINGS_SQL),
     (reports.keyword_remote_postings, reports.KEYWORD_REMOTE_POSTINGS_SQL),
     (reports.keyword_salaried_postings, reports.KEYWORD_SALARIED_POSTINGS_SQL),
+    (reports.top_employers, reports.TOP_EMPLOYERS_SQL),
+    (reports.repeated_urls, reports.REPEATED_URLS_SQL),
 ]
 
 
@@ -91,3 +93,9 @@ def test_views_publish_and_drop(spark, sf01):
     assert all(dropped.values())
     dropped = {r.view_name: r.dropped for r in reports.drop_report_views(spark, sf01).collect()}
     assert not any(dropped.values())
+
+
+def test_top_employers_order(spark, sf01):
+    rows = reports.top_employers(spark, sf01).collect()
+    keys = [(-r.job_count, r.company_name) for r in rows]
+    assert keys == sorted(keys) and len(rows) <= 20
