@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
@@ -110,3 +111,24 @@ def truthy(v: Column, key: str) -> Column:
     zero = is_number(v, key) & (F.try_variant_get(v, _path(key), "double") == 0)
     return (present(v, key) & (t != "VOID") & ~zero
             & ~((t == "STRING") & (s == "")) & ~((t == "BOOLEAN") & (s == "false")))
+
+
+def decode(v: Column, schema: T.StructType) -> dict[str, Column]:
+    """Every field of a declared record schema, read from the record VARIANT with
+    its declared type: a value of another JSON type, an absent key and a JSON null
+    all give null. Text fields keep the text of any scalar."""
+    out = {}
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            out[f.name] = text(v, f.name)
+        elif isinstance(f.dataType, T.LongType):
+            out[f.name] = as_long(v, f.name)
+        elif isinstance(f.dataType, T.DoubleType):
+            out[f.name] = as_double(v, f.name)
+        elif isinstance(f.dataType, T.BooleanType):
+            out[f.name] = as_boolean(v, f.name)
+        elif isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StringType):
+            out[f.name] = string_array(v, f.name)
+        else:
+            raise TypeError(f"unsupported field type {f.dataType} for {f.name}")
+    return out

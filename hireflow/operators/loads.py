@@ -49,6 +49,18 @@ def first_per_key(records: DataFrame, key: str, order: Sequence[str], columns: S
                        *[F.col(f"_r._o_{c}").alias(c) for c in order])
 
 
+class ConstraintViolation(RuntimeError):
+    """Raised when rows about to be written break a required-column constraint."""
+
+
+def check_not_null(df: DataFrame, columns: Sequence[str], what: str) -> None:
+    """Raise when any of ``columns`` is null in ``df``; one aggregate over all columns."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
+    broken = {c: counts[c] for c in columns if counts[c]}
+    if broken:
+        raise ConstraintViolation(f"{what}: null values in required columns {broken}")
+
+
 def upsert(stored: DataFrame, latest: DataFrame, key: str) -> DataFrame:
     """Stored rows whose key is not in ``latest``, plus ``latest``; by column name."""
     cols = stored.columns

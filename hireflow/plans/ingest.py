@@ -32,10 +32,14 @@ REPORT_COLUMNS = ["source", "run_id", "outcome", "reason", "received", "inserted
 
 @dataclass
 class Load:
-    """Result of a load: the new table, the per-run report, and the inserted rows."""
+    """Result of a load: the new table, the per-run report, the inserted (or upserted)
+    rows, and for insert-if-absent loads the records skipped because their key was
+    known."""
     table: DataFrame
     runs: DataFrame
     inserted: DataFrame
+    skipped: DataFrame | None = None
+    required: tuple[str, ...] = ()
 
 
 def _report(source: str, runs: DataFrame, received: DataFrame, inserted: DataFrame,
@@ -74,7 +78,7 @@ def search_upsert(responses: DataFrame, stored: DataFrame) -> Load:
                            .when(F.col("reason") == "malformed", F.lit("rejected"))
                            .otherwise(F.lit("lost")).alias("outcome"), "reason")
     report = _report("search", verdicts, received, inserted, updated)
-    return Load(table, report, latest)
+    return Load(table, report, latest, required=("id", "job_title", "company_name", "job_url"))
 
 
 def search_latest_versions(responses: DataFrame) -> DataFrame:
@@ -119,7 +123,7 @@ def search_strict_append(responses: DataFrame, stored: DataFrame) -> Load:
     counts = inserted.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
     report = _report("search", verdicts, counts.withColumnRenamed("n", "received"),
                      counts.withColumnRenamed("n", "inserted"))
-    return Load(table, report, inserted)
+    return Load(table, report, inserted, required=("id", "job_title", "company_name", "job_url"))
 
 
 def search_key_conflicts(responses: DataFrame, stored: DataFrame) -> DataFrame:
@@ -161,7 +165,10 @@ def feed_new_postings(responses: DataFrame, stored: DataFrame) -> Load:
                         .otherwise(F.coalesce(F.col("reason"), F.lit("malformed"))).alias("reason")))
     received = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("received"))
     ins = inserted.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
-    return Load(table, _report("feed", verdicts, received, ins), inserted)
+    skipped = (recs.join(accepted, "run_id", "left_semi")
+               .join(inserted.select("run_id", "pos"), ["run_id", "pos"], "left_anti")
+               .select("run_id", "pos", "id"))
+    return Load(table, _report("feed", verdicts, received, ins), inserted, skipped, required=("id",))
 
 
 def feed_first_versions(responses: DataFrame) -> DataFrame:
@@ -223,7 +230,11 @@ def paged_new_postings(responses: DataFrame, stored: DataFrame, keep_partial: bo
                         .otherwise(F.lit("malformed")).alias("reason")))
     received = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("received"))
     ins = inserted.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
-    return Load(table, _report("paged", verdicts, received, ins), inserted)
+    skipped = (recs.join(accepted, "run_id", "left_semi")
+               .join(inserted.select("run_id", "page", "pos"), ["run_id", "page", "pos"], "left_anti")
+               .select("run_id", "page", "pos", "slug"))
+    return Load(table, _report("paged", verdicts, received, ins), inserted, skipped,
+                required=("id", "slug", "company_name", "title", "url"))
 
 
 def assign_paged_ids(responses: DataFrame, stored: DataFrame) -> DataFrame:
@@ -234,9 +245,16 @@ def assign_paged_ids(responses: DataFrame, stored: DataFrame) -> DataFrame:
 # --- jobs -----------------------------------------------------------------------
 
 def _run(spark: SparkSession, load: Load, name: str, out_dir: str | None) -> DataFrame:
+    """Check the rows to insert, then write the new table, the skipped keys and, last,
+    the run report: a folder with a run report holds a complete load, and the report
+    lists the runs a later load must not load again (``done_runs``)."""
     out = out_dir or fresh_dir(spark, f"ingest_{name}")
-    write_table(load.runs, f"{out}/runs")
+    if load.required:
+        loads.check_not_null(load.inserted, load.required, f"{name} rows to insert")
     write_table(load.table, f"{out}/{name}")
+    if load.skipped is not None:
+        write_table(load.skipped, f"{out}/skipped_known_keys")
+    write_table(load.runs, f"{out}/runs")
     log.info("%s: wrote %s/%s and the run report", name, out, name)
     return spark.read.parquet(f"{out}/{name}")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.config import fresh_dir, read_table
@@ -18,17 +18,34 @@ log = logging.getLogger(__name__)
 
 def rebuild_unified(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop the report views, check the feed dates, and write the rebuilt unified
-    table (search and feed staging rows) to ``out_dir/unified_postings``.
+    table (search and feed staging rows) to ``out_dir/unified_postings``; then, since
+    a rebuild drops every paged row, write the rebuilt table topped up with the whole
+    paged staging table to ``out_dir/unified_postings_topped_up``.
 
-    Returns the written table. Paged rows are added by ``top_up_unified``.
+    Returns the rebuilt table (before the top-up).
     """
     search = read_table(spark, tables_dir, "search_postings")
     feed = read_table(spark, tables_dir, "feed_postings")
+    paged = read_table(spark, tables_dir, "paged_postings")
     drop_views(spark)
     unify.check_rebuild(feed)
-    out = f"{out_dir or fresh_dir(spark, 'rebuild_unified')}/unified_postings"
+    root = out_dir or fresh_dir(spark, "rebuild_unified")
+    out = f"{root}/unified_postings"
     write_table(unify.rebuild(search, feed), out)
-    return spark.read.parquet(out)
+    rebuilt = spark.read.parquet(out)
+    unify.check_top_up(paged, rebuilt)
+    _write_counting_added(rebuilt, unify.added_rows(paged, rebuilt), f"{root}/unified_postings_topped_up")
+    return rebuilt
+
+
+def _write_counting_added(unified: DataFrame, added: DataFrame, path: str) -> int:
+    """Write ``unified`` plus ``added`` to ``path``; returns the rows added, counted while writing."""
+    seen = Observation("added_rows")
+    added = added.observe(seen, F.count(F.lit(1)).alias("added"))
+    write_table(unify.align_unified(unified).unionByName(added), path)
+    n = int(seen.get.get("added", 0))
+    log.info("top-up added %d rows to %s", n, path)
+    return n
 
 
 def top_up_unified(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,11 +58,8 @@ def top_up_unified(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     unified = read_table(spark, tables_dir, "unified_postings")
     unify.check_top_up(paged, unified)
     out = f"{out_dir or fresh_dir(spark, 'top_up_unified')}/unified_postings"
-    added = unify.added_rows(paged, unified)
-    write_table(unify.align_unified(unified).unionByName(added), out)
-    result = spark.read.parquet(out)
-    log.info("top-up wrote %s", out)
-    return result
+    _write_counting_added(unified, unify.added_rows(paged, unified), out)
+    return spark.read.parquet(out)
 
 
 def paged_rows_with_new_url(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,3 +123,42 @@ TABLES = {
     "paged_postings": PAGED_POSTINGS,
     "unified_postings": UNIFIED_POSTINGS,
 }
+
+# Declared record schemas of the three APIs: the fields each load reads, with the
+# JSON type each one must have.
+SEARCH_RECORD = T.StructType([
+    T.StructField("jobId", T.LongType()),
+    T.StructField("jobTitle", T.StringType()),
+    T.StructField("employerName", T.StringType()),
+    T.StructField("jobUrl", T.StringType()),
+    T.StructField("minimumSalary", T.DoubleType()),
+    T.StructField("maximumSalary", T.DoubleType()),
+    T.StructField("date", T.StringType()),
+])
+
+FEED_RECORD = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("company_name", T.StringType()),
+    T.StructField("job_type", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("publication_date", T.StringType()),
+    T.StructField("candidate_required_location", T.StringType()),
+])
+
+PAGED_RECORD = T.StructType([
+    T.StructField("slug", T.StringType()),
+    T.StructField("company_name", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("job_type", T.StringType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("remote", T.BooleanType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("date_posted", T.StringType()),
+    T.StructField("salary", T.StringType()),
+])

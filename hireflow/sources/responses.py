@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from hireflow.functions import json as J
 from hireflow.functions.columns import day_first_date, salary_midpoint, year_first_date
+from hireflow.schemas import FEED_RECORD, PAGED_RECORD, SEARCH_RECORD
 
 SEARCH_RULES = ("missing_jobId", "missing_jobTitle", "missing_employerName", "missing_jobUrl",
                 "bad_salary", "bad_date")
@@ -50,10 +51,12 @@ def spread(df: DataFrame) -> DataFrame:
 # --- search -----------------------------------------------------------------
 
 def _search_record(v: Column) -> Column:
-    """One search record (parsed VARIANT) as a struct of mapped fields and broken rules."""
+    """One search record (parsed VARIANT) as a struct of mapped fields and broken rules,
+    read with the declared search record schema."""
+    rec = J.decode(v, SEARCH_RECORD)
     lo_set, hi_set = J.truthy(v, "minimumSalary"), J.truthy(v, "maximumSalary")
-    bad_salary = lo_set & hi_set & (~J.is_number(v, "minimumSalary") | ~J.is_number(v, "maximumSalary"))
-    day = day_first_date(F.when(J.is_string(v, "date"), J.text(v, "date")))
+    bad_salary = lo_set & hi_set & (rec["minimumSalary"].isNull() | rec["maximumSalary"].isNull())
+    day = day_first_date(F.when(J.is_string(v, "date"), rec["date"]))
     rules = F.array_compact(F.array(
         F.when(J.null_or_absent(v, "jobId"), F.lit("missing_jobId")),
         F.when(J.null_or_absent(v, "jobTitle"), F.lit("missing_jobTitle")),
@@ -63,14 +66,14 @@ def _search_record(v: Column) -> Column:
         F.when(day.isNull(), F.lit("bad_date")),
     ))
     return F.struct(
-        J.as_long(v, "jobId").alias("job_id"),
+        rec["jobId"].alias("job_id"),
         J.text(v, "jobId").alias("id"),
-        J.text(v, "jobTitle").alias("job_title"),
-        J.text(v, "employerName").alias("company_name"),
-        J.text(v, "jobUrl").alias("job_url"),
+        rec["jobTitle"].alias("job_title"),
+        rec["employerName"].alias("company_name"),
+        rec["jobUrl"].alias("job_url"),
         F.lit("Full-time").alias("job_type"),
         F.lit("Europe").alias("region"),
-        salary_midpoint(J.as_double(v, "minimumSalary"), J.as_double(v, "maximumSalary")).alias("salary"),
+        salary_midpoint(rec["minimumSalary"], rec["maximumSalary"]).alias("salary"),
         day.cast("timestamp_ntz").alias("timestamp"),
         rules.alias("rules"),
     )
@@ -157,20 +160,22 @@ FEED_REQUIRED_KEYS = ("title", "company_name", "job_type", "category", "url", "t
 
 
 def _feed_record(v: Column) -> Column:
-    tags = J.string_array(v, "tags")
-    complete = J.is_integer(v, "id") & tags.isNotNull()
+    """One feed record (parsed VARIANT) as a struct of mapped fields, read with the
+    declared feed record schema, and whether it is complete."""
+    rec = J.decode(v, FEED_RECORD)
+    complete = rec["id"].isNotNull() & rec["tags"].isNotNull()
     for key in FEED_REQUIRED_KEYS:
         complete = complete & J.present(v, key)
     return F.struct(
-        J.as_long(v, "id").alias("id"),
-        J.text(v, "title").alias("title"),
-        J.text(v, "company_name").alias("company_name"),
-        J.text(v, "job_type").alias("job_type"),
-        J.text(v, "category").alias("category"),
-        J.text(v, "url").alias("url"),
-        F.array_join(tags, ",").alias("tags"),
-        J.text(v, "publication_date").alias("date_posted"),
-        F.when(J.present(v, "candidate_required_location"), J.text(v, "candidate_required_location"))
+        rec["id"].alias("id"),
+        rec["title"].alias("title"),
+        rec["company_name"].alias("company_name"),
+        rec["job_type"].alias("job_type"),
+        rec["category"].alias("category"),
+        rec["url"].alias("url"),
+        F.array_join(rec["tags"], ",").alias("tags"),
+        rec["publication_date"].alias("date_posted"),
+        F.when(J.present(v, "candidate_required_location"), rec["candidate_required_location"])
          .otherwise(F.lit("Unknown")).alias("region"),
         F.coalesce(complete, F.lit(False)).alias("complete"),
     )
@@ -232,27 +237,29 @@ PAGED_COLUMNS = ["slug", "company_name", "title", "description", "category", "ta
 
 
 def _paged_record(v: Column) -> Column:
-    tags = J.string_array(v, "tags")
+    """One paged record (parsed VARIANT) as a struct of mapped fields, read with the
+    declared paged record schema, and whether it is valid."""
+    rec = J.decode(v, PAGED_RECORD)
+    tags = rec["tags"]
     tags_text = F.when(~J.present(v, "tags"), F.lit("")).otherwise(F.array_join(tags, ","))
-    date_text = F.when(J.is_string(v, "date_posted"), J.text(v, "date_posted"))
-    day = year_first_date(date_text)
+    day = year_first_date(F.when(J.is_string(v, "date_posted"), rec["date_posted"]))
     date_ok = ~J.truthy(v, "date_posted") | day.isNotNull()
-    valid = (J.text(v, "slug").isNotNull() & J.text(v, "company_name").isNotNull()
-             & J.text(v, "title").isNotNull() & J.text(v, "url").isNotNull()
+    valid = (rec["slug"].isNotNull() & rec["company_name"].isNotNull()
+             & rec["title"].isNotNull() & rec["url"].isNotNull()
              & (~J.present(v, "tags") | tags.isNotNull()) & date_ok)
     return F.struct(
-        J.text(v, "slug").alias("slug"),
-        J.text(v, "company_name").alias("company_name"),
-        J.text(v, "title").alias("title"),
-        J.text(v, "description").alias("description"),
-        J.text(v, "category").alias("category"),
+        rec["slug"].alias("slug"),
+        rec["company_name"].alias("company_name"),
+        rec["title"].alias("title"),
+        rec["description"].alias("description"),
+        rec["category"].alias("category"),
         tags_text.alias("tags"),
-        J.text(v, "job_type").alias("job_type"),
-        J.text(v, "location").alias("location"),
-        J.as_boolean(v, "remote").alias("remote"),
-        J.text(v, "url").alias("url"),
+        rec["job_type"].alias("job_type"),
+        rec["location"].alias("location"),
+        rec["remote"].alias("remote"),
+        rec["url"].alias("url"),
         day.alias("date_posted"),
-        J.text(v, "salary").alias("salary"),
+        rec["salary"].alias("salary"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
     )
 
