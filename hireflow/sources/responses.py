@@ -32,15 +32,18 @@ SEARCH_RULES = ("missing_jobId", "missing_jobTitle", "missing_employerName", "mi
                 "bad_salary", "bad_date")
 
 
-def of_source(responses: DataFrame, source: str) -> DataFrame:
-    return spread(responses.where(F.col("source") == source))
+def of_source(responses: DataFrame, source: str, spread_small: bool = True) -> DataFrame:
+    """The responses of one source; a small scanned table is spread over the cores."""
+    rows = responses.where(F.col("source") == source)
+    return spread(rows) if spread_small else rows
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a small input over the session's cores before CPU-heavy decoding.
 
     A scan of a large table already has many splits and is returned unchanged; a
-    table held in a file or two would otherwise be decoded by one task.
+    table held in a file or two would otherwise be decoded by one task. Meant for
+    plain table scans: counting the partitions of a plan with shuffles would run them.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
@@ -264,7 +267,7 @@ def _paged_record(v: Column) -> Column:
     )
 
 
-def _paged_page_rows(responses: DataFrame) -> DataFrame:
+def _paged_page_rows(responses: DataFrame, spread_small: bool = True) -> DataFrame:
     """One narrow row per landed paged response: run_id, page, response_id, kind, n.
 
     kind is 'status' (non-200), 'body' (not a JSON object with a 'data' array),
@@ -275,7 +278,7 @@ def _paged_page_rows(responses: DataFrame) -> DataFrame:
             .when(~J.envelope_ok(env), F.lit("body"))
             .when(data.isNull() | (F.size(data) == 0), F.lit("empty"))
             .otherwise(F.lit("ok")))
-    return (of_source(responses, "paged")
+    return (of_source(responses, "paged", spread_small)
             .select("run_id", "page", "response_id", kind.alias("kind"),
                     F.coalesce(F.size(data), F.lit(0)).cast("bigint").alias("n")))
 
@@ -287,9 +290,9 @@ def _keep_first_landing(rows: DataFrame) -> DataFrame:
     return kept.select("run_id", "page", "k.response_id", "k.kind", "k.n")
 
 
-def paged_pages(responses: DataFrame) -> DataFrame:
+def paged_pages(responses: DataFrame, spread_small: bool = True) -> DataFrame:
     """One narrow row per paged (run_id, page): the kept response, its kind and record count."""
-    return _keep_first_landing(_paged_page_rows(responses))
+    return _keep_first_landing(_paged_page_rows(responses, spread_small))
 
 
 def _scan(pages: DataFrame) -> DataFrame:
@@ -318,13 +321,13 @@ def _scan(pages: DataFrame) -> DataFrame:
                     F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")))
 
 
-def paged_run_scan(responses: DataFrame) -> DataFrame:
+def paged_run_scan(responses: DataFrame, spread_small: bool = True) -> DataFrame:
     """Per paged run: stop_page, stop_reason, lost, pages_read, records.
 
     The stop page is the lowest page from 1 up that is missing, failed or empty.
     Pages are narrow rows here; the window holds one run's page numbers only.
     """
-    return _scan(paged_pages(responses))
+    return _scan(paged_pages(responses, spread_small))
 
 
 def paged_records(responses: DataFrame, keep_partial: bool = False, scan: DataFrame | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hireflow.config import fresh_dir, read_table, table_path
+from hireflow.config import cut_lineage, fresh_dir, read_table, table_path
 from hireflow.operators import unify
 from hireflow.plans import activity, ingest
 from hireflow.schemas import API_RESPONSES, PAGED_POSTINGS
@@ -124,10 +124,10 @@ def _keyed_batch(state: StreamState, base: DataFrame, load: Callable[[DataFrame,
         state.land(batch.where(F.col("source") == source).select(*API_RESPONSES.fieldNames()), epoch)
         judged_max, prev_path = state.last_commit(before=epoch)
         landed = state.landed(API_RESPONSES, epoch)
-        now = ready(landed.join(state.judged(epoch), "run_id", "left_anti"))
+        now = cut_lineage(ready(landed.join(state.judged(epoch), "run_id", "left_anti")))
         late = judged_max is not None and not now.where(F.col("run_id") < judged_max).isEmpty()
         if late:
-            now = ready(landed)
+            now = cut_lineage(ready(landed))
             table = load(now, base)
         else:
             stored = base if prev_path is None else spark.read.parquet(prev_path)
@@ -145,8 +145,8 @@ def _keyed_batch(state: StreamState, base: DataFrame, load: Callable[[DataFrame,
 def _complete_paged_runs(responses: DataFrame) -> DataFrame:
     """Paged responses of runs whose stop page has landed (stop reason other than missing);
     other sources pass through."""
-    paged = R.of_source(responses, "paged")
-    scan = R.paged_run_scan(paged).where(F.col("stop_reason") != "missing").select("run_id")
+    paged = R.of_source(responses, "paged", spread_small=False)
+    scan = R.paged_run_scan(paged, spread_small=False).where(F.col("stop_reason") != "missing").select("run_id")
     return paged.join(scan, "run_id", "left_semi").unionByName(responses.where(F.col("source") != "paged"))
 
 
