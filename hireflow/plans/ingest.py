@@ -229,9 +229,9 @@ def paged_new_postings(responses: DataFrame, stored: DataFrame, keep_partial: bo
                         .when(F.col("lost") & F.lit(not keep_partial), F.col("stop_reason"))
                         .otherwise(F.lit("malformed")).alias("reason")))
     received = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("received"))
-    ins = inserted.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
+    ins = chosen.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
     skipped = (recs.join(accepted, "run_id", "left_semi")
-               .join(inserted.select("run_id", "page", "pos"), ["run_id", "page", "pos"], "left_anti")
+               .join(chosen.select("run_id", "page", "pos"), ["run_id", "page", "pos"], "left_anti")
                .select("run_id", "page", "pos", "slug"))
     return Load(table, _report("paged", verdicts, received, ins), inserted, skipped,
                 required=("id", "slug", "company_name", "title", "url"))
