@@ -65,18 +65,23 @@ def feed_date_violations(feed: DataFrame) -> DataFrame:
     return feed.where(~iso_timestamp_ok("date_posted")).select("id", "date_posted")
 
 
+def known_urls(unified: DataFrame) -> DataFrame:
+    """Distinct non-null urls of the unified table. Deduplicating before the join lets
+    the partial aggregate collapse a url repeated in many rows, so no join partition
+    receives all of its copies."""
+    return unified.select("url").where(F.col("url").isNotNull()).distinct()
+
+
 def rows_with_new_url(paged: DataFrame, unified: DataFrame) -> DataFrame:
     """Paged rows whose url equals no url of ``unified``; rows sharing a url are all kept."""
-    urls = unified.select("url").where(F.col("url").isNotNull())
-    return paged.join(urls, on="url", how="left_anti").select(*paged.columns)
+    return paged.join(known_urls(unified), on="url", how="left_anti").select(*paged.columns)
 
 
 def salary_text_violations(paged: DataFrame, unified: DataFrame) -> DataFrame:
     """Paged rows with salary text that is not a number, and whether a top-up would add
     (and so fail on) them. Only bad rows are joined, so the join is small on one side."""
     bad = paged.where(~salary_text_ok("salary")).select("id", "slug", "salary", "url")
-    known = (unified.select("url").where(F.col("url").isNotNull())
-             .join(bad.select("url"), on="url", how="left_semi").distinct()
+    known = (known_urls(unified).join(bad.select("url").distinct(), on="url", how="left_semi")
              .withColumn("known", F.lit(True)))
     return (bad.join(known, on="url", how="left")
             .select("id", "slug", "salary", F.col("known").isNull().alias("blocks_top_up")))
