@@ -143,9 +143,10 @@ def if_absent_runs(incidence: DataFrame, runs: DataFrame) -> tuple[DataFrame, Da
     record in it is malformed, no earlier accepted run holds the key. Returns
     (accepted run ids, rejected run ids).
 
-    Runs without a malformed new record are accepted outright, and a malformed
-    record whose key such a run held earlier is settled at once; only the rest
-    is resolved in rounds, so the common case costs one pass.
+    Runs without a malformed new record are accepted outright; a malformed record
+    whose key such a run held earlier is settled at once, and one whose key no
+    earlier run holds at all rejects its run at once. Only runs waiting on earlier
+    undecided runs are resolved in rounds, so the common case costs one pass.
     """
     incidence = incidence.join(runs.select("run_id"), "run_id", "left_semi")
     keys = incidence.select("run_id", "key")
@@ -153,14 +154,18 @@ def if_absent_runs(incidence: DataFrame, runs: DataFrame) -> tuple[DataFrame, Da
     clean = runs.select("run_id").join(problems.select("run_id").distinct(), "run_id", "left_anti")
     held_by_clean = (keys.join(clean, "run_id", "left_semi")
                      .groupBy("key").agg(F.min("run_id").alias("held_by")))
+    first_any = keys.groupBy("key").agg(F.min("run_id").alias("first_any"))
     unresolved = (problems.join(held_by_clean, "key", "left")
                   .where(F.col("held_by").isNull() | (F.col("held_by") > F.col("run_id")))
-                  .select("run_id", "key"))
-    if unresolved.isEmpty():
-        return runs.select("run_id"), runs.sparkSession.createDataFrame([], "run_id bigint")
+                  .join(first_any, "key")
+                  .select("run_id", "key", (F.col("first_any") >= F.col("run_id")).alias("alone")))
     unresolved = cut_lineage(unresolved)
-    settled = runs.select("run_id").join(unresolved.select("run_id").distinct(), "run_id", "left_anti")
-    keys = cut_lineage(keys)
+    failed = unresolved.where("alone").select("run_id").distinct()
+    waiting = unresolved.where(~F.col("alone")).select("run_id", "key").join(failed, "run_id", "left_anti")
+    settled = (runs.select("run_id").join(unresolved.select("run_id").distinct(), "run_id", "left_anti"))
+    if waiting.isEmpty():
+        return settled, failed
+    keys = cut_lineage(keys.join(failed, "run_id", "left_anti"))
 
     def step(open_inc: DataFrame, accepted: DataFrame) -> DataFrame:
         acc_all = accepted.unionByName(settled)
@@ -171,13 +176,13 @@ def if_absent_runs(incidence: DataFrame, runs: DataFrame) -> tuple[DataFrame, Da
                 .groupBy("key").agg(F.min("run_id").alias("first_live")))
         j = open_inc.join(held, "key", "left").join(live, "key", "left")
         resolved = F.coalesce(F.col("held_by") < F.col("run_id"), F.lit(False))
-        failed = ~resolved & ~F.coalesce(F.col("first_live") < F.col("run_id"), F.lit(False))
-        per_run = j.groupBy("run_id").agg(F.max(failed).alias("failed"), F.min(resolved).alias("all_resolved"))
+        unheld = ~resolved & ~F.coalesce(F.col("first_live") < F.col("run_id"), F.lit(False))
+        per_run = j.groupBy("run_id").agg(F.max(unheld).alias("failed"), F.min(resolved).alias("all_resolved"))
         return per_run.select("run_id", F.when(F.col("failed"), F.lit("rejected"))
                               .when(F.col("all_resolved"), F.lit("accepted")).alias("verdict"))
 
-    accepted, rejected = _round_loop(unresolved, step)
-    return settled.unionByName(accepted), rejected
+    accepted, rejected = _round_loop(cut_lineage(waiting), step)
+    return settled.unionByName(accepted), failed.unionByName(rejected)
 
 
 def assign_increasing_ids(df: DataFrame, order: Sequence[str], start: int, id_col: str = "id") -> DataFrame:

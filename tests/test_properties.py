@@ -76,3 +76,48 @@ def test_remote_and_salaried_never_exceed_all_matches(spark, data_root):
         unified = spark.read.parquet(f"{data_root}/{folder}/unified_postings.parquet")
         for r in reports.daily_report_summary(unified).collect():
             assert r.remote_count <= r.job_count and r.salaried_count <= r.job_count
+
+
+incidence_rows = st.lists(st.tuples(st.integers(1, 7), st.integers(1, 4), st.booleans()), min_size=1, max_size=14)
+
+
+def _sequential_if_absent(rows):
+    runs = sorted({r for r, _, _ in rows})
+    held, accepted = set(), set()
+    for run in runs:
+        pairs = [(k, ok) for r, k, ok in rows if r == run]
+        if all(ok or k in held for k, ok in pairs):
+            accepted.add(run)
+            held |= {k for k, _ in pairs}
+    return accepted
+
+
+def _sequential_first_come(rows):
+    runs = sorted({r for r, _, _ in rows})
+    taken, accepted = set(), set()
+    for run in runs:
+        keys = {k for r, k, _ in rows if r == run}
+        if not keys & taken:
+            accepted.add(run)
+            taken |= keys
+    return accepted
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(incidence_rows)
+def test_run_resolution_matches_sequential_order(spark, rows):
+    from hireflow.operators import loads
+    # One (run, key) pair keeps its first flag, as the loads build it.
+    seen, dedup = set(), []
+    for r, k, ok in rows:
+        if (r, k) not in seen:
+            seen.add((r, k))
+            dedup.append((r, k, ok))
+    inc = spark.createDataFrame(dedup, "run_id bigint, key bigint, ok boolean")
+    runs = inc.select("run_id").distinct()
+    acc, rej = loads.if_absent_runs(inc, runs)
+    got = {r.run_id for r in acc.collect()}
+    assert got == _sequential_if_absent(dedup)
+    assert got | {r.run_id for r in rej.collect()} == {r for r, _, _ in dedup}
+    acc, _ = loads.first_come_runs(inc.select("run_id", "key"))
+    assert {r.run_id for r in acc.collect()} == _sequential_first_come(dedup)
