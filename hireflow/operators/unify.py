@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from hireflow.functions.columns import iso_timestamp, iso_timestamp_ok, salary_from_text, salary_text_ok
 from hireflow.schemas import UNIFIED_POSTINGS
 
-UNIFIED_COLUMNS = [f.name for f in UNIFIED_POSTINGS.fields]
-
-
 class DataCheckFailed(RuntimeError):
     """Raised when input breaks a rule that must fail the whole job."""
 

@@ -27,9 +27,6 @@ from hireflow.sources import responses as R
 
 log = logging.getLogger(__name__)
 
-REPORT_COLUMNS = ["source", "run_id", "outcome", "reason", "received", "inserted", "updated", "skipped"]
-
-
 @dataclass
 class Load:
     """Result of a load: the new table, the per-run report, the inserted (or upserted)

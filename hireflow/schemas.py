@@ -94,20 +94,6 @@ POLL_REQUESTS = T.StructType([
     T.StructField("active", T.BooleanType()),
 ])
 
-DAILY_COUNT = T.StructType([
-    T.StructField("posting_date", T.DateType()),
-    T.StructField("job_count", T.LongType()),
-])
-
-DAILY_SALARY = T.StructType([
-    T.StructField("posting_date", T.DateType()),
-    T.StructField("job_count", T.LongType()),
-    T.StructField("max_salary", T.DoubleType()),
-    T.StructField("min_salary", T.DoubleType()),
-    T.StructField("avg_salary", T.DoubleType()),
-    T.StructField("salary_stddev", T.DoubleType()),
-])
-
 # Staging tables with their key and the columns a load must never leave null.
 STAGING = {
     "search_postings": {"schema": SEARCH_POSTINGS, "key": "id",

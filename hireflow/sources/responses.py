@@ -28,10 +28,6 @@ from hireflow.functions import json as J
 from hireflow.functions.columns import day_first_date, salary_midpoint, year_first_date
 from hireflow.schemas import FEED_RECORD, PAGED_RECORD, SEARCH_RECORD
 
-SEARCH_RULES = ("missing_jobId", "missing_jobTitle", "missing_employerName", "missing_jobUrl",
-                "bad_salary", "bad_date")
-
-
 def of_source(responses: DataFrame, source: str, spread_small: bool = True) -> DataFrame:
     """The responses of one source; a small scanned table is spread over the cores."""
     rows = responses.where(F.col("source") == source)
@@ -366,10 +362,6 @@ def decode_paged_records_partial(responses: DataFrame) -> DataFrame:
     return paged_records(responses, keep_partial=True)
 
 
-def lost_paged_runs(responses: DataFrame) -> DataFrame:
-    return paged_run_scan(responses).where("lost")
-
-
 # --- activity ---------------------------------------------------------------
 
 def decode_activity_objects(responses: DataFrame) -> DataFrame:

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from hireflow.operators import cards
 from hireflow.plans import scrape

@@ -207,3 +207,32 @@ def test_search_keys_and_feed_ids(spark, tables):
     assert conflicts.where(~F.col("stored") & (F.col("in_run") <= 1)).count() == 0
     ids = ingest.feed_ids_new_or_known_job(spark, d)
     assert ids.groupBy("id").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rejected_runs_are_listed_with_reasons(spark, tables, folder):
+    d = tables[folder]
+    resp = B.rows(d, "api_responses")
+    expected = {}
+    for r in B.by_source(resp, "search"):
+        reason, _ = B.search_run(r)
+        if reason:
+            expected[r["run_id"]] = reason
+    got = {r.run_id: r.reason for r in R.rejected_search_runs(spark.read.parquet(f"{d}/api_responses.parquet")).collect()}
+    assert got == expected
+    bad_feed = {r["run_id"] for r in B.by_source(resp, "feed") if r["status"] == 200
+                and not (isinstance(B.parse(r["body"]), dict) and isinstance(B.parse(r["body"]).get("jobs"), list))}
+    got = {r.run_id for r in R.rejected_feed_runs(spark.read.parquet(f"{d}/api_responses.parquet")).collect()}
+    assert got == bad_feed
+
+
+def test_append_aligned_matches_columns_by_name(spark, scratch):
+    from hireflow.schemas import UNIFIED_POSTINGS
+    from hireflow.sinks.tables import append_aligned
+    path = f"{scratch}/unified"
+    spark.createDataFrame([], UNIFIED_POSTINGS).write.parquet(path)
+    rows = spark.createDataFrame([("https://jobs.example/x", "Data Engineer", 5.0)], "url string, title string, salary double")
+    append_aligned(rows, path, UNIFIED_POSTINGS)
+    got = spark.read.parquet(path).collect()
+    assert len(got) == 1 and got[0].url == "https://jobs.example/x" and got[0].title == "Data Engineer"
+    assert got[0].id is None and got[0].salary == 5.0

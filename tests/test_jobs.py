@@ -3,7 +3,7 @@ import uuid
 
 from hireflow.plans import activity, refresh, unified
 from hireflow.sinks.jdbc import append_to_database, read_from_database
-from tests.oracle import assert_same_bag, duck
+from tests.oracle import assert_same_bag
 
 RESPONSES = ("response_id bigint, request_id bigint, source string, run_id bigint, page int, url string, "
              "status int, fetched_at timestamp_ntz, body string")
