@@ -383,3 +383,49 @@ def assign_paged_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids given to the new paged postings of the landed polls."""
     return assign_paged_ids(read_table(spark, tables_dir, "api_responses"),
                             read_table(spark, tables_dir, "paged_postings"))
+
+
+# Reference SQL of two decoders, for checking them with an independent engine over
+# the same tables registered as views under their names.
+DECODE_ACTIVITY_OBJECTS_SQL = """
+WITH a AS (
+  SELECT response_id, run_id, body,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS parsed
+  FROM api_responses WHERE source = 'activity')
+SELECT response_id, run_id, parsed,
+       CASE WHEN parsed THEN json_exists(body, '$.activity') ELSE false END AS has_activity,
+       CASE WHEN parsed THEN body->>'$.activity' END AS activity
+FROM a
+"""
+
+PAGED_RUN_SCAN_SQL = """
+WITH landed AS (
+  SELECT run_id, page, response_id,
+         CASE WHEN status <> 200 THEN 'status'
+              WHEN body IS NULL OR NOT json_valid(body) THEN 'body'
+              WHEN json_type(body) <> 'OBJECT' THEN 'body'
+              WHEN coalesce(json_type(body, '$.data'), 'NULL') = 'NULL' THEN 'empty'
+              WHEN json_type(body, '$.data') <> 'ARRAY' THEN 'body'
+              WHEN json_array_length(body, '$.data') = 0 THEN 'empty'
+              ELSE 'ok' END AS kind,
+         CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body)
+              THEN CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN json_array_length(body, '$.data') ELSE 0 END
+              ELSE 0 END AS n
+  FROM api_responses WHERE source = 'paged'),
+pages AS (SELECT * FROM landed QUALIFY row_number() OVER (PARTITION BY run_id, page ORDER BY response_id) = 1),
+counted AS (SELECT * FROM pages WHERE page >= 1),
+candidates AS (
+  SELECT run_id, page AS p FROM counted WHERE kind <> 'ok'
+  UNION ALL
+  SELECT c.run_id, c.page + 1 FROM counted c
+  WHERE NOT EXISTS (SELECT 1 FROM counted d WHERE d.run_id = c.run_id AND d.page = c.page + 1)
+  UNION ALL
+  SELECT DISTINCT run_id, 1 FROM pages p
+  WHERE NOT EXISTS (SELECT 1 FROM counted d WHERE d.run_id = p.run_id AND d.page = 1)),
+stops AS (SELECT run_id, min(p) AS stop_page FROM candidates GROUP BY run_id)
+SELECT s.run_id, CAST(s.stop_page AS INTEGER) AS stop_page, coalesce(k.kind, 'missing') AS stop_reason,
+       coalesce(k.kind, 'missing') <> 'empty' AS lost, CAST(s.stop_page - 1 AS INTEGER) AS pages_read,
+       CAST(coalesce((SELECT sum(n) FROM counted x WHERE x.run_id = s.run_id AND x.page < s.stop_page), 0) AS BIGINT)
+         AS records
+FROM stops s LEFT JOIN counted k ON k.run_id = s.run_id AND k.page = s.stop_page
+"""

@@ -292,17 +292,18 @@ def paged_pages(responses: DataFrame, spread_small: bool = True) -> DataFrame:
 
 
 def _scan(pages: DataFrame) -> DataFrame:
+    runs_seen = pages.select("run_id").distinct()
     pages = pages.where(F.col("page") >= 1)
     w = Window.partitionBy("run_id").orderBy("page")
     ranked = pages.withColumn("rn", F.row_number().over(w))
     # With pages sorted, the first gap is where the page number runs ahead of its rank.
-    per_run = ranked.groupBy("run_id").agg(
+    per_run = runs_seen.join(ranked.groupBy("run_id").agg(
         F.min(F.when(F.col("page") != F.col("rn"), F.col("rn"))).alias("first_gap"),
         F.count(F.lit(1)).alias("n_pages"),
         F.min(F.when(F.col("kind") != "ok", F.col("page"))).alias("first_stop"),
         F.min_by(F.col("kind"), F.when(F.col("kind") != "ok", F.col("page"))).alias("first_stop_kind"),
-    )
-    first_missing = F.coalesce(F.col("first_gap"), F.col("n_pages") + 1)
+    ), "run_id", "left")
+    first_missing = F.coalesce(F.col("first_gap"), F.coalesce(F.col("n_pages"), F.lit(0)) + 1)
     stop = F.least(first_missing, F.coalesce(F.col("first_stop"), first_missing))
     runs = per_run.select(
         "run_id", stop.cast("int").alias("stop_page"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hireflow.plans import ingest
 from hireflow.sources import responses as R
 from tests import bruteforce as B
+from tests.oracle import assert_same_bag, duck
 
 FOLDERS = ["sf0.01", "odd", "sf0.1"]
 
@@ -236,3 +237,23 @@ def test_append_aligned_matches_columns_by_name(spark, scratch):
     got = spark.read.parquet(path).collect()
     assert len(got) == 1 and got[0].url == "https://jobs.example/x" and got[0].title == "Data Engineer"
     assert got[0].id is None and got[0].salary == 5.0
+
+
+@pytest.mark.parametrize("job,sql", [(ingest.decode_activity_objects, ingest.DECODE_ACTIVITY_OBJECTS_SQL),
+                                     (ingest.paged_run_scan, ingest.PAGED_RUN_SCAN_SQL)],
+                         ids=["decode_activity_objects", "paged_run_scan"])
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_decoders_match_sql(spark, tables, folder, job, sql):
+    d = tables[folder]
+    assert_same_bag(job(spark, d).collect(), duck(d, sql))
+
+
+def test_paged_run_with_no_page_one_stops_at_page_one(spark):
+    # Made-up paged responses: run 7 landed only a page numbered 0, run 8 skips page 2.
+    rows = [(1, 1, "paged", 7, 0, "u", 200, None, '{"data": [{"slug": "a"}]}'),
+            (2, 1, "paged", 8, 1, "u", 200, None, '{"data": [{"slug": "b"}, {"slug": "c"}]}'),
+            (3, 1, "paged", 8, 3, "u", 200, None, '{"data": [{"slug": "d"}]}')]
+    df = spark.createDataFrame(rows, "response_id bigint, request_id bigint, source string, run_id bigint, "
+                                     "page int, url string, status int, fetched_at timestamp_ntz, body string")
+    got = {r.run_id: (r.stop_page, r.stop_reason, r.lost, r.records) for r in R.paged_run_scan(df).collect()}
+    assert got == {7: (1, "missing", True, 0), 8: (2, "missing", True, 2)}
