@@ -137,3 +137,17 @@ def test_csv_quotes_blanks_and_empty_text(spark, scratch):
     import glob
     text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{scratch}/q/*.csv"))
     assert '"say ""hi"""' in text and '"a,b"' in text and text.rstrip("\n").endswith(',""')
+
+
+def test_saved_pages_read_whole_and_extract(spark, scratch):
+    from hireflow.sources.pages import read_saved_pages
+    import os
+    os.makedirs(f"{scratch}/pages/a")
+    with open(f"{scratch}/pages/a/one.html", "w", encoding="utf-8") as f:
+        f.write(BOARD_HTML)
+    with open(f"{scratch}/pages/two.html", "w", encoding="utf-8") as f:
+        f.write(RESULT_OK_HTML)
+    pages = read_saved_pages(spark, f"{scratch}/pages")
+    assert pages.count() == 2
+    assert cards.board_cards(pages).count() == 4
+    assert cards.result_cards(pages).count() == 1
