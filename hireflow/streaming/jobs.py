@@ -109,7 +109,7 @@ def _max_run(df: DataFrame) -> int | None:
     return df.agg(F.max("run_id")).first()[0]
 
 
-def _keyed_batch(state: StreamState, base: DataFrame, load: Callable[[DataFrame, DataFrame], DataFrame],
+def keyed_batch(state: StreamState, base: DataFrame, load: Callable[[DataFrame, DataFrame], DataFrame],
                  ready: Callable[[DataFrame], DataFrame], source: str):
     """The foreachBatch function of a keyed load.
 
@@ -174,7 +174,7 @@ def stream_keyed_load(spark: SparkSession, source_path: str, base: DataFrame, st
     the current table."""
     state = StreamState(spark, state_dir)
     ready = _complete_paged_runs if source == "paged" else (lambda df: df)
-    batch_fn = _keyed_batch(state, base, load, ready, source)
+    batch_fn = keyed_batch(state, base, load, ready, source)
     _run_stream(spark, source_path, API_RESPONSES, state, batch_fn, max_files_per_trigger, trigger)
     return state.current(base)
 
