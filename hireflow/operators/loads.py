@@ -194,15 +194,18 @@ def assign_increasing_ids(df: DataFrame, order: Sequence[str], start: int, id_co
     """
     spark = df.sparkSession
     n = max(spark.sparkContext.defaultParallelism, 1)
-    # The order columns identify a row, so the range partitioning and the sort are
-    # deterministic: the counting pass and the numbering pass see the same partitions.
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    # Numbered once and cut from the lineage: the range bounds come from a sample of
+    # rows whose order after a shuffle can differ between computations, so the pass
+    # that counts partitions and the pass that numbers rows must read one result.
+    ordered = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_local", F.monotonically_increasing_id()
+                                      - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     offsets = offsets.withColumn("_start", F.lit(int(start)).cast("bigint"))
+    # One row per partition (``n`` rows): a broadcast of known, small size.
     out = ordered.join(F.broadcast(offsets), "_pid")
     return (out.withColumn(id_col, F.col("_start") + F.col("_offset") + F.col("_local") + 1)
             .drop("_pid", "_local", "_offset", "_start"))
