@@ -59,8 +59,9 @@ def _report(source: str, runs: DataFrame, received: DataFrame, inserted: DataFra
 
 def search_upsert(responses: DataFrame, stored: DataFrame) -> Load:
     """Upsert accepted search runs: each id takes its last record by (run_id, pos)."""
-    all_recs = cut_lineage(R.search_records(responses, accepted_only=False))
-    runs = R.search_verdicts(R.search_runs(responses), all_recs)
+    rows = cut_lineage(R.search_rows(responses))
+    runs = R.search_verdicts(rows)
+    all_recs = R.search_records(responses, accepted_only=False, rows=rows)
     recs = all_recs.where(F.col("run_malformed") == 0)
     latest = loads.latest_per_key(recs, "id", ["run_id", "pos"], R.SEARCH_COLUMNS)
     stored = align_to(stored, SEARCH_POSTINGS)
@@ -91,8 +92,9 @@ def search_strict_append(responses: DataFrame, stored: DataFrame) -> Load:
     """Strict append: a run inserts all its records or nothing. It is rejected on a
     failed status, unreadable body, malformed record, an id repeated in the run, an
     id already stored, or an id inserted by an earlier accepted run."""
-    all_recs = cut_lineage(R.search_records(responses, accepted_only=False))
-    runs = R.search_verdicts(R.search_runs(responses), all_recs)
+    rows = cut_lineage(R.search_rows(responses))
+    runs = R.search_verdicts(rows)
+    all_recs = R.search_records(responses, accepted_only=False, rows=rows)
     recs = all_recs.where(F.col("run_malformed") == 0)
     stored = align_to(stored, SEARCH_POSTINGS)
     repeated = (recs.groupBy("run_id", "id").count().where(F.col("count") > 1)

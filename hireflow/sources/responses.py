@@ -78,55 +78,59 @@ def _search_record(v: Column) -> Column:
     )
 
 
-def search_runs(responses: DataFrame) -> DataFrame:
-    """One narrow row per search response: response_id, request_id, run_id, status,
-    body_ok (an object with a 'results' array) and the number of records."""
-    env = J.envelope("body", "results")
-    return (of_source(responses, "search")
-            .select("response_id", "request_id", "run_id", "status", env.alias("env"))
-            .select("response_id", "request_id", "run_id", "status",
-                    (J.envelope_ok(F.col("env")) & F.col("env.results").isNotNull()).alias("body_ok"),
-                    F.coalesce(F.size("env.results"), F.lit(0)).alias("n_records")))
-
-
 SEARCH_COLUMNS = ["id", "job_title", "company_name", "job_url", "job_type", "region", "salary", "timestamp"]
 
 
-def search_records(responses: DataFrame, accepted_only: bool = True) -> DataFrame:
-    """Records of search responses with status 200 and a readable body.
+def search_rows(responses: DataFrame) -> DataFrame:
+    """Every search response with its records, in one pass over the bodies.
 
-    Columns: run_id, response_id, pos, job_id, the mapped columns, rules (broken
-    rules) and run_malformed (malformed records in the run). With
-    ``accepted_only`` only runs without a malformed record are kept. The run
-    count is a window over run_id: one shuffle, each group one response.
+    One row per record of a readable 200 response, and one row with a null ``pos``
+    for a response without records (failed status, unreadable body, empty array).
+    Columns: run_id, response_id, status, body_ok, pos, job_id, the mapped
+    columns, rules (broken rules) and run_malformed (malformed records in the run,
+    a window over run_id: one shuffle, each group one response).
     """
     env = J.envelope("body", "results")
-    recs = (of_source(responses, "search").where(F.col("status") == 200)
-            .select("run_id", "response_id", env.alias("env"))
-            .where(J.envelope_ok(F.col("env")) & F.col("env.results").isNotNull())
-            .select("run_id", "response_id", F.posexplode("env.results").alias("pos", "rec"))
-            .select("run_id", "response_id", F.col("pos").cast("int").alias("pos"),
+    body_ok = J.envelope_ok(F.col("env")) & F.col("env.results").isNotNull()
+    readable = (F.col("status") == 200) & F.col("body_ok")
+    rows = (of_source(responses, "search")
+            .select("run_id", "response_id", "status", env.alias("env"))
+            .withColumn("body_ok", body_ok)
+            .select("run_id", "response_id", "status", "body_ok",
+                    F.posexplode_outer(F.when(readable, F.col("env.results"))).alias("pos", "rec"))
+            .select("run_id", "response_id", "status", "body_ok", F.col("pos").cast("int").alias("pos"),
                     J.record(F.col("rec")).alias("v"))
-            .select("run_id", "response_id", "pos", _search_record(F.col("v")).alias("r"))
-            .select("run_id", "response_id", "pos", "r.job_id",
-                    *[F.col(f"r.{c}").alias(c) for c in SEARCH_COLUMNS], "r.rules"))
-    recs = recs.withColumn("run_malformed",
-                           F.count_if(F.size("rules") > 0).over(Window.partitionBy("run_id")))
-    return recs.where(F.col("run_malformed") == 0) if accepted_only else recs
+            .select("run_id", "response_id", "status", "body_ok", "pos", _search_record(F.col("v")).alias("r"))
+            .select("run_id", "response_id", "status", "body_ok", "pos", "r.job_id",
+                    *[F.col(f"r.{c}").alias(c) for c in SEARCH_COLUMNS],
+                    F.when(F.col("pos").isNotNull(), F.col("r.rules")).alias("rules")))
+    malformed = F.count_if(F.coalesce(F.size("rules"), F.lit(0)) > 0).over(Window.partitionBy("run_id"))
+    return rows.withColumn("run_malformed", malformed)
 
 
-def search_verdicts(runs: DataFrame, records: DataFrame) -> DataFrame:
-    """Per search run: reason null when accepted, else 'status', 'body' or 'malformed'.
+def search_records(responses: DataFrame, accepted_only: bool = True, rows: DataFrame | None = None) -> DataFrame:
+    """Records of search responses with status 200 and a readable body.
 
-    ``runs`` from ``search_runs``; ``records`` from ``search_records`` with
-    ``accepted_only=False``."""
-    malformed = records.groupBy("run_id").agg(F.max("run_malformed").alias("malformed"))
-    return (runs.join(malformed, "run_id", "left")
-            .select("run_id", "response_id", "status",
-                    F.coalesce(F.col("malformed"), F.lit(0)).alias("malformed"),
-                    F.when(F.col("status") != 200, F.lit("status"))
-                    .when(~F.col("body_ok"), F.lit("body"))
-                    .when(F.col("malformed") > 0, F.lit("malformed")).alias("reason")))
+    Columns: run_id, response_id, pos, job_id, the mapped columns, rules and
+    run_malformed. With ``accepted_only`` only runs without a malformed record are
+    kept. ``rows`` may pass an already computed ``search_rows`` of the responses.
+    """
+    rows = search_rows(responses) if rows is None else rows
+    recs = rows.where(F.col("pos").isNotNull()).drop("status", "body_ok")
+    return recs.where(F.col("run_malformed") == 0) if accepted_only else recs
+
+
+def search_verdicts(rows: DataFrame) -> DataFrame:
+    """Per search run from ``search_rows``: reason null when accepted, else 'status',
+    'body' or 'malformed'."""
+    per_run = rows.groupBy("run_id").agg(
+        F.min_by(F.struct("response_id", "status", "body_ok"), F.col("response_id")).alias("r"),
+        F.max("run_malformed").alias("malformed"))
+    return per_run.select(
+        "run_id", "r.response_id", "r.status", "malformed",
+        F.when(F.col("r.status") != 200, F.lit("status"))
+        .when(~F.col("r.body_ok"), F.lit("body"))
+        .when(F.col("malformed") > 0, F.lit("malformed")).alias("reason"))
 
 
 def decode_search_records(responses: DataFrame) -> DataFrame:
@@ -136,8 +140,7 @@ def decode_search_records(responses: DataFrame) -> DataFrame:
 
 def rejected_search_runs(responses: DataFrame) -> DataFrame:
     """Search runs that give no rows, with the reason."""
-    verdicts = search_verdicts(search_runs(responses), search_records(responses, accepted_only=False))
-    return verdicts.where(F.col("reason").isNotNull())
+    return search_verdicts(search_rows(responses)).where(F.col("reason").isNotNull())
 
 
 def search_record_violations(responses: DataFrame) -> DataFrame:
