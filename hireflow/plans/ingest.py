@@ -141,9 +141,9 @@ def search_key_conflicts(responses: DataFrame, stored: DataFrame) -> DataFrame:
 def feed_new_postings(responses: DataFrame, stored: DataFrame) -> Load:
     """Insert feed records whose id is not stored; the first record per new id wins.
     A run is rejected when a record it would insert is incomplete."""
-    all_recs = cut_lineage(R.feed_records(responses))
-    runs = R.feed_verdicts(R.feed_runs(responses), all_recs)
-    recs = all_recs.where(F.col("run_missing_id") == 0)
+    rows = cut_lineage(R.feed_rows(responses))
+    runs = R.feed_verdicts(rows)
+    recs = R.feed_records(responses, rows=rows).where(F.col("run_missing_id") == 0)
     stored = align_to(stored, FEED_POSTINGS)
     fresh = recs.join(stored.select("id"), "id", "left_anti")
     firsts = (fresh.groupBy("run_id", "id")

@@ -183,42 +183,49 @@ def _feed_record(v: Column) -> Column:
     )
 
 
-def feed_runs(responses: DataFrame) -> DataFrame:
-    """One narrow row per feed response: response_id, request_id, run_id, status,
-    body_ok (an object with a 'jobs' array) and the number of records."""
+def feed_rows(responses: DataFrame) -> DataFrame:
+    """Every feed response with its records, in one pass over the bodies.
+
+    One row per record of a readable 200 response, and one row with a null ``pos``
+    for a response without records. Columns: run_id, response_id, status, body_ok,
+    pos, the mapped columns, complete, and run_missing_id (records of the run
+    without an integer id, a window count over run_id)."""
     env = J.envelope("body", "jobs")
-    return (of_source(responses, "feed")
-            .select("response_id", "request_id", "run_id", "status", env.alias("env"))
-            .select("response_id", "request_id", "run_id", "status",
-                    (J.envelope_ok(F.col("env")) & F.col("env.jobs").isNotNull()).alias("body_ok"),
-                    F.coalesce(F.size("env.jobs"), F.lit(0)).alias("n_records")))
+    body_ok = J.envelope_ok(F.col("env")) & F.col("env.jobs").isNotNull()
+    readable = (F.col("status") == 200) & F.col("body_ok")
+    rows = (of_source(responses, "feed")
+            .select("run_id", "response_id", "status", env.alias("env"))
+            .withColumn("body_ok", body_ok)
+            .select("run_id", "response_id", "status", "body_ok",
+                    F.posexplode_outer(F.when(readable, F.col("env.jobs"))).alias("pos", "rec"))
+            .select("run_id", "response_id", "status", "body_ok", F.col("pos").cast("int").alias("pos"),
+                    J.record(F.col("rec")).alias("v"))
+            .select("run_id", "response_id", "status", "body_ok", "pos", _feed_record(F.col("v")).alias("r"))
+            .select("run_id", "response_id", "status", "body_ok", "pos",
+                    *[F.col(f"r.{c}").alias(c) for c in FEED_COLUMNS], "r.complete"))
+    missing = F.count_if(F.col("pos").isNotNull() & F.col("id").isNull()).over(Window.partitionBy("run_id"))
+    return rows.withColumn("run_missing_id", missing)
 
 
-def feed_records(responses: DataFrame) -> DataFrame:
+def feed_records(responses: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Records of feed runs with status 200 and a readable body: run_id, pos, the
-    mapped columns, complete, and run_missing_id (records of the run without an
-    integer id, a window count over run_id)."""
-    env = J.envelope("body", "jobs")
-    recs = (of_source(responses, "feed").where(F.col("status") == 200)
-            .select("run_id", env.alias("env"))
-            .where(J.envelope_ok(F.col("env")) & F.col("env.jobs").isNotNull())
-            .select("run_id", F.posexplode("env.jobs").alias("pos", "rec"))
-            .select("run_id", F.col("pos").cast("int").alias("pos"), J.record(F.col("rec")).alias("v"))
-            .select("run_id", "pos", _feed_record(F.col("v")).alias("r"))
-            .select("run_id", "pos", *[F.col(f"r.{c}").alias(c) for c in FEED_COLUMNS], "r.complete"))
-    return recs.withColumn("run_missing_id",
-                           F.count_if(F.col("id").isNull()).over(Window.partitionBy("run_id")))
+    mapped columns, complete and run_missing_id. ``rows`` may pass an already
+    computed ``feed_rows`` of the responses."""
+    rows = feed_rows(responses) if rows is None else rows
+    return rows.where(F.col("pos").isNotNull()).drop("status", "body_ok", "response_id")
 
 
-def feed_verdicts(runs: DataFrame, records: DataFrame) -> DataFrame:
-    """Per feed run: reason null when loadable, else 'status' (skipped silently),
-    'body' or 'missing_id' (rejected)."""
-    missing = records.groupBy("run_id").agg(F.max("run_missing_id").alias("missing"))
-    return (runs.join(missing, "run_id", "left")
-            .select("run_id", "response_id", "status",
-                    F.when(F.col("status") != 200, F.lit("status"))
-                    .when(~F.col("body_ok"), F.lit("body"))
-                    .when(F.col("missing") > 0, F.lit("missing_id")).alias("reason")))
+def feed_verdicts(rows: DataFrame) -> DataFrame:
+    """Per feed run from ``feed_rows``: reason null when loadable, else 'status'
+    (skipped silently), 'body' or 'missing_id' (rejected)."""
+    per_run = rows.groupBy("run_id").agg(
+        F.min_by(F.struct("response_id", "status", "body_ok"), F.col("response_id")).alias("r"),
+        F.max("run_missing_id").alias("missing"))
+    return per_run.select(
+        "run_id", "r.response_id", "r.status",
+        F.when(F.col("r.status") != 200, F.lit("status"))
+        .when(~F.col("r.body_ok"), F.lit("body"))
+        .when(F.col("missing") > 0, F.lit("missing_id")).alias("reason"))
 
 
 def decode_feed_records(responses: DataFrame) -> DataFrame:
@@ -228,8 +235,7 @@ def decode_feed_records(responses: DataFrame) -> DataFrame:
 
 def rejected_feed_runs(responses: DataFrame) -> DataFrame:
     """200 feed runs whose body is not an object with a 'jobs' array."""
-    return (feed_runs(responses).where((F.col("status") == 200) & ~F.col("body_ok"))
-            .select("run_id", "response_id", "status", F.lit("body").alias("reason")))
+    return feed_verdicts(feed_rows(responses)).where(F.col("reason") == "body")
 
 
 # --- paged ------------------------------------------------------------------
