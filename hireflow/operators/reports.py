@@ -95,8 +95,7 @@ def keyword_daily_counts(unified: DataFrame, keywords: Sequence[str] = DEFAULT_K
         raise ValueError("keywords must not be empty")
     if len(set(keywords)) != len(keywords):
         raise ValueError("keywords must be distinct")
-    matched = F.filter(F.array(*[F.lit(k) for k in keywords]),
-                       lambda k: F.lower(F.col("title")).contains(F.lower(k)))
+    matched = F.array_compact(F.array(*[F.when(title_contains("title", k), F.lit(k)) for k in keywords]))
     rows = (unified.select("title", "date_posted")
             .where(F.col("title").isNotNull())
             .select(F.explode(matched).alias("keyword"),

@@ -99,3 +99,16 @@ def test_top_employers_order(spark, sf01):
     rows = reports.top_employers(spark, sf01).collect()
     keys = [(-r.job_count, r.company_name) for r in rows]
     assert keys == sorted(keys) and len(rows) <= 20
+
+
+def test_keyword_daily_counts_counts_a_title_under_each_keyword(spark):
+    # Invented titles: the first matches two keywords, the second none, the third is null.
+    df = spark.createDataFrame(
+        [("Senior Data Engineer / Data Scientist", "2026-01-02 10:00:00"), ("Gardener", "2026-01-02 11:00:00"),
+         (None, None), ("DATA SCIENTIST", None)], "title string, date_posted string").withColumn(
+        "date_posted", F.col("date_posted").cast("timestamp_ntz"))
+    got = [(r.keyword, str(r.posting_date), r.job_count) for r in ops.keyword_daily_counts(df).collect()]
+    assert got == [("data engineer", "2026-01-02", 1), ("data scientist", "2026-01-02", 1),
+                   ("data scientist", "None", 1)]
+    with pytest.raises(ValueError):
+        ops.keyword_daily_counts(df, ["a", "a"])
