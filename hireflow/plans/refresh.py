@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireflow.config import fresh_dir, read_table
 from hireflow.operators import reports, unify
+from hireflow.operators.loads import check_not_null
 from hireflow.plans import ingest
 from hireflow.plans.reports import create_report_views
 from hireflow.sinks.tables import write_table
@@ -38,6 +39,7 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     # lineage of the loads. Nothing that was stored before is touched.
     staged = {}
     for name, load in loads.items():
+        check_not_null(load.inserted, load.required, f"{name} rows to insert")
         write_table(load.table, f"{out}/{name}")
         write_table(load.runs, f"{out}/runs/{name}")
         staged[name] = spark.read.parquet(f"{out}/{name}")
