@@ -135,8 +135,10 @@ def test_csv_quotes_blanks_and_empty_text(spark, scratch):
     back = read_csv(spark, f"{scratch}/q", df.columns).collect()
     assert [tuple(r) for r in back] == rows
     import glob
-    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{scratch}/q/*.csv"))
-    assert '"say ""hi"""' in text and '"a,b"' in text and text.rstrip("\n").endswith(',""')
+    texts = [open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{scratch}/q/*.csv"))]
+    data = [t for t in texts if "say" in t]
+    assert len(data) == 1
+    assert '"say ""hi"""' in data[0] and '"a,b"' in data[0] and data[0].rstrip("\n").endswith(',""')
 
 
 def test_saved_pages_read_whole_and_extract(spark, scratch):
