@@ -15,14 +15,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireflow.llm.text import slices
+
 #: How the byte-level vocabularies split a text into words; the commonest kinds come first.
 WORDS = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 #: So many encoded words, of at most so many characters, are remembered by a process.
-REMEMBERED, SHORT = 500_000, 40
+REMEMBERED, SHORT = 400_000, 40
+SLICE_BYTES = 4 << 20
+_IDS = pa.list_(pa.int32())
 
 
 class Vocabulary:
@@ -68,18 +73,30 @@ class Vocabulary:
                 heappush(queue, (found[0], preceding, found[1], sizes[preceding], size))
         return tuple([symbol for symbol, size in zip(symbols, sizes) if size])
 
-    def _words(self, text: str) -> Iterator[tuple[int, ...]]:
-        for part in self.split.split(text) if self.split else [text]:
-            if part in self.special:
-                yield (self.special[part],)
-                continue
-            words = WORDS.findall(part)
-            short = max(map(len, words), default=0) <= SHORT
-            yield from map(self.remembered if short else self.merge, words)
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text; the strings of special tokens give their ids."""
-        return list(chain.from_iterable(self._words(text)))
+    def words(self, text: str) -> list[str]:
+        """The words of a whole text; the string of a special token is a word."""
+        if self.split is None:
+            return WORDS.findall(text)
+        parts = self.split.split(text)
+        return WORDS.findall(text) if len(parts) == 1 else list(chain.from_iterable([p] if p in self.special else WORDS.findall(p) for p in parts))
+
+    def ids(self, word: str) -> tuple[int, ...]:
+        """Token ids of a word as words gives it."""
+        if word in self.special:
+            return (self.special[word],)
+        return self.remembered(word) if len(word) <= SHORT else self.merge(word)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Token ids of whole texts. Each distinct word of a few megabytes of text is
+        looked up once."""
+        out = [pa.array([], _IDS)]
+        for _, part in slices(texts, SLICE_BYTES):
+            words = [self.words(text) for text in part.to_pylist()]
+            held = pa.array(chain.from_iterable(words), pa.large_string()).dictionary_encode()
+            known = pa.array(map(self.ids, held.dictionary.to_pylist()), _IDS).take(held.indices)
+            ends = np.cumsum([0, *map(len, words)])
+            out.append(pa.ListArray.from_arrays(pa.array(known.offsets.to_numpy()[ends]), known.values))
+        return pa.concat_arrays(out)
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids, special tokens included. An unknown id raises KeyError."""
@@ -114,12 +131,7 @@ def encode_column(spark: SparkSession, content: str, column: Column | str) -> Co
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
-            found, ends = [], [0]
-            for text in batch:
-                ids = vocabulary.encode(text.as_py() or "")
-                found.append(np.array(ids, np.int32))
-                ends.append(ends[-1] + len(ids))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+            yield vocabulary.encode(batch)
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(column)
 
@@ -131,7 +143,9 @@ def decode_column(spark: SparkSession, content: str, column: Column | str) -> Co
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
-            yield pa.array([vocabulary.decode(ids.as_py() or []) for ids in batch], pa.string())
+            ids = batch.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(batch), 0).to_pylist()])
+            yield pa.array([vocabulary.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return F.arrow_udf(decode, "string")(column)
 
