@@ -25,8 +25,8 @@ from hireflow.llm.text import slices
 #: How the byte-level vocabularies split a text into words; the commonest kinds come first.
 WORDS = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 #: So many encoded words, of at most so many characters, are remembered by a process.
-REMEMBERED, SHORT = 400_000, 40
-SLICE_BYTES = 4 << 20
+REMEMBERED, SHORT = 200_000, 40
+SLICE_BYTES = 2 << 20
 _IDS = pa.list_(pa.int32())
 
 
@@ -86,17 +86,15 @@ class Vocabulary:
             return (self.special[word],)
         return self.remembered(word) if len(word) <= SHORT else self.merge(word)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Token ids of whole texts. Each distinct word of a few megabytes of text is
-        looked up once."""
-        out = [pa.array([], _IDS)]
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Token ids of whole texts, a few megabytes of text at a time, of which each
+        distinct word is looked up once."""
         for _, part in slices(texts, SLICE_BYTES):
             words = [self.words(text) for text in part.to_pylist()]
             held = pa.array(chain.from_iterable(words), pa.large_string()).dictionary_encode()
             known = pa.array(map(self.ids, held.dictionary.to_pylist()), _IDS).take(held.indices)
             ends = np.cumsum([0, *map(len, words)])
-            out.append(pa.ListArray.from_arrays(pa.array(known.offsets.to_numpy()[ends]), known.values))
-        return pa.concat_arrays(out)
+            yield pa.ListArray.from_arrays(pa.array(known.offsets.to_numpy()[ends]), known.values)
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids, special tokens included. An unknown id raises KeyError."""
@@ -131,7 +129,7 @@ def encode_column(spark: SparkSession, content: str, column: Column | str) -> Co
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(shared.value)
         for batch in batches:
-            yield vocabulary.encode(batch)
+            yield from vocabulary.encode(batch)
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(column)
 
