@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -109,11 +109,6 @@ def _printable() -> list[int]:
     return [byte if byte in plain else next(others) for byte in range(256)]
 
 
-@cache
-def _vocabulary(content: str) -> Vocabulary:
-    return Vocabulary(content)
-
-
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """The content of a vocabulary file, local or in any store that Spark reads."""
     if "://" not in path:
@@ -127,7 +122,7 @@ def encode_column(spark: SparkSession, content: str, column: Column | str) -> Co
     shared = spark.sparkContext.broadcast(content)  # one vocabulary file
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(shared.value)
+        vocabulary = Vocabulary(shared.value)
         for batch in batches:
             yield from vocabulary.encode(batch)
 
@@ -139,7 +134,7 @@ def decode_column(spark: SparkSession, content: str, column: Column | str) -> Co
     shared = spark.sparkContext.broadcast(content)  # one vocabulary file
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(shared.value)
+        vocabulary = Vocabulary(shared.value)
         for batch in batches:
             ids = batch.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(batch), 0).to_pylist()])

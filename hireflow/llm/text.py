@@ -20,8 +20,8 @@ NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256
 #: Folds the letters A-Z to a-z and leaves every other byte as it is.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
-SLICE_BYTES = 2 << 20
-_BLOCK_BYTES = 1 << 20
+SLICE_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
