@@ -2,31 +2,22 @@
 
 Jobs that need durable intermediate results (iterative loads, stream state,
 outputs written when the caller names no path) use the shared folder the
-cluster names in ``spark.checkpoint.dir``. A session without that setting must
-pass explicit paths.
+cluster names in ``spark.checkpoint.dir``, or the warehouse if that is unset.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    On a cluster the session must name one (``spark.checkpoint.dir``); a
-    single-machine session (master ``local``) without one gets a new local folder,
-    since there every executor shares the machine's disk."""
+    """The session's shared folder for intermediate data: ``spark.checkpoint.dir``, or
+    a folder in the shared warehouse (``spark.sql.warehouse.dir``) if that is unset."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: set it to a shared folder or pass explicit output paths")
-        root = tempfile.mkdtemp(prefix="hireflow-checkpoints-")
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -9,7 +9,7 @@ rules depend on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,12 @@ def envelope_ok(env: Column) -> Column:
     return env.isNotNull() & env[CORRUPT].isNull()
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let ``record`` take the last value of a key that an object repeats, as JSON
+    readers do, in this session; by default Spark refuses the object."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def record(text: Column | str) -> Column:
     """A record's raw JSON text as a VARIANT; null when it does not parse."""
     text = F.col(text) if isinstance(text, str) else text

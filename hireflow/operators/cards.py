@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireflow.sources import html as H
-from hireflow.sources.responses import spread
 
 try:
     from pyspark import cloudpickle as _cloudpickle
@@ -39,7 +38,7 @@ COUNTS_RAW = "page_id bigint, board_cards bigint, result_cards bigint"
 
 
 def _ok_pages(pages: DataFrame) -> DataFrame:
-    return spread(pages.where(F.col("status") == 200).select("page_id", "url", "html"))
+    return pages.where(F.col("status") == 200).select("page_id", "url", "html")
 
 
 def strip_text(c: Column) -> Column:

@@ -18,7 +18,7 @@ except (ImportError, AttributeError, ValueError):
 
 
 def poll(requests: DataFrame, first_run_id: int, transport=None, timeout: float = 10.0,
-         max_pages: int = 1000, tasks: int | None = None) -> DataFrame:
+         tasks: int | None = None) -> DataFrame:
     """Responses of one poll of the active requests, in the responses-table layout.
 
     Each request becomes one run, numbered from ``first_run_id`` in request order.
@@ -30,15 +30,15 @@ def poll(requests: DataFrame, first_run_id: int, transport=None, timeout: float
         "run_id", F.lit(first_run_id).cast("bigint") + F.row_number().over(Window.orderBy("request_id")) - 1)
     n = tasks or spark.sparkContext.defaultParallelism
     return (numbered.repartition(n)
-            .mapInArrow(FETCH.fetch_batches(transport or FETCH.UrllibTransport(), timeout, max_pages),
+            .mapInArrow(FETCH.fetch_batches(transport or FETCH.UrllibTransport(), timeout),
                         FETCH.RESPONSES_DDL))
 
 
 def land_poll(spark: SparkSession, tables_dir: str, landing_dir: str, first_run_id: int, transport=None,
-              timeout: float = 10.0, max_pages: int = 1000, tasks: int | None = None) -> DataFrame:
+              timeout: float = 10.0, tasks: int | None = None) -> DataFrame:
     """Poll the active requests of ``poll_requests`` once and append the responses to
     the landing folder; returns the landed rows of this poll."""
     requests = read_table(spark, tables_dir, "poll_requests")
-    responses = poll(requests, first_run_id, transport, timeout, max_pages, tasks)
+    responses = poll(requests, first_run_id, transport, timeout, tasks)
     write_table(responses, landing_dir, mode="append")
     return spark.read.parquet(landing_dir).where(F.col("run_id") >= first_run_id)

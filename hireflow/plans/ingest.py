@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.config import cut_lineage, fresh_dir, read_table
+from hireflow.config import cut_lineage, fresh_dir, read_table, table_path
 from hireflow.operators import loads
 from hireflow.schemas import FEED_POSTINGS, PAGED_POSTINGS, SEARCH_POSTINGS
 from hireflow.sinks.tables import align_to, write_table
@@ -37,6 +37,7 @@ class Load:
     inserted: DataFrame
     skipped: DataFrame | None = None
     required: tuple[str, ...] = ()
+    versions: DataFrame | None = None
 
 
 def _report(source: str, runs: DataFrame, received: DataFrame, inserted: DataFrame,
@@ -57,13 +58,22 @@ def _report(source: str, runs: DataFrame, received: DataFrame, inserted: DataFra
 
 # --- search: upsert -----------------------------------------------------------
 
-def search_upsert(responses: DataFrame, stored: DataFrame) -> Load:
-    """Upsert accepted search runs: each id takes its last record by (run_id, pos)."""
+def search_upsert(responses: DataFrame, stored: DataFrame, versions: DataFrame | None = None) -> Load:
+    """Upsert accepted search runs: each id takes its last record by (run_id, pos).
+
+    ``versions`` (id, run_id) tells which run gave each stored record; a record of an
+    earlier run that lands late doesn't replace it. Without it stored records are older."""
     rows = cut_lineage(R.search_rows(responses))
     runs = R.search_verdicts(rows)
     all_recs = R.search_records(responses, accepted_only=False, rows=rows)
     recs = all_recs.where(F.col("run_malformed") == 0)
+    newest = recs.groupBy("id").agg(F.max("run_id").alias("run_id"))
     latest = loads.latest_per_key(recs, "id", ["run_id", "pos"], R.SEARCH_COLUMNS)
+    if versions is not None:
+        newest = newest.unionByName(versions).groupBy("id").agg(F.max("run_id").alias("run_id"))
+        held = versions.select("id", F.col("run_id").alias("held_run"))
+        latest = (latest.join(recs.groupBy("id").agg(F.max("run_id").alias("new_run")), "id").join(held, "id", "left")
+                  .where(F.col("held_run").isNull() | (F.col("new_run") > F.col("held_run"))).select(*latest.columns))
     stored = align_to(stored, SEARCH_POSTINGS)
     table = loads.upsert(stored, align_to(latest, SEARCH_POSTINGS), "id")
     firsts = (loads.first_per_key(recs.select("id", "run_id", "pos"), "id", ["run_id", "pos"], ["id"])
@@ -76,7 +86,7 @@ def search_upsert(responses: DataFrame, stored: DataFrame) -> Load:
                            .when(F.col("reason") == "malformed", F.lit("rejected"))
                            .otherwise(F.lit("lost")).alias("outcome"), "reason")
     report = _report("search", verdicts, received, inserted, updated)
-    return Load(table, report, latest, required=("id", "job_title", "company_name", "job_url"))
+    return Load(table, report, latest, required=("id", "job_title", "company_name", "job_url"), versions=newest)
 
 
 def search_latest_versions(responses: DataFrame) -> DataFrame:
@@ -195,12 +205,14 @@ def feed_ids_new_or_known(responses: DataFrame, stored: DataFrame) -> DataFrame:
 PAGED_ORDER = ["run_id", "page", "pos"]
 
 
-def paged_new_postings(responses: DataFrame, stored: DataFrame, keep_partial: bool = False) -> Load:
+def paged_new_postings(responses: DataFrame, stored: DataFrame, keep_partial: bool = False,
+                       number: bool = True) -> Load:
     """Insert paged records with unseen slugs, giving them increasing ids after the
     stored maximum in load order (run_id, page, pos).
 
     A run whose stop page failed is lost, unless ``keep_partial`` keeps the pages
-    before it. A run is rejected when a record it would insert is invalid.
+    before it. A run is rejected when a record it would insert is invalid. Without
+    ``number`` the new postings get no ids, which suffices for the report.
     """
     scan = cut_lineage(R.paged_run_scan(responses))
     recs = cut_lineage(R.paged_records(responses, keep_partial=keep_partial, scan=scan))
@@ -216,7 +228,7 @@ def paged_new_postings(responses: DataFrame, stored: DataFrame, keep_partial: bo
     chosen = loads.first_per_key(fresh.join(accepted, "run_id", "left_semi").where(F.col("slug").isNotNull()),
                                  "slug", PAGED_ORDER, R.PAGED_COLUMNS)
     start = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    inserted = loads.assign_increasing_ids(chosen, PAGED_ORDER, start)
+    inserted = loads.assign_increasing_ids(chosen, PAGED_ORDER, start) if number else chosen
     table = stored.unionByName(align_to(inserted, PAGED_POSTINGS))
     verdicts = (scan.select("run_id", "lost", "stop_reason")
                 .join(accepted.withColumn("acc", F.lit(True)), "run_id", "left")
@@ -224,7 +236,8 @@ def paged_new_postings(responses: DataFrame, stored: DataFrame, keep_partial: bo
                         F.when(F.col("acc"), F.lit("loaded"))
                         .when(F.col("lost") & F.lit(not keep_partial), F.lit("lost"))
                         .otherwise(F.lit("rejected")).alias("outcome"),
-                        F.when(F.col("acc"), F.lit(None).cast("string"))
+                        # A run kept in part is loaded again once more of its pages land.
+                        F.when(F.col("acc"), F.when(F.col("stop_reason") == "missing", F.lit("missing")))
                         .when(F.col("lost") & F.lit(not keep_partial), F.col("stop_reason"))
                         .otherwise(F.lit("malformed")).alias("reason")))
     received = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("received"))
@@ -243,35 +256,45 @@ def assign_paged_ids(responses: DataFrame, stored: DataFrame) -> DataFrame:
 
 # --- jobs -----------------------------------------------------------------------
 
-def _run(spark: SparkSession, load: Load, name: str, out_dir: str | None) -> DataFrame:
+def _run(spark: SparkSession, load: Load, name: str, out_dir: str | None, done_runs: str | None = None) -> DataFrame:
     """Check the rows to insert, then write the new table, the skipped keys and, last,
-    the run report: a folder with a run report holds a complete load, and the report
-    lists the runs a later load must not load again (``done_runs``)."""
+    the run report: a folder with a run report holds a complete load. The folder can be
+    the tables folder of the next load, and the report also lists the runs of earlier
+    loads, so that it is all that the next load needs (``done_runs``)."""
     out = out_dir or fresh_dir(spark, f"ingest_{name}")
     if load.required:
         loads.check_not_null(load.inserted, load.required, f"{name} rows to insert")
-    write_table(load.table, f"{out}/{name}")
+    write_table(load.table, table_path(out, name))
     if load.skipped is not None:
         write_table(load.skipped, f"{out}/skipped_known_keys")
-    write_table(load.runs, f"{out}/runs")
-    log.info("%s: wrote %s/%s and the run report", name, out, name)
-    return spark.read.parquet(f"{out}/{name}")
+    if load.versions is not None:
+        write_table(load.versions, f"{out}/versions")
+    runs = load.runs
+    if done_runs:
+        earlier = spark.read.parquet(done_runs)
+        runs = earlier.join(runs.select("run_id"), "run_id", "left_anti").select(*runs.columns).unionByName(runs)
+    write_table(runs, f"{out}/runs")
+    log.info("%s: wrote %s and the run report", name, table_path(out, name))
+    return read_table(spark, out, name)
 
 
 def _pending(spark: SparkSession, responses: DataFrame, done_runs: str | None) -> DataFrame:
-    """Responses of runs not yet loaded, when a run report of an earlier load is given."""
+    """Responses of runs not yet loaded, when a run report of an earlier load is given. A
+    run whose stop page hadn't landed then is still to be loaded."""
     if not done_runs:
         return responses
-    done = spark.read.parquet(done_runs).select("run_id")
+    done = spark.read.parquet(done_runs).where("NOT (reason <=> 'missing')").select("run_id")
     return responses.join(done, "run_id", "left_anti")
 
 
 def ingest_search_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          done_runs: str | None = None) -> DataFrame:
-    """Upsert landed search polls into the search staging table; returns the new table."""
+    """Upsert landed search polls into the search staging table; returns the new table.
+    ``done_runs`` is the ``runs`` folder that the load before this one wrote."""
     resp = _pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs)
-    load = search_upsert(resp, read_table(spark, tables_dir, "search_postings"))
-    return _run(spark, load, "search_postings", out_dir)
+    versions = spark.read.parquet(f"{done_runs.rstrip('/').rpartition('/')[0]}/versions") if done_runs else None
+    load = search_upsert(resp, read_table(spark, tables_dir, "search_postings"), versions)
+    return _run(spark, load, "search_postings", out_dir, done_runs)
 
 
 def ingest_search_strict_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -279,7 +302,7 @@ def ingest_search_strict_append(spark: SparkSession, tables_dir: str, out_dir: s
     """Strictly append landed search polls; returns the new table."""
     resp = _pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs)
     load = search_strict_append(resp, read_table(spark, tables_dir, "search_postings"))
-    return _run(spark, load, "search_postings", out_dir)
+    return _run(spark, load, "search_postings", out_dir, done_runs)
 
 
 def ingest_feed_new_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -287,7 +310,7 @@ def ingest_feed_new_postings(spark: SparkSession, tables_dir: str, out_dir: str
     """Insert new feed postings from landed feed polls; returns the new table."""
     resp = _pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs)
     load = feed_new_postings(resp, read_table(spark, tables_dir, "feed_postings"))
-    return _run(spark, load, "feed_postings", out_dir)
+    return _run(spark, load, "feed_postings", out_dir, done_runs)
 
 
 def ingest_paged_new_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -295,7 +318,7 @@ def ingest_paged_new_postings(spark: SparkSession, tables_dir: str, out_dir: str
     """Insert new paged postings from landed paged polls; returns the new table."""
     resp = _pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs)
     load = paged_new_postings(resp, read_table(spark, tables_dir, "paged_postings"))
-    return _run(spark, load, "paged_postings", out_dir)
+    return _run(spark, load, "paged_postings", out_dir, done_runs)
 
 
 def ingest_paged_keep_partial_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -303,7 +326,7 @@ def ingest_paged_keep_partial_runs(spark: SparkSession, tables_dir: str, out_dir
     """As the paged load, but a run stopped by a failed page keeps its earlier pages."""
     resp = _pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs)
     load = paged_new_postings(resp, read_table(spark, tables_dir, "paged_postings"), keep_partial=True)
-    return _run(spark, load, "paged_postings", out_dir)
+    return _run(spark, load, "paged_postings", out_dir, done_runs)
 
 
 def ingest_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,7 +334,7 @@ def ingest_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     resp = read_table(spark, tables_dir, "api_responses")
     parts = [search_upsert(resp, read_table(spark, tables_dir, "search_postings")).runs,
              feed_new_postings(resp, read_table(spark, tables_dir, "feed_postings")).runs,
-             paged_new_postings(resp, read_table(spark, tables_dir, "paged_postings")).runs]
+             paged_new_postings(resp, read_table(spark, tables_dir, "paged_postings"), number=False).runs]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("source", "run_id", "outcome", "received", "inserted", "updated", "skipped")
 

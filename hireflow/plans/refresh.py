@@ -15,7 +15,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireflow.config import fresh_dir, read_table
+from hireflow.config import fresh_dir, read_table, table_path
 from hireflow.operators import reports, unify
 from hireflow.operators.loads import check_not_null
 from hireflow.plans import ingest
@@ -40,14 +40,14 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     staged = {}
     for name, load in loads.items():
         check_not_null(load.inserted, load.required, f"{name} rows to insert")
-        write_table(load.table, f"{out}/{name}")
+        write_table(load.table, table_path(out, name))
         write_table(load.runs, f"{out}/runs/{name}")
-        staged[name] = spark.read.parquet(f"{out}/{name}")
+        staged[name] = read_table(spark, out, name)
 
     unify.check_rebuild(staged["feed_postings"])
     base = unify.rebuild(staged["search_postings"], staged["feed_postings"])
     unify.check_top_up(staged["paged_postings"], base)
-    unified_path = f"{out}/unified_postings"
+    unified_path = table_path(out, "unified_postings")
     write_table(base.unionByName(unify.added_rows(staged["paged_postings"], base)), unified_path)
     create_report_views(spark, unified_path, keyword)
     log.info("refresh wrote %s and published the report views", out)

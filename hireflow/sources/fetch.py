@@ -3,8 +3,8 @@
 The requests of one poll (one row per request) are spread over tasks; each task
 issues its requests with ``mapInArrow`` and emits one row per response, in the
 layout of the responses table. A paged request is read page by page until a
-page is empty or failed, or ``max_pages`` is reached, all inside one task since
-the next page depends on the last. Every response is landed as it came,
+page is empty or failed, all inside one task since the next page depends on the
+last. Every response is landed as it came,
 failures included; deciding what counts is the decoders' job, so a fetch can be
 repeated or replayed without changing any rule.
 
@@ -16,6 +16,7 @@ DataFrame column or a plan.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import urllib.error
 import urllib.request
@@ -53,27 +54,28 @@ def _page_has_records(body: str) -> bool:
     return isinstance(data, list) and len(data) > 0
 
 
-def fetch_batches(transport, timeout: float, max_pages: int):
+def response_id(run_id: int, page: int) -> int:
+    """A number for one response; pages of different runs never share one."""
+    return run_id << 32 | page
+
+
+def fetch_batches(transport, timeout: float):
     """The mapInArrow function: request rows (request_id, source, url, run_id) in,
-    response rows out."""
+    response rows out. Each response is handed on before the next is requested."""
     def fetch(batches):
         import pyarrow as pa
         names = ("response_id", "request_id", "source", "run_id", "page", "url", "status", "fetched_at", "body")
         types = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.string(), pa.int32(),
                  pa.timestamp("us"), pa.string())
         for batch in batches:
-            cols = {n: [] for n in names}
             for request_id, source, url, run_id in zip(*(batch.column(c).to_pylist()
                                                          for c in ("request_id", "source", "url", "run_id"))):
-                pages = range(1, max_pages + 1) if source == "paged" else [1]
-                for page in pages:
+                for page in itertools.count(1):
                     target = page_url(url, page) if source == "paged" else url
                     status, body = transport(target, timeout)
-                    for name, value in zip(names, (run_id * 100_000 + page, request_id, source, run_id, page,
-                                                   target, status, dt.datetime.now(), body)):
-                        cols[name].append(value)
-                    if source == "paged" and (status != 200 or not _page_has_records(body)):
+                    row = (response_id(run_id, page), request_id, source, run_id, page, target, status,
+                           dt.datetime.now(), body)
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=list(names))
+                    if source != "paged" or status != 200 or not _page_has_records(body):
                         break
-            yield pa.RecordBatch.from_arrays([pa.array(cols[n], t) for n, t in zip(names, types)],
-                                             names=list(names))
     return fetch

@@ -28,23 +28,10 @@ from hireflow.functions import json as J
 from hireflow.functions.columns import day_first_date, salary_midpoint, year_first_date
 from hireflow.schemas import FEED_RECORD, PAGED_RECORD, SEARCH_RECORD
 
-def of_source(responses: DataFrame, source: str, spread_small: bool = True) -> DataFrame:
-    """The responses of one source; a small scanned table is spread over the cores."""
-    rows = responses.where(F.col("source") == source)
-    return spread(rows) if spread_small else rows
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the session's cores before CPU-heavy decoding.
-
-    A scan of a large table already has many splits and is returned unchanged; a
-    table held in a file or two would otherwise be decoded by one task. Meant for
-    plain table scans: counting the partitions of a plan with shuffles would run them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def of_source(responses: DataFrame, source: str) -> DataFrame:
+    """The responses of one source."""
+    J.keep_last_of_repeated_keys(responses.sparkSession)
+    return responses.where(F.col("source") == source)
 
 
 # --- search -----------------------------------------------------------------
@@ -272,7 +259,7 @@ def _paged_record(v: Column) -> Column:
     )
 
 
-def _paged_page_rows(responses: DataFrame, spread_small: bool = True) -> DataFrame:
+def _paged_page_rows(responses: DataFrame) -> DataFrame:
     """One narrow row per landed paged response: run_id, page, response_id, kind, n.
 
     kind is 'status' (non-200), 'body' (not a JSON object with a 'data' array),
@@ -283,7 +270,7 @@ def _paged_page_rows(responses: DataFrame, spread_small: bool = True) -> DataFra
             .when(~J.envelope_ok(env), F.lit("body"))
             .when(data.isNull() | (F.size(data) == 0), F.lit("empty"))
             .otherwise(F.lit("ok")))
-    return (of_source(responses, "paged", spread_small)
+    return (of_source(responses, "paged")
             .select("run_id", "page", "response_id", kind.alias("kind"),
                     F.coalesce(F.size(data), F.lit(0)).cast("bigint").alias("n")))
 
@@ -295,9 +282,9 @@ def _keep_first_landing(rows: DataFrame) -> DataFrame:
     return kept.select("run_id", "page", "k.response_id", "k.kind", "k.n")
 
 
-def paged_pages(responses: DataFrame, spread_small: bool = True) -> DataFrame:
+def paged_pages(responses: DataFrame) -> DataFrame:
     """One narrow row per paged (run_id, page): the kept response, its kind and record count."""
-    return _keep_first_landing(_paged_page_rows(responses, spread_small))
+    return _keep_first_landing(_paged_page_rows(responses))
 
 
 def _scan(pages: DataFrame) -> DataFrame:
@@ -327,13 +314,13 @@ def _scan(pages: DataFrame) -> DataFrame:
                     F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")))
 
 
-def paged_run_scan(responses: DataFrame, spread_small: bool = True) -> DataFrame:
+def paged_run_scan(responses: DataFrame) -> DataFrame:
     """Per paged run: stop_page, stop_reason, lost, pages_read, records.
 
     The stop page is the lowest page from 1 up that is missing, failed or empty.
     Pages are narrow rows here; the window holds one run's page numbers only.
     """
-    return _scan(paged_pages(responses, spread_small))
+    return _scan(paged_pages(responses))
 
 
 def paged_records(responses: DataFrame, keep_partial: bool = False, scan: DataFrame | None = None) -> DataFrame:
@@ -377,8 +364,7 @@ def decode_paged_records_partial(responses: DataFrame) -> DataFrame:
 def decode_activity_objects(responses: DataFrame) -> DataFrame:
     """Each activity response as (response_id, run_id, parsed, has_activity, activity)."""
     v = J.record("body")
-    parsed = (F.ltrim(F.col("body")).startswith("{") & v.isNotNull())
-    parsed = F.coalesce(parsed, F.lit(False))
+    parsed = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     return (of_source(responses, "activity")
             .select("response_id", "run_id", parsed.alias("parsed"), v.alias("v"))
             .select("response_id", "run_id", "parsed",

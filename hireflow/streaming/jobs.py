@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from hireflow.config import cut_lineage, fresh_dir, read_table, table_path
 from hireflow.operators import unify
+from hireflow.operators.loads import assign_increasing_ids
 from hireflow.plans import activity, ingest
 from hireflow.schemas import API_RESPONSES, PAGED_POSTINGS
 from hireflow.sinks.tables import write_table
@@ -109,11 +110,12 @@ def _max_run(df: DataFrame) -> int | None:
     return df.agg(F.max("run_id")).first()[0]
 
 
-def keyed_batch(state: StreamState, base: DataFrame, load: Callable[[DataFrame, DataFrame], DataFrame],
+def keyed_batch(state: StreamState, base: DataFrame, load: Callable[[DataFrame, DataFrame], ingest.Load],
                  ready: Callable[[DataFrame], DataFrame], source: str):
     """The foreachBatch function of a keyed load.
 
-    ``load(responses, stored)`` returns the new table; ``ready(responses)`` keeps
+    ``load(responses, stored)`` gives the new table and the run report, which lists
+    rejected runs and is kept per micro-batch in ``runs``; ``ready(responses)`` keeps
     the responses of runs that can be judged now. Runs not yet judged stay landed
     and are considered again by later micro-batches."""
     spark = state.spark
@@ -128,12 +130,17 @@ def keyed_batch(state: StreamState, base: DataFrame, load: Callable[[DataFrame,
         late = judged_max is not None and not now.where(F.col("run_id") < judged_max).isEmpty()
         if late:
             now = cut_lineage(ready(landed))
-            table = load(now, base)
+            loaded = load(now, base)
+            table = loaded.table
+            if source == "paged" and prev_path is not None:
+                table = keep_ids(table, spark.read.parquet(prev_path))
         else:
             stored = base if prev_path is None else spark.read.parquet(prev_path)
-            table = load(now, stored)
+            loaded = load(now, stored)
+            table = loaded.table
         out = state.version_path(epoch)
         write_table(table, out)
+        write_table(loaded.runs, f"{state.root}/runs/epoch={epoch}")
         write_table(now.select("run_id").distinct(), f"{state.root}/judged/epoch={epoch}")
         highest = [x for x in (judged_max, _max_run(now)) if x is not None]
         state.commit(epoch, max(highest) if highest else None, out)
@@ -142,11 +149,22 @@ def keyed_batch(state: StreamState, base: DataFrame, load: Callable[[DataFrame,
     return apply
 
 
+def keep_ids(table: DataFrame, before: DataFrame) -> DataFrame:
+    """``table`` with the ids that its slugs had before; slugs new to it get ids above
+    all of those, in their order in ``table``."""
+    held = before.select("slug", F.col("id").alias("held"))
+    joined = table.join(held, "slug", "left")
+    start = before.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    known = joined.where(F.col("held").isNotNull()).withColumn("id", F.col("held"))
+    new = assign_increasing_ids(joined.where(F.col("held").isNull()).withColumnRenamed("id", "place"), ["place"], start)
+    return known.select(*table.columns).unionByName(new.select(*table.columns))
+
+
 def _complete_paged_runs(responses: DataFrame) -> DataFrame:
     """Paged responses of runs whose stop page has landed (stop reason other than missing);
     other sources pass through."""
-    paged = R.of_source(responses, "paged", spread_small=False)
-    scan = R.paged_run_scan(paged, spread_small=False).where(F.col("stop_reason") != "missing").select("run_id")
+    paged = R.of_source(responses, "paged")
+    scan = R.paged_run_scan(paged).where(F.col("stop_reason") != "missing").select("run_id")
     return paged.join(scan, "run_id", "left_semi").unionByName(responses.where(F.col("source") != "paged"))
 
 
@@ -164,7 +182,7 @@ def _run_stream(spark: SparkSession, source_path: str, schema: T.StructType, sta
 
 
 def stream_keyed_load(spark: SparkSession, source_path: str, base: DataFrame, state_dir: str,
-                      load: Callable[[DataFrame, DataFrame], DataFrame], source: str,
+                      load: Callable[[DataFrame, DataFrame], ingest.Load], source: str,
                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Run a keyed load as a stream over the landed responses at ``source_path``,
     keeping the responses of ``source``.
@@ -179,22 +197,6 @@ def stream_keyed_load(spark: SparkSession, source_path: str, base: DataFrame, st
     return state.current(base)
 
 
-def _search_upsert(responses: DataFrame, stored: DataFrame) -> DataFrame:
-    return ingest.search_upsert(responses, stored).table
-
-
-def _search_strict(responses: DataFrame, stored: DataFrame) -> DataFrame:
-    return ingest.search_strict_append(responses, stored).table
-
-
-def _feed_new(responses: DataFrame, stored: DataFrame) -> DataFrame:
-    return ingest.feed_new_postings(responses, stored).table
-
-
-def _paged_new(responses: DataFrame, stored: DataFrame) -> DataFrame:
-    return ingest.paged_new_postings(responses, stored).table
-
-
 def _stream_job(spark, tables_dir, table, load, source, state_dir=None, source_path=None, **kw):
     state_dir = state_dir or fresh_dir(spark, f"stream_{table}")
     path = source_path or table_path(tables_dir, "api_responses") + "*"
@@ -204,26 +206,26 @@ def _stream_job(spark, tables_dir, table, load, source, state_dir=None, source_p
 def stream_search_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                          source_path: str | None = None, **kw) -> DataFrame:
     """Upsert landed search polls into the search staging table as they arrive."""
-    return _stream_job(spark, tables_dir, "search_postings", _search_upsert, "search", state_dir, source_path, **kw)
+    return _stream_job(spark, tables_dir, "search_postings", ingest.search_upsert, "search", state_dir, source_path, **kw)
 
 
 def stream_search_strict_append(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                                 source_path: str | None = None, **kw) -> DataFrame:
     """Strictly append each landed search poll to the search staging table as it arrives."""
-    return _stream_job(spark, tables_dir, "search_postings", _search_strict, "search", state_dir, source_path, **kw)
+    return _stream_job(spark, tables_dir, "search_postings", ingest.search_strict_append, "search", state_dir, source_path, **kw)
 
 
 def stream_feed_new_postings(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                              source_path: str | None = None, **kw) -> DataFrame:
     """Insert new feed postings from landed feed polls as they arrive."""
-    return _stream_job(spark, tables_dir, "feed_postings", _feed_new, "feed", state_dir, source_path, **kw)
+    return _stream_job(spark, tables_dir, "feed_postings", ingest.feed_new_postings, "feed", state_dir, source_path, **kw)
 
 
 def stream_paged_new_postings(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                               source_path: str | None = None, **kw) -> DataFrame:
     """Insert new paged postings from landed paged polls as they arrive; a run waits
     until its stop page has landed."""
-    return _stream_job(spark, tables_dir, "paged_postings", _paged_new, "paged", state_dir, source_path, **kw)
+    return _stream_job(spark, tables_dir, "paged_postings", ingest.paged_new_postings, "paged", state_dir, source_path, **kw)
 
 
 # --- unified top-up from the paged staging table --------------------------------

@@ -39,3 +39,15 @@ def test_poll_follows_pages_until_the_stop_page(spark, scratch):
     assert rows == [(500, "paged", 1, 200), (500, "paged", 2, 200), (500, "paged", 3, 200), (501, "feed", 1, 503)]
     scan = {r.run_id: (r.stop_page, r.stop_reason, r.records) for r in R.paged_run_scan(got).collect()}
     assert scan == {500: (3, "empty", 3)}
+
+
+def test_poll_reads_a_long_board_to_its_end(spark):
+    base, last = "https://long.example/api", 1200
+    # Made-up API bodies for the test.
+    pages = {f"{base}?page={n}": (200, json.dumps({"data": [{"slug": str(n)}]})) for n in range(1, last)}
+    pages[f"{base}?page={last}"] = (200, json.dumps({"data": []}))
+    requests = spark.createDataFrame([(1, "paged", base, True), (2, "paged", base, True)],
+                                     "request_id bigint, source string, url string, active boolean")
+    got = fetch.poll(requests, first_run_id=7, transport=FakeTransport(pages), tasks=2).cache()
+    assert got.count() == got.select("response_id").distinct().count() == 2 * last
+    assert {(r.stop_page, r.stop_reason, r.records) for r in R.paged_run_scan(got).collect()} == {(last, "empty", last - 1)}

@@ -35,12 +35,7 @@ def test_refresh_all_equals_report_over_its_tables(spark, data_root, scratch):
     days = [r.posting_date for r in report]
     assert [x for x in days if x is not None] == sorted(x for x in days if x is not None)
     # The same report computed by SQL from the staging tables the refresh wrote.
-    import os
-    staged = f"{scratch}/staged"
-    os.makedirs(staged)
-    for name in ("search_postings", "feed_postings", "paged_postings"):
-        os.symlink(f"{scratch}/{name}", f"{staged}/{name}.parquet")
-    expected = duck_dir(staged, unified.ALL_SOURCES_SALARY_STATS_SQL)
+    expected = duck_dir(scratch, unified.ALL_SOURCES_SALARY_STATS_SQL)
     assert_same_bag([tuple(r) for r in report], expected)
     view = spark.table("data_engineer_salary_stats").collect()
     assert [tuple(r) for r in view] == [tuple(r) for r in report]
