@@ -80,8 +80,11 @@ def score_fluency(documents: DataFrame, target: DataFrame) -> DataFrame:
     target_loss: the higher, the more the text is like the target. A text without words,
     or null, has losses and score 0. Repeated rows count as often as they occur. Columns
     of these names are replaced."""
+    made = ("n_words", "target_loss", "background_loss", "score")
+    kept = [name for name in documents.columns if name.lower() not in made]
     wanted = target.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct()
-    marked = documents.join(wanted, F.col("doc_id") == F.col("_id"), "left").withColumn("_wanted", F.col("_id").isNotNull())
+    rows = documents.select(F.struct(*kept).alias("row"), "doc_id", "text")
+    marked = rows.join(wanted, F.col("doc_id") == F.col("_id"), "left").withColumn("_wanted", F.col("_id").isNotNull())
     found = corpus_counts(marked.select("text", F.col("_wanted").alias("wanted"))).toArrow()  # a row for each class at most
     counts = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.float32)
     for model, name in enumerate(("background", "target")):
@@ -106,7 +109,5 @@ def score_fluency(documents: DataFrame, target: DataFrame) -> DataFrame:
         size, background, near = map(np.concatenate, columns)
         return pa.StructArray.from_arrays([pa.array(size.astype(np.int64)), pa.array(near), pa.array(background), pa.array(background - near)], ["n_words", "target_loss", "background_loss", "score"])
 
-    made = ("n_words", "target_loss", "background_loss", "score")
-    kept = [name for name in documents.columns if name.lower() not in made]
     scored = fitting.apply_model(shared, score, "n_words long, target_loss double, background_loss double, score double")(F.col("text"), F.col("_wanted"))
-    return marked.select(*kept, scored.alias("_found")).select(*kept, "_found.*")
+    return marked.select("row", scored.alias("found")).select("row.*", "found.*")

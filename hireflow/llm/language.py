@@ -170,4 +170,4 @@ def identify_language(documents: DataFrame, usable: Callable[[Column], Column] |
     sample = fitting.labelled_rows(known, known.select("doc_id", "lang"), "lang", usable, fit_rows, text="text")
     found = fitting.apply_model(fitting.fitted(sample, learn), predict, "lang_pred string, score double")(F.col("text"), F.lit(0))
     kept = [name for name in documents.columns if name.lower() not in ("lang_pred", "score")]
-    return documents.select(*kept, found.alias("_found")).select(*kept, "_found.lang_pred", "_found.score")
+    return documents.select(F.struct(*kept).alias("row"), found.alias("found")).select("row.*", "found.*")

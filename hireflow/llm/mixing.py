@@ -59,8 +59,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     same = F.col("source").eqNullSafe(F.col("_source"))
     tried = [F.struct(F.abs(F.sum(F.col("size") * copies(F.lit(s))) - F.first("target")), F.lit(s).alias("seed")) for s in range(seed, seed + seeds)]
     best = narrow.join(targets, same).groupBy("_source", "source_size", "target").agg(F.array_min(F.array(*tried))["seed"].alias("_seed"))
-    sized = documents.select(*kept, size.alias("size"), key.alias("_key"))
-    return sized.join(best, same).select(*kept, "size", "source_size", "target", copies(F.col("_seed")).alias("copies"))
+    sized = documents.select(F.struct(*kept).alias("row"), "source", size.alias("size"), key.alias("_key"))
+    return sized.join(best, same).select("row.*", "size", "source_size", "target", copies(F.col("_seed")).alias("copies"))
 
 
 def copies(seed: Column) -> Column:

@@ -116,11 +116,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     document holds all of it. Null, empty and short texts stay as they are. Rows that
     are equal in doc_id and text count as one document and change alike."""
     ranges = repeated_ranges(documents).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("ranges").alias("_ranges"))
-    here = F.col("_key") == F.xxhash64("doc_id", "text")
-    joined = documents.join(ranges, here & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
+    joined = rows.join(ranges, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
 
     def shorten(texts: pa.Array, places: pa.Array) -> pa.Array:
         return cut(texts, places)
 
     shorter = F.arrow_udf(shorten, "string")("text", "_ranges")
-    return joined.select(*[shorter.alias(name) if name == "text" else F.col(name) for name in documents.columns])
+    return joined.select(*[shorter.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in documents.columns])

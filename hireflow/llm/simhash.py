@@ -172,4 +172,6 @@ def keep_one_of_each(documents: DataFrame, words: int = WORDS, bits: int = BITS)
     stays. Rows that share a doc_id count as one document and stay or go together; of a
     group without any id all rows stay."""
     gone = near_copies(documents, words, bits).where("doc_id > component_id OR doc_id IS NULL AND component_id IS NOT NULL")
-    return documents.join(gone.select(F.col("doc_id").alias("_gone")).distinct(), F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    gone = gone.select(F.col("doc_id").alias("gone")).distinct()
+    rows = documents.select(F.struct("*").alias("row"), "doc_id")
+    return rows.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti").select("row.*")
