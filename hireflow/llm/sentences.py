@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireflow.config import cut_lineage
 from hireflow.llm import text
 
 #: A longer sentence is cut where the smallest hash of so many neighbouring words stands.
@@ -87,7 +88,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     Runs are in order of doc_id, null first, then of their place in the text."""
     found = sentence_runs(documents)
     repeated = found.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    copies = found.join(repeated, "hash")
+    copies = cut_lineage(found.join(repeated, "hash"))  # a join of its own, so that Spark can split frequent runs
     place = F.struct("doc_id", "text_key", "begin")
     first = copies.groupBy("hash").agg(F.min(place).alias("first"))
     later = copies.join(first, "hash").where(place != F.col("first"))
