@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -57,16 +58,11 @@ def fitted(sample: DataFrame, learn: Callable[[pa.Table], Model]) -> Broadcast:
             yield rows(learn(pa.Table.from_batches(held).sort_by("doc_id")))
 
     found = sample.repartition(1).mapInArrow(task, "name string, kind string, shape array<long>, data binary").collect()
-    found = found or [pa_row for pa_row in map(_Row, rows(learn(empty)).to_pylist())]
+    found = found or [SimpleNamespace(**row) for row in rows(learn(empty)).to_pylist()]
     model = {row.name: np.frombuffer(bytes(row.data), row.kind).reshape(row.shape) for row in found}
     return sample.sparkSession.sparkContext.broadcast(model)
 
 
-class _Row:
-    def __init__(self, values: dict) -> None:
-        self.__dict__.update(values)
-
-
 def apply_model(model: Broadcast, score: Callable[..., np.ndarray | pa.Array], kind: str) -> Callable[..., Column]:
     """A column function that calls score(model, inputs...) on Arrow batches. It is
     marked as not deterministic so that a filter on its result doesn't run it twice."""
