@@ -38,6 +38,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a DataFrame as Parquet to a new folder in the shared folder and read it again.
+
+    This cuts the lineage as ``cut_lineage`` does. Later steps read only the columns they
+    need, and as the table's size is known and its rows are not tied to a partitioning,
+    Spark can broadcast it if it is small and split its frequent keys in a join. Use
+    ``cut_lineage`` where the order or partitions of the rows must stay."""
+    path = fresh_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.config import cut_lineage, fresh_dir, read_table, table_path
+from hireflow.config import fresh_dir, read_table, stored as store, table_path
 from hireflow.operators import loads
 from hireflow.schemas import FEED_POSTINGS, PAGED_POSTINGS, SEARCH_POSTINGS
 from hireflow.sinks.tables import align_to, write_table
@@ -63,7 +63,7 @@ def search_upsert(responses: DataFrame, stored: DataFrame, versions: DataFrame |
 
     ``versions`` (id, run_id) tells which run gave each stored record; a record of an
     earlier run that lands late doesn't replace it. Without it stored records are older."""
-    rows = cut_lineage(R.search_rows(responses))
+    rows = store(R.search_rows(responses))
     runs = R.search_verdicts(rows)
     all_recs = R.search_records(responses, accepted_only=False, rows=rows)
     recs = all_recs.where(F.col("run_malformed") == 0)
@@ -102,7 +102,7 @@ def search_strict_append(responses: DataFrame, stored: DataFrame) -> Load:
     """Strict append: a run inserts all its records or nothing. It is rejected on a
     failed status, unreadable body, malformed record, an id repeated in the run, an
     id already stored, or an id inserted by an earlier accepted run."""
-    rows = cut_lineage(R.search_rows(responses))
+    rows = store(R.search_rows(responses))
     runs = R.search_verdicts(rows)
     all_recs = R.search_records(responses, accepted_only=False, rows=rows)
     recs = all_recs.where(F.col("run_malformed") == 0)
@@ -151,7 +151,7 @@ def search_key_conflicts(responses: DataFrame, stored: DataFrame) -> DataFrame:
 def feed_new_postings(responses: DataFrame, stored: DataFrame) -> Load:
     """Insert feed records whose id is not stored; the first record per new id wins.
     A run is rejected when a record it would insert is incomplete."""
-    rows = cut_lineage(R.feed_rows(responses))
+    rows = store(R.feed_rows(responses))
     runs = R.feed_verdicts(rows)
     recs = R.feed_records(responses, rows=rows).where(F.col("run_missing_id") == 0)
     stored = align_to(stored, FEED_POSTINGS)
@@ -214,8 +214,8 @@ def paged_new_postings(responses: DataFrame, stored: DataFrame, keep_partial: bo
     before it. A run is rejected when a record it would insert is invalid. Without
     ``number`` the new postings get no ids, which suffices for the report.
     """
-    scan = cut_lineage(R.paged_run_scan(responses))
-    recs = cut_lineage(R.paged_records(responses, keep_partial=keep_partial, scan=scan))
+    scan = store(R.paged_run_scan(responses))
+    recs = store(R.paged_records(responses, keep_partial=keep_partial, scan=scan))
     stored = align_to(stored, PAGED_POSTINGS)
     fresh = recs.join(stored.select("slug"), "slug", "left_anti")
     null_slug = fresh.where(F.col("slug").isNull()).select("run_id").distinct()
