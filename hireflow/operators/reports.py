@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireflow.functions.columns import posting_day, region_is_remote, title_contains
+from hireflow.operators.cards import strip_text
 
 DEFAULT_KEYWORD = "data engineer"
 DEFAULT_KEYWORDS = ("data engineer", "analytics engineer", "data scientist")
@@ -63,13 +64,37 @@ def daily_salary_stats(unified: DataFrame, keyword: str = DEFAULT_KEYWORD) -> Da
     """Per day: count, max, min, mean and sample standard deviation of stated salaries
     of matching postings. The deviation is null for a single posting."""
     rows = keyword_salaried_postings(unified.select("title", "salary", "date_posted"), keyword)
-    return by_day(rows.groupBy(posting_day("date_posted").alias("posting_date")).agg(
-        F.count(F.lit(1)).alias("job_count"),
-        F.max("salary").alias("max_salary"),
-        F.min("salary").alias("min_salary"),
-        F.avg("salary").alias("avg_salary"),
-        F.stddev_samp("salary").alias("salary_stddev"),
-    ))
+    return by_day(rows.groupBy(posting_day("date_posted").alias("posting_date")).agg(*_salary_stats()))
+
+
+def _salary_stats() -> list[Column]:
+    return [F.count(F.lit(1)).alias("job_count"), F.max("salary").alias("max_salary"),
+            F.min("salary").alias("min_salary"), F.avg("salary").alias("avg_salary"),
+            F.stddev_samp("salary").alias("salary_stddev")]
+
+
+def daily_salary_stats_by_source(postings: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """``daily_salary_stats`` for each source of ``postings``, which have a column source."""
+    rows = keyword_salaried_postings(postings.select("title", "salary", "date_posted", "source"), keyword)
+    return (rows.groupBy(posting_day("date_posted").alias("posting_date"), "source").agg(*_salary_stats())
+            .orderBy(F.asc_nulls_last("posting_date"), "source"))
+
+
+def monthly_skill_demand(unified: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Per month and skill: matching postings that name the skill in their comma-separated
+    tags, their share of the month's postings with any skill, and their mean salary.
+
+    Skills are compared in lower case without surrounding blanks. Each posting also counts
+    once under no skill, which gives the month's total in the same aggregation."""
+    rows = keyword_postings(unified.select("title", "tags", "salary", "date_posted"), keyword)
+    skills = F.array_distinct(F.transform(F.split("tags", ","), lambda part: F.lower(strip_text(part))))
+    listed = rows.select(F.trunc(posting_day("date_posted"), "month").alias("month"), "salary",
+                         F.array_remove(skills, "").alias("skills")).where(F.size("skills") > 0)
+    counted = (listed.select("month", "salary", F.explode(F.array_append("skills", F.lit(None))).alias("skill"))
+               .groupBy("month", "skill").agg(F.count(F.lit(1)).alias("job_count"), F.avg("salary").alias("avg_salary")))
+    total = F.max(F.when(F.col("skill").isNull(), F.col("job_count"))).over(Window.partitionBy("month"))
+    return (counted.select("month", "skill", "job_count", (F.col("job_count") / total).alias("share"), "avg_salary")
+            .where(F.col("skill").isNotNull()).orderBy(F.asc_nulls_last("month"), F.desc("job_count"), "skill"))
 
 
 def daily_report_summary(unified: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireflow.config import stored
 from hireflow.functions.columns import iso_timestamp, iso_timestamp_ok, salary_from_text, salary_text_ok
 from hireflow.schemas import UNIFIED_POSTINGS
 
@@ -114,3 +115,33 @@ def check_rebuild(feed: DataFrame) -> None:
     if first:
         raise DataCheckFailed(
             f"rebuild stopped: date text {first[0]['date_posted']!r} of feed id {first[0]['id']} is unreadable")
+
+
+def unified_by_source(search: DataFrame, feed: DataFrame, paged: DataFrame) -> DataFrame:
+    """The rows of a rebuild topped up with ``paged``, each with its source."""
+    parts = {"search": conform_search(search), "feed": conform_feed(feed),
+             "paged": added_rows(paged, rebuild(search, feed))}
+    marked = [part.withColumn("source", F.lit(source)) for source, part in parts.items()]
+    return marked[0].unionByName(marked[1]).unionByName(marked[2])
+
+
+def duplicate_postings_across_sources(search: DataFrame, feed: DataFrame, paged: DataFrame) -> DataFrame:
+    """Every staging row whose url rows of another source hold too: source, id, url and the
+    number of sources that hold the url. The shared urls are stored on their own, so that
+    the join can broadcast them if they are few and split a url that many rows hold."""
+    parts = {"search": search.withColumnRenamed("job_url", "url"), "feed": feed, "paged": paged}
+    marked = [part.select(F.lit(source).alias("source"), F.col("id").cast("string").alias("id"), "url")
+              for source, part in parts.items()]
+    rows = marked[0].unionByName(marked[1]).unionByName(marked[2]).where(F.col("url").isNotNull())
+    held = sum((F.max((F.col("source") == source).cast("long")) for source in parts), F.lit(0))
+    shared = stored(rows.groupBy("url").agg(held.cast("long").alias("source_count")).where("source_count > 1"))
+    return rows.join(shared, "url").select("source", "id", "url", "source_count")
+
+
+def changed_copies(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct unified rows that ``before`` and ``after`` hold in different numbers, with
+    both numbers (stored_copies, rebuilt_copies). Nulls are equal to each other."""
+    sides = [align_unified(side).withColumn("old", F.lit(old)) for side, old in ((before, True), (after, False))]
+    counted = sides[0].unionByName(sides[1]).groupBy(*UNIFIED_POSTINGS.fieldNames()).agg(
+        F.count_if("old").alias("stored_copies"), F.count_if(~F.col("old")).alias("rebuilt_copies"))
+    return counted.where("stored_copies <> rebuilt_copies")

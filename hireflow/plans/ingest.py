@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.config import fresh_dir, read_table, stored as store, table_path
-from hireflow.operators import loads
+from hireflow.operators import history, loads
 from hireflow.schemas import FEED_POSTINGS, PAGED_POSTINGS, SEARCH_POSTINGS
 from hireflow.sinks.tables import align_to, write_table
 from hireflow.sources import responses as R
@@ -339,8 +339,22 @@ def ingest_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("source", "run_id", "outcome", "received", "inserted", "updated", "skipped")
 
 
+def load_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each polled request, every stretch of polls that loaded nothing."""
+    started = (read_table(spark, tables_dir, "api_responses").groupBy("source", "run_id")
+               .agg(F.min("request_id").alias("request_id"), F.min("fetched_at").alias("started")))
+    runs = ingest_load_counts(spark, tables_dir).select("source", "run_id", "outcome")
+    return history.outages(runs.join(started, ["source", "run_id"])).select(
+        "request_id", "source", "first_run_id", "last_run_id", "failed_runs", "failed_from", "resumed_at")
+
+
 # Query-shaped wrappers over the stored tables.
 
+def search_posting_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each search posting over all landed polls."""
+    return history.posting_history(decode_search_records(spark, tables_dir))
+
+
 def decode_search_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised search rows of accepted runs with (run_id, pos)."""
     return R.decode_search_records(read_table(spark, tables_dir, "api_responses"))

@@ -210,3 +210,22 @@ WHERE url IS NOT NULL
 GROUP BY url
 HAVING count(*) > 1
 """
+
+
+def monthly_skill_demand(spark: SparkSession, tables_dir: str, keyword: str = reports.DEFAULT_KEYWORD) -> DataFrame:
+    """How many matching postings ask for each skill in each month, and what they pay."""
+    return reports.monthly_skill_demand(_unified(spark, tables_dir), keyword)
+
+
+MONTHLY_SKILL_DEMAND_SQL = r"""
+WITH matching AS (
+  SELECT row_number() OVER () AS n, CAST(date_trunc('month', date_posted) AS DATE) AS month, salary, tags
+  FROM unified_postings WHERE lower(title) LIKE '%data engineer%'),
+parts AS (SELECT n, month, salary, unnest(string_split(tags, ',')) AS part FROM matching),
+named AS (SELECT DISTINCT n, month, salary, lower(regexp_replace(part, '^\s+|\s+$', '', 'g')) AS skill FROM parts),
+listed AS (SELECT * FROM named WHERE skill <> ''),
+totals AS (SELECT month, count(DISTINCT n) AS total FROM listed GROUP BY month)
+SELECT l.month, skill, count(*) AS job_count, count(*) / any_value(total) AS share, avg(salary) AS avg_salary
+FROM listed l JOIN totals t ON l.month IS NOT DISTINCT FROM t.month
+GROUP BY l.month, skill ORDER BY l.month ASC NULLS LAST, job_count DESC, skill
+"""

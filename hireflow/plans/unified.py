@@ -101,6 +101,33 @@ def all_sources_salary_stats(spark: SparkSession, tables_dir: str,
     return reports.daily_salary_stats(unify.top_up(paged, base), keyword)
 
 
+def _checked_staging(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three staging tables, after the checks of a rebuild and its top-up."""
+    search, feed, paged = (read_table(spark, tables_dir, f"{name}_postings") for name in ("search", "feed", "paged"))
+    unify.check_rebuild(feed)
+    unify.check_top_up(paged, unify.rebuild(search, feed))
+    return search, feed, paged
+
+
+def daily_salary_stats_by_source(spark: SparkSession, tables_dir: str,
+                                 keyword: str = reports.DEFAULT_KEYWORD) -> DataFrame:
+    """The salary report over all three sources, split by source as their scales differ."""
+    return reports.daily_salary_stats_by_source(unify.unified_by_source(*_checked_staging(spark, tables_dir)), keyword)
+
+
+def duplicate_postings_across_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings whose url another source holds too, before a top-up drops paged ones."""
+    return unify.duplicate_postings_across_sources(
+        *(read_table(spark, tables_dir, f"{name}_postings") for name in ("search", "feed", "paged")))
+
+
+def preview_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a rebuild and top-up would change in the stored unified table; writes nothing to it."""
+    search, feed, paged = _checked_staging(spark, tables_dir)
+    after = unify.top_up(paged, unify.rebuild(search, feed))
+    return unify.changed_copies(read_table(spark, tables_dir, "unified_postings"), after)
+
+
 def staging_not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts of every required staging column, zero counts included.
 
@@ -182,14 +209,47 @@ GROUP BY 1 ORDER BY posting_date ASC NULLS LAST
 
 DAILY_SALARY_STATS_AFTER_TOP_UP_SQL = _SALARY_STATS_OVER.format(rows=TOP_UP_UNIFIED_SQL)
 
-ALL_SOURCES_SALARY_STATS_SQL = _SALARY_STATS_OVER.format(rows=f"""
+_ALL_SOURCES = f"""
 WITH base AS ({REBUILD_UNIFIED_SQL})
 SELECT * FROM base
 UNION ALL
 SELECT CAST(NULL AS VARCHAR), title, company_name, url, job_type, location, {_PAGED_SALARY},
        category, tags, CAST(date_posted AS TIMESTAMP)
 FROM paged_postings p WHERE NOT EXISTS (SELECT 1 FROM base u WHERE u.url = p.url)
-""")
+"""
+
+ALL_SOURCES_SALARY_STATS_SQL = _SALARY_STATS_OVER.format(rows=_ALL_SOURCES)
+
+DAILY_SALARY_STATS_BY_SOURCE_SQL = f"""
+SELECT CAST(date_posted AS DATE) AS posting_date, source, count(*) AS job_count,
+       max(salary) AS max_salary, min(salary) AS min_salary,
+       avg(salary) AS avg_salary, stddev_samp(salary) AS salary_stddev
+FROM (
+  SELECT 'search' AS source, job_title AS title, salary, "timestamp" AS date_posted FROM search_postings
+  UNION ALL
+  SELECT 'paged', title, {_PAGED_SALARY}, CAST(date_posted AS TIMESTAMP) FROM paged_postings p
+  WHERE NOT EXISTS (SELECT 1 FROM search_postings s WHERE s.job_url = p.url)
+    AND NOT EXISTS (SELECT 1 FROM feed_postings f WHERE f.url = p.url)) t
+WHERE lower(title) LIKE '%data engineer%' AND salary IS NOT NULL
+GROUP BY 1, 2 ORDER BY posting_date ASC NULLS LAST, source
+"""
+
+DUPLICATE_POSTINGS_ACROSS_SOURCES_SQL = """
+WITH held AS (
+  SELECT 'search' AS source, id, job_url AS url FROM search_postings
+  UNION ALL SELECT 'feed', CAST(id AS VARCHAR), url FROM feed_postings
+  UNION ALL SELECT 'paged', CAST(id AS VARCHAR), url FROM paged_postings),
+shared AS (SELECT url, count(DISTINCT source) AS source_count FROM held GROUP BY url HAVING count(DISTINCT source) > 1)
+SELECT source, id, url, source_count FROM held JOIN shared USING (url)
+"""
+
+PREVIEW_REBUILD_SQL = f"""
+SELECT id, title, company_name, url, job_type, region, salary, category, tags, date_posted,
+       count(*) FILTER (WHERE old) AS stored_copies, count(*) FILTER (WHERE NOT old) AS rebuilt_copies
+FROM (SELECT *, true AS old FROM unified_postings UNION ALL SELECT *, false FROM ({_ALL_SOURCES}))
+GROUP BY id, title, company_name, url, job_type, region, salary, category, tags, date_posted
+HAVING count(*) FILTER (WHERE old) <> count(*) FILTER (WHERE NOT old)
+"""
 
 STAGING_NOT_NULL_VIOLATIONS_SQL = """
 SELECT 'search_postings' AS table_name, c AS column_name, n AS null_count FROM (

@@ -16,6 +16,7 @@ REPORT_CASES = [
     (reports.keyword_salaried_postings, reports.KEYWORD_SALARIED_POSTINGS_SQL),
     (reports.top_employers, reports.TOP_EMPLOYERS_SQL),
     (reports.repeated_urls, reports.REPEATED_URLS_SQL),
+    (reports.monthly_skill_demand, reports.MONTHLY_SKILL_DEMAND_SQL),
 ]
 
 
@@ -63,6 +64,9 @@ UNIFY_CASES = [
     (unified.feed_date_violations, unified.FEED_DATE_VIOLATIONS_SQL),
     (unified.daily_salary_stats_after_top_up, unified.DAILY_SALARY_STATS_AFTER_TOP_UP_SQL),
     (unified.all_sources_salary_stats, unified.ALL_SOURCES_SALARY_STATS_SQL),
+    (unified.daily_salary_stats_by_source, unified.DAILY_SALARY_STATS_BY_SOURCE_SQL),
+    (unified.duplicate_postings_across_sources, unified.DUPLICATE_POSTINGS_ACROSS_SOURCES_SQL),
+    (unified.preview_rebuild, unified.PREVIEW_REBUILD_SQL),
     (unified.staging_not_null_violations, unified.STAGING_NOT_NULL_VIOLATIONS_SQL),
 ]
 
