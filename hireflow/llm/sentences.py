@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireflow.config import cut_lineage
+from hireflow.config import stored
 from hireflow.llm import text
+from hireflow.llm.storage import temporary_tables
 
 #: A longer sentence is cut where the smallest hash of so many neighbouring words stands.
 LONGEST = 8
@@ -87,12 +88,14 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     """The places (doc_id, text_key, ranges) of all runs that have an earlier equal run.
     Runs are in order of doc_id, null first, then of their place in the text."""
     found = sentence_runs(documents)
-    repeated = found.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
-    copies = cut_lineage(found.join(repeated, "hash"))  # a join of its own, so that Spark can split frequent runs
     place = F.struct("doc_id", "text_key", "begin")
-    first = copies.groupBy("hash").agg(F.min(place).alias("first"))
-    later = copies.join(first, "hash").where(place != F.col("first"))
-    return later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    # Each side of a join is a table of its own, so that Spark can split frequent runs.
+    with temporary_tables(documents.sparkSession) as keep:
+        repeated = keep(found.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash"))
+        copies = keep(found.join(repeated, "hash"))
+        first = keep(copies.groupBy("hash").agg(F.min(place).alias("first")))
+        later = copies.join(first, "hash").where(place != F.col("first"))
+        return stored(later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))
 
 
 def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
