@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireflow.config import cut_lineage
+from hireflow.config import cut_lineage, stored
 from hireflow.llm import text
 from hireflow.llm.components import connected_components
 
@@ -162,7 +162,8 @@ def near_copies(documents: DataFrame, words: int = WORDS, bits: int = BITS) -> D
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     found = connected_components(near_fingerprints(distinct, bits))
     grouped = distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    grouped = stored(grouped)
+    least = stored(grouped.groupBy("component").agg(F.min("first").alias("component_id")))  # a table, so that Spark can split large groups
     named = grouped.join(least, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
