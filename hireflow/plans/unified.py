@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.config import fresh_dir, read_table
+from hireflow.config import fresh_dir, read_table, table_path
 from hireflow.operators import reports, unify
 from hireflow.plans.reports import drop_views
-from hireflow.schemas import STAGING
-from hireflow.sinks.tables import write_table
+from hireflow.schemas import STAGING, UNIFIED_POSTINGS
+from hireflow.sinks.tables import append_aligned, write_table
 
 log = logging.getLogger(__name__)
 
@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 def rebuild_unified(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop the report views, check the feed dates, and write the rebuilt unified
     table (search and feed staging rows) to ``out_dir/unified_postings``; then, since
-    a rebuild drops every paged row, write the rebuilt table topped up with the whole
-    paged staging table to ``out_dir/unified_postings_topped_up``.
+    a rebuild drops every paged row, write the rows that a top-up with the whole paged
+    staging table adds to ``out_dir/unified_postings_added``.
 
     Returns the rebuilt table (before the top-up).
     """
@@ -34,32 +34,36 @@ def rebuild_unified(spark: SparkSession, tables_dir: str, out_dir: str | None =
     write_table(unify.rebuild(search, feed), out)
     rebuilt = spark.read.parquet(out)
     unify.check_top_up(paged, rebuilt)
-    _write_counting_added(rebuilt, unify.added_rows(paged, rebuilt), f"{root}/unified_postings_topped_up")
+    _append_counted(unify.added_rows(paged, rebuilt), f"{root}/unified_postings_added")
     return rebuilt
 
 
-def _write_counting_added(unified: DataFrame, added: DataFrame, path: str) -> int:
-    """Write ``unified`` plus ``added`` to ``path``; returns the rows added, counted while writing."""
+def _append_counted(added: DataFrame, path: str) -> int:
+    """Append ``added`` to the table at ``path``; returns the rows added, counted while writing."""
     seen = Observation("added_rows")
-    added = added.observe(seen, F.count(F.lit(1)).alias("added"))
-    write_table(unify.align_unified(unified).unionByName(added), path)
+    append_aligned(added.observe(seen, F.count(F.lit(1)).alias("added")), path, UNIFIED_POSTINGS)
     n = int(seen.get.get("added", 0))
     log.info("top-up added %d rows to %s", n, path)
     return n
 
 
 def top_up_unified(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the unified table plus every paged staging row whose url it lacks.
+    """Add every paged staging row whose url the unified table lacks; returns the table
+    with the added rows.
 
-    The salary check runs before anything is written, so bad salary text on a row
-    that would be added fails the job with nothing written.
+    Only the added rows are written: to the unified table in ``out_dir``, which may be
+    ``tables_dir`` itself, or to a new folder if that is not given. The salary check runs
+    first, so bad salary text on a row that would be added fails the job with nothing written.
     """
     paged = read_table(spark, tables_dir, "paged_postings")
     unified = read_table(spark, tables_dir, "unified_postings")
     unify.check_top_up(paged, unified)
-    out = f"{out_dir or fresh_dir(spark, 'top_up_unified')}/unified_postings"
-    _write_counting_added(unified, unify.added_rows(paged, unified), out)
-    return spark.read.parquet(out)
+    if out_dir and table_path(out_dir, "unified_postings") == table_path(tables_dir, "unified_postings"):
+        _append_counted(unify.added_rows(paged, unified), table_path(tables_dir, "unified_postings"))
+        return read_table(spark, tables_dir, "unified_postings")
+    out = table_path(out_dir or fresh_dir(spark, "top_up_unified"), "unified_postings")
+    _append_counted(unify.added_rows(paged, unified), out)
+    return unify.align_unified(unified).unionByName(spark.read.parquet(out))
 
 
 def paged_rows_with_new_url(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def append_aligned(df: DataFrame, path: str, schema: T.StructType) -> str:
     return write_table(align_to(df, schema), path, mode="append")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -41,7 +42,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty table with ``schema`` at ``path`` unless one exists there.
     Returns True when it was created."""
-    if _exists(spark, path):
+    if exists(spark, path):
         return False
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return True

@@ -1,311 +1,240 @@
 """Incremental loads with Structured Streaming.
 
 Landed responses (or staging rows) are read as a file stream and applied per
-micro-batch with ``foreachBatch``. Each stream owns a state folder in the
-shared checkpoint location:
-
-* ``_checkpoint``: the stream's own checkpoint (which files were read);
-* ``landed/epoch=N``: the rows of micro-batch N, overwritten when a batch is
-  replayed, so replays never duplicate input;
-* ``versions/epoch=N``: the table after micro-batch N, written to a new folder;
-* ``commits/epoch=N``: one row written last, marking micro-batch N complete,
-  with the highest run judged so far and the folder of the table.
-
-A replayed micro-batch that was already committed is skipped; one that was not
-is redone from scratch, overwriting what it had written, so every load is
-applied exactly once. No watermark is used: the loads never drop late runs.
-The staging table is the only state a load needs.
-
-Keyed loads depend on run order, so a micro-batch whose runs all follow the
-runs already judged is applied to the previous table version directly, while a
-late run (one that precedes a judged run) makes the batch recompute the table
-from the base table over every landed run. In the normal case of runs landing
-in order, each micro-batch costs only its own rows plus the join with the table.
+micro-batch with ``foreachBatch``. Each stream owns a folder in which micro-batch N
+writes its results as ``<kind>/epoch=N``. A replayed micro-batch reads only what earlier
+ones wrote and overwrites its own results, so every load is applied exactly once.
+
+A micro-batch of a keyed load stores only the rows that it inserts or replaces. It reads
+the responses that have just landed and those still waiting for the end of their run.
+Keyed loads depend on the order of runs: if a run lands late, the micro-batch starts from
+the table as it was before any later run, and loads those runs again with it. No watermark
+is used, as the loads never drop late runs.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hireflow.config import cut_lineage, fresh_dir, read_table, table_path
-from hireflow.operators import unify
-from hireflow.operators.loads import assign_increasing_ids
+from hireflow.config import fresh_dir, read_table, stored, table_path
+from hireflow.operators import loads, unify
 from hireflow.plans import activity, ingest
-from hireflow.schemas import API_RESPONSES, PAGED_POSTINGS
-from hireflow.sinks.tables import write_table
+from hireflow.schemas import API_RESPONSES, PAGED_POSTINGS, TABLES
+from hireflow.sinks.tables import align_to, exists, write_table
 from hireflow.sources import responses as R
 
 log = logging.getLogger(__name__)
 
+RUNS = T.StructType().add("run_id", "long")
+#: The highest run loaded so far, and the micro-batch whose table this one goes on from.
+COMMITS = T.StructType().add("highest", "long").add("follows", "long")
+LINES = T.StructType().add("run_id", "long").add("line", "string")
+START = -1
 
-class StreamState:
-    """The state folder of one stream: landed rows, table versions and commits."""
+
+class Batches:
+    """What the micro-batches of one stream wrote, by kind."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return False
-            raise
-
-    def committed(self, epoch: int) -> bool:
-        return self._exists(f"{self.root}/commits/epoch={epoch}")
-
-    def last_commit(self, before: int) -> tuple[int | None, str | None]:
-        """(highest judged run, table folder) of the latest commit before ``before``."""
-        if not self._exists(f"{self.root}/commits"):
-            return None, None
-        row = (self.spark.read.schema("max_run_id bigint, table_path string, epoch bigint")
-               .parquet(f"{self.root}/commits").where(F.col("epoch") < before)
-               .agg(F.max_by(F.struct("max_run_id", "table_path"), F.col("epoch")).alias("c")).first())
-        if row is None or row["c"] is None:
-            return None, None
-        return row["c"]["max_run_id"], row["c"]["table_path"]
-
-    def land(self, df: DataFrame, epoch: int) -> None:
-        write_table(df, f"{self.root}/landed/epoch={epoch}")
-
-    def landed(self, schema: T.StructType, upto: int) -> DataFrame:
-        with_epoch = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
-        return (self.spark.read.schema(with_epoch).parquet(f"{self.root}/landed")
-                .where(F.col("epoch") <= upto).drop("epoch"))
-
-    def judged(self, epoch: int) -> DataFrame:
-        """Runs judged by micro-batches before ``epoch``."""
-        path = f"{self.root}/judged"
-        if not self._exists(path):
-            return self.spark.createDataFrame([], "run_id bigint")
-        return (self.spark.read.schema("run_id bigint, epoch bigint").parquet(path)
-                .where(F.col("epoch") < epoch).select("run_id").distinct())
-
-    def version_path(self, epoch: int) -> str:
-        return f"{self.root}/versions/epoch={epoch}"
-
-    def commit(self, epoch: int, max_run_id: int | None, path: str) -> None:
-        row = self.spark.createDataFrame([(max_run_id, path)], "max_run_id bigint, table_path string")
-        write_table(row, f"{self.root}/commits/epoch={epoch}")
-
-    def current(self, base: DataFrame) -> DataFrame:
-        """The table after the latest committed micro-batch (``base`` before any)."""
-        _, path = self.last_commit(before=2 ** 62)
-        return base if path is None else self.spark.read.parquet(path)
-
-
-def _max_run(df: DataFrame) -> int | None:
-    return df.agg(F.max("run_id")).first()[0]
-
-
-def keyed_batch(state: StreamState, base: DataFrame, load: Callable[[DataFrame, DataFrame], ingest.Load],
-                 ready: Callable[[DataFrame], DataFrame], source: str):
-    """The foreachBatch function of a keyed load.
-
-    ``load(responses, stored)`` gives the new table and the run report, which lists
-    rejected runs and is kept per micro-batch in ``runs``; ``ready(responses)`` keeps
-    the responses of runs that can be judged now. Runs not yet judged stay landed
-    and are considered again by later micro-batches."""
-    spark = state.spark
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        if state.committed(epoch):
-            return
-        state.land(batch.where(F.col("source") == source).select(*API_RESPONSES.fieldNames()), epoch)
-        judged_max, prev_path = state.last_commit(before=epoch)
-        landed = state.landed(API_RESPONSES, epoch)
-        now = cut_lineage(ready(landed.join(state.judged(epoch), "run_id", "left_anti")))
-        late = judged_max is not None and not now.where(F.col("run_id") < judged_max).isEmpty()
-        if late:
-            now = cut_lineage(ready(landed))
-            loaded = load(now, base)
-            table = loaded.table
-            if source == "paged" and prev_path is not None:
-                table = keep_ids(table, spark.read.parquet(prev_path))
-        else:
-            stored = base if prev_path is None else spark.read.parquet(prev_path)
-            loaded = load(now, stored)
-            table = loaded.table
-        out = state.version_path(epoch)
-        write_table(table, out)
-        write_table(loaded.runs, f"{state.root}/runs/epoch={epoch}")
-        write_table(now.select("run_id").distinct(), f"{state.root}/judged/epoch={epoch}")
-        highest = [x for x in (judged_max, _max_run(now)) if x is not None]
-        state.commit(epoch, max(highest) if highest else None, out)
-        log.info("micro-batch %d applied%s", epoch, " (recomputed for a late run)" if late else "")
-
-    return apply
-
-
-def keep_ids(table: DataFrame, before: DataFrame) -> DataFrame:
-    """``table`` with the ids that its slugs had before; slugs new to it get ids above
-    all of those, in their order in ``table``."""
+    def write(self, df: DataFrame, kind: str, epoch: int) -> None:
+        write_table(df, f"{self.root}/{kind}/epoch={epoch}")
+
+    def read(self, kind: str, schema: T.StructType) -> DataFrame:
+        """All rows of a kind with their epoch; none before the first micro-batch."""
+        schema = T.StructType([*schema.fields]).add("epoch", "long")
+        if not exists(self.spark, f"{self.root}/{kind}"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{kind}")
+
+
+@dataclass
+class KeyedLoad:
+    """A stream that loads the responses of ``source`` into the table ``name``.
+
+    ``load(responses, stored)`` gives the rows to insert and the run report, which is kept
+    in ``runs``. With ``replaces``, rows replace stored ones of the same key."""
+
+    batches: Batches
+    base: DataFrame
+    name: str
+    source: str
+    load: Callable[[DataFrame, DataFrame], ingest.Load]
+    replaces: str | None = None
+
+    def commits(self, before: int | None = None) -> dict[int, tuple[int | None, int]]:
+        """(highest run, epoch gone on from) by epoch: one small row per micro-batch."""
+        rows = self.batches.read("commits", COMMITS).collect()
+        return {r.epoch: (r.highest, r.follows) for r in rows if before is None or r.epoch < before}
+
+    def chain(self, commits: dict[int, tuple[int | None, int]], epoch: int) -> list[int]:
+        """The micro-batches whose rows make up the table after ``epoch``."""
+        out = []
+        while epoch != START:
+            out.append(epoch)
+            epoch = commits[epoch][1]
+        return out
+
+    def table(self, chain: list[int]) -> DataFrame:
+        """The base table with the rows of the given micro-batches."""
+        schema = TABLES[self.name]
+        rows = self.batches.read("rows", schema).where(F.col("epoch").isin(chain))
+        if self.replaces:
+            latest = loads.latest_per_key(rows, self.replaces, ["epoch"], schema.fieldNames())
+            return loads.upsert(align_to(self.base, schema), latest, self.replaces)
+        return align_to(self.base, schema).unionByName(rows.drop("epoch"))
+
+    def current(self) -> DataFrame:
+        """The table after the latest micro-batch."""
+        commits = self.commits()
+        return self.table(self.chain(commits, max(commits, default=START)))
+
+    def pending(self, chain: list[int], epoch: int) -> tuple[DataFrame, DataFrame]:
+        """Responses up to ``epoch`` of runs that the given micro-batches haven't loaded, and
+        the ids of those runs that can be loaded now."""
+        last = chain[0] if chain else START
+        landed = self.batches.read("landed", API_RESPONSES).where(F.col("epoch").between(last + 1, epoch))
+        waiting = self.batches.read("waiting", API_RESPONSES).where(F.col("epoch") == last)
+        loaded = self.batches.read("runs", RUNS).where(F.col("epoch").isin(chain))
+        responses = landed.unionByName(waiting).drop("epoch").join(loaded, "run_id", "left_anti")
+        ready = responses
+        if self.source == "paged":  # a run is complete once its stop page has landed
+            ready = R.paged_run_scan(responses).where("stop_reason <> 'missing'")
+        return responses, stored(ready.select("run_id").distinct())
+
+    def apply(self, batch: DataFrame, epoch: int) -> None:
+        """Load one micro-batch."""
+        landed = batch.where(F.col("source") == self.source).select(*API_RESPONSES.fieldNames())
+        self.batches.write(landed, "landed", epoch)
+        commits = self.commits(before=epoch)
+        last = max(commits, default=START)
+        responses, ready = self.pending(self.chain(commits, last), epoch)
+        first = ready.agg(F.min("run_id")).first()[0]
+        in_order = [e for e, (highest, _) in commits.items() if first is None or highest is None or highest < first]
+        start = max(in_order, default=START)
+        chain = self.chain(commits, start)
+        if start != last:
+            responses, ready = self.pending(chain, epoch)
+        loaded = self.load(responses.join(ready, "run_id", "left_semi"), self.table(chain))
+        rows = align_to(loaded.inserted, TABLES[self.name])
+        if start != last and self.source == "paged":
+            rows = keep_ids(rows, self.table(self.chain(commits, last)))
+        loads.check_not_null(rows, loaded.required, f"{self.name} rows to insert")
+        self.batches.write(rows, "rows", epoch)
+        self.batches.write(loaded.runs, "runs", epoch)
+        self.batches.write(responses.join(ready, "run_id", "left_anti"), "waiting", epoch)
+        before = commits[start][0] if start != START else None
+        highest = ready.agg(F.greatest(F.max("run_id"), F.lit(before).cast("long"))).first()[0]
+        self.batches.write(self.batches.spark.createDataFrame([(highest, start)], COMMITS), "commits", epoch)
+        log.info("micro-batch %d went on from %d", epoch, start)
+
+
+def keep_ids(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """``rows`` with the ids that their slugs had before; new slugs get ids above all of
+    those, in their order in ``rows``."""
     held = before.select("slug", F.col("id").alias("held"))
-    joined = table.join(held, "slug", "left")
+    joined = rows.join(held, "slug", "left")
     start = before.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     known = joined.where(F.col("held").isNotNull()).withColumn("id", F.col("held"))
-    new = assign_increasing_ids(joined.where(F.col("held").isNull()).withColumnRenamed("id", "place"), ["place"], start)
-    return known.select(*table.columns).unionByName(new.select(*table.columns))
-
-
-def _complete_paged_runs(responses: DataFrame) -> DataFrame:
-    """Paged responses of runs whose stop page has landed (stop reason other than missing);
-    other sources pass through."""
-    paged = R.of_source(responses, "paged")
-    scan = R.paged_run_scan(paged).where(F.col("stop_reason") != "missing").select("run_id")
-    return paged.join(scan, "run_id", "left_semi").unionByName(responses.where(F.col("source") != "paged"))
+    new = loads.assign_increasing_ids(joined.where(F.col("held").isNull()).withColumnRenamed("id", "place"), ["place"], start)
+    return known.select(*rows.columns).unionByName(new.select(*rows.columns))
 
 
-def _run_stream(spark: SparkSession, source_path: str, schema: T.StructType, state: StreamState,
-                batch_fn, max_files_per_trigger: int | None = None, trigger: dict | None = None):
-    reader = spark.readStream.schema(schema)
+def _run_stream(batches: Batches, source_path: str, schema: T.StructType, batch_fn: Callable[[DataFrame, int], None],
+                max_files_per_trigger: int | None = None, trigger: dict | None = None) -> None:
+    """Apply ``batch_fn`` to all files at ``source_path``, now and, with a trigger such as
+    ``{"processingTime": "30 minutes"}``, as they arrive."""
+    reader = batches.spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(source_path).writeStream.foreachBatch(batch_fn)
-             .option("checkpointLocation", state.checkpoint)
+             .option("checkpointLocation", f"{batches.root}/_checkpoint")
              .trigger(**(trigger or {"availableNow": True})).start())
-    if (trigger or {"availableNow": True}).get("availableNow"):
+    if trigger is None or trigger.get("availableNow"):
         query.awaitTermination()
-    return query
 
 
-def stream_keyed_load(spark: SparkSession, source_path: str, base: DataFrame, state_dir: str,
-                      load: Callable[[DataFrame, DataFrame], ingest.Load], source: str,
-                      max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
-    """Run a keyed load as a stream over the landed responses at ``source_path``,
-    keeping the responses of ``source``.
-
-    With the default trigger the stream processes what has landed and stops;
-    pass ``trigger={"processingTime": "30 minutes"}`` for a standing stream. Returns
-    the current table."""
-    state = StreamState(spark, state_dir)
-    ready = _complete_paged_runs if source == "paged" else (lambda df: df)
-    batch_fn = keyed_batch(state, base, load, ready, source)
-    _run_stream(spark, source_path, API_RESPONSES, state, batch_fn, max_files_per_trigger, trigger)
-    return state.current(base)
-
-
-def _stream_job(spark, tables_dir, table, load, source, state_dir=None, source_path=None, **kw):
-    state_dir = state_dir or fresh_dir(spark, f"stream_{table}")
-    path = source_path or table_path(tables_dir, "api_responses") + "*"
-    return stream_keyed_load(spark, path, read_table(spark, tables_dir, table), state_dir, load, source, **kw)
+def _stream_load(spark: SparkSession, tables_dir: str, name: str, source: str, load: Callable[[DataFrame, DataFrame], ingest.Load],
+                 state_dir: str | None, source_path: str | None, replaces: str | None = None, **kw) -> DataFrame:
+    batches = Batches(spark, state_dir or fresh_dir(spark, f"stream_{name}"))
+    keyed = KeyedLoad(batches, read_table(spark, tables_dir, name), name, source, load, replaces)
+    _run_stream(batches, source_path or table_path(tables_dir, "api_responses") + "*", API_RESPONSES, keyed.apply, **kw)
+    return keyed.current()
 
 
 def stream_search_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                          source_path: str | None = None, **kw) -> DataFrame:
     """Upsert landed search polls into the search staging table as they arrive."""
-    return _stream_job(spark, tables_dir, "search_postings", ingest.search_upsert, "search", state_dir, source_path, **kw)
+    return _stream_load(spark, tables_dir, "search_postings", "search", ingest.search_upsert, state_dir, source_path, "id", **kw)
 
 
 def stream_search_strict_append(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                                 source_path: str | None = None, **kw) -> DataFrame:
     """Strictly append each landed search poll to the search staging table as it arrives."""
-    return _stream_job(spark, tables_dir, "search_postings", ingest.search_strict_append, "search", state_dir, source_path, **kw)
+    return _stream_load(spark, tables_dir, "search_postings", "search", ingest.search_strict_append, state_dir, source_path, **kw)
 
 
 def stream_feed_new_postings(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                              source_path: str | None = None, **kw) -> DataFrame:
     """Insert new feed postings from landed feed polls as they arrive."""
-    return _stream_job(spark, tables_dir, "feed_postings", ingest.feed_new_postings, "feed", state_dir, source_path, **kw)
+    return _stream_load(spark, tables_dir, "feed_postings", "feed", ingest.feed_new_postings, state_dir, source_path, **kw)
 
 
 def stream_paged_new_postings(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                               source_path: str | None = None, **kw) -> DataFrame:
     """Insert new paged postings from landed paged polls as they arrive; a run waits
     until its stop page has landed."""
-    return _stream_job(spark, tables_dir, "paged_postings", ingest.paged_new_postings, "paged", state_dir, source_path, **kw)
-
-
-# --- unified top-up from the paged staging table --------------------------------
-
-def _top_up_batch(state: StreamState, unified_path: str):
-    spark = state.spark
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        if state.committed(epoch):
-            return
-        _, prev_path = state.last_commit(before=epoch)
-        unified = spark.read.parquet(unified_path)
-        rows = batch.select(*PAGED_POSTINGS.fieldNames())
-        if prev_path is not None:
-            rows = rows.unionByName(spark.read.parquet(prev_path))
-        fresh = unify.rows_with_new_url(rows, unified)
-        first = (fresh.groupBy("url").agg(F.min_by(F.struct(*PAGED_POSTINGS.fieldNames()), F.col("id")).alias("r"))
-                 .select("r.*"))
-        unify.check_top_up(first, unified)
-        out = state.version_path(epoch)
-        write_table(first, out)
-        state.commit(epoch, None, out)
-
-    return apply
+    return _stream_load(spark, tables_dir, "paged_postings", "paged", ingest.paged_new_postings, state_dir, source_path, **kw)
 
 
 def stream_unified_top_up(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                           source_path: str | None = None, **kw) -> DataFrame:
     """Append paged staging rows with urls new to the unified table as they arrive.
 
-    The state is the set of added paged rows, one per new url (the row of smallest
-    id), re-checked against the unified table on every micro-batch. Returns the
+    Of rows that share a new url only the one of smallest id is added. A micro-batch stores
+    the rows that it adds, or that take the place of a row of larger id. Returns the
     unified table with the added rows."""
-    state = StreamState(spark, state_dir or fresh_dir(spark, "stream_top_up"))
-    unified_path = table_path(tables_dir, "unified_postings")
-    source = source_path or table_path(tables_dir, "paged_postings") + "*"
-    _run_stream(spark, source, PAGED_POSTINGS, state, _top_up_batch(state, unified_path), **kw)
-    unified = spark.read.parquet(unified_path)
-    _, path = state.last_commit(before=2 ** 62)
-    if path is None:
-        return unify.align_unified(unified)
-    return unify.align_unified(unified).unionByName(unify.conform_paged(spark.read.parquet(path)))
-
-
-# --- activity log ------------------------------------------------------------------
-
-def _activity_batch(state: StreamState, log_dir: str):
-    spark = state.spark
+    batches = Batches(spark, state_dir or fresh_dir(spark, "stream_top_up"))
+    columns = PAGED_POSTINGS.fieldNames()
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if state.committed(epoch):
-            return
-        lines = activity.activity_lines(batch)
-        written = f"{state.root}/written"
-        if state._exists(written):
-            done = spark.read.schema("run_id bigint, line string, epoch bigint").parquet(written)
-            lines = lines.join(done.where(F.col("epoch") < epoch).select("run_id"), "run_id", "left_anti")
-        lines = lines.dropDuplicates(["run_id"])
-        write_table(lines, f"{written}/epoch={epoch}")
-        kept = spark.read.parquet(f"{written}/epoch={epoch}")
-        (kept.orderBy("run_id").select("line").write.mode("overwrite").option("lineSep", "\r\n")
-         .text(f"{log_dir}/epoch={epoch}"))
-        state.commit(epoch, None, f"{written}/epoch={epoch}")
-
-    return apply
+        unified = read_table(spark, tables_dir, "unified_postings")
+        fresh = unify.rows_with_new_url(batch.select(*columns), unified)
+        first = loads.first_per_key(fresh, "url", ["id"], [c for c in columns if c != "id"]).select(*columns)
+        earlier = batches.read("rows", PAGED_POSTINGS).where(F.col("epoch") < epoch)
+        held = earlier.groupBy("url").agg(F.min("id").alias("held"))
+        added = first.join(held, "url", "left").where("held IS NULL OR id < held").select(*columns)
+        unify.check_top_up(added, unified)
+        batches.write(added, "rows", epoch)
+
+    _run_stream(batches, source_path or table_path(tables_dir, "paged_postings") + "*", PAGED_POSTINGS, apply, **kw)
+    rows = loads.first_per_key(batches.read("rows", PAGED_POSTINGS), "url", ["id"], [c for c in columns if c != "id"])
+    return unify.top_up(rows.select(*columns), read_table(spark, tables_dir, "unified_postings"))
 
 
 def stream_activity_log(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                         source_path: str | None = None, log_dir: str | None = None, **kw) -> DataFrame:
     """Append one line per newly landed activity response to the text log as it arrives.
 
-    Each micro-batch writes its lines to its own folder of the log, overwritten on
-    replay, and a run already written is never written again. Returns (run_id, line)
-    of every line written."""
-    root = state_dir or fresh_dir(spark, "stream_activity")
-    state = StreamState(spark, root)
-    log_dir = log_dir or f"{root}/activity_log"
-    source = source_path or table_path(tables_dir, "api_responses") + "*"
-    _run_stream(spark, source, API_RESPONSES, state, _activity_batch(state, log_dir), **kw)
-    written = f"{state.root}/written"
-    if not state._exists(written):
-        return spark.createDataFrame([], "run_id bigint, line string")
-    return spark.read.schema("run_id bigint, line string").parquet(written).select("run_id", "line")
+    Each micro-batch writes its lines to its own folder of the log, and a run already
+    written is never written again. Returns (run_id, line) of every line written."""
+    batches = Batches(spark, state_dir or fresh_dir(spark, "stream_activity"))
+    log_dir = log_dir or f"{batches.root}/activity_log"
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        done = batches.read("lines", LINES).where(F.col("epoch") < epoch)
+        new = activity.activity_lines(batch).dropDuplicates(["run_id"]).join(done, "run_id", "left_anti")
+        batches.write(new, "lines", epoch)
+        lines = batches.read("lines", LINES).where(F.col("epoch") == epoch).orderBy("run_id").select("line")
+        lines.write.mode("overwrite").option("lineSep", "\r\n").text(f"{log_dir}/epoch={epoch}")
+
+    _run_stream(batches, source_path or table_path(tables_dir, "api_responses") + "*", API_RESPONSES, apply, **kw)
+    return batches.read("lines", LINES).drop("epoch")

@@ -96,21 +96,19 @@ def test_replayed_micro_batch_changes_nothing(spark, data_root, scratch):
     d = f"{data_root}/sf0.01"
     resp = spark.read.parquet(f"{d}/api_responses.parquet")
     stored = spark.read.parquet(f"{d}/feed_postings.parquet")
-    state = jobs.StreamState(spark, f"{scratch}/state")
-
-    def load(responses, table):
-        return ingest.feed_new_postings(responses, table).table
-
-    apply = jobs.keyed_batch(state, stored, load, lambda df: df, "feed")
+    batches = jobs.Batches(spark, f"{scratch}/state")
+    stream = jobs.KeyedLoad(batches, stored, "feed_postings", "feed", ingest.feed_new_postings)
     runs = sorted(r.run_id for r in resp.where("source = 'feed'").select("run_id").distinct().collect())
     first, second = resp.where(F.col("run_id").isin(runs[:1])), resp.where(F.col("run_id").isin(runs[1:]))
-    apply(first, 0)
-    before = _bag(state.current(stored))
-    apply(first, 0)  # replay after the commit: skipped
-    assert _bag(state.current(stored)) == before
+    stream.apply(first, 0)
+    before = _bag(stream.current())
+    stream.apply(first, 0)  # replay after the commit
+    assert _bag(stream.current()) == before
     # A batch that failed after landing its rows but before committing is redone.
-    state.land(second.where("source = 'feed'"), 1)
-    apply(second, 1)
-    apply(second, 1)
+    batches.write(second.where("source = 'feed'"), "landed", 1)
+    stream.apply(second, 1)
+    stream.apply(second, 1)
     expected = ingest.feed_new_postings(resp, stored).table
-    assert _bag(state.current(stored)) == _bag(expected)
+    assert _bag(stream.current()) == _bag(expected)
+    added = spark.read.parquet(f"{scratch}/state/rows").count()
+    assert added == expected.count() - stored.count()  # only new rows are written
