@@ -90,23 +90,33 @@ def report_view_sql(unified_path: str, keyword: str = reports.DEFAULT_KEYWORD) -
     }
 
 
-def create_report_views(spark: SparkSession, unified_path: str, keyword: str = reports.DEFAULT_KEYWORD) -> list[str]:
-    """Create or replace the three report views over the unified table at ``unified_path``."""
+def create_report_views(spark: SparkSession, unified_path: str, keyword: str = reports.DEFAULT_KEYWORD,
+                        schema: str | None = None) -> list[str]:
+    """Create or replace the three report views over the unified table at ``unified_path``.
+    With the name of a catalog ``schema`` they are stored there, for all sessions; without
+    it they last as long as the session. Returns the names to read them by."""
+    kind, prefix = ("VIEW", f"{schema}.") if schema else ("TEMPORARY VIEW", "")
     for name, sql in report_view_sql(unified_path, keyword).items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
-    return list(VIEW_NAMES)
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {sql}")
+    return [prefix + name for name in VIEW_NAMES]
 
 
-def drop_views(spark: SparkSession) -> list[str]:
-    """Drop the three report views; absent ones are skipped. Returns the names dropped."""
-    return [name for name in VIEW_NAMES if spark.catalog.dropTempView(name)]
+def drop_views(spark: SparkSession, schema: str | None = None) -> list[str]:
+    """Drop the three report views, of the session or of a catalog ``schema``; absent ones
+    are skipped. Returns the names dropped."""
+    if schema is None:
+        return [name for name in VIEW_NAMES if spark.catalog.dropTempView(name)]
+    held = [name for name in VIEW_NAMES if spark.catalog.tableExists(f"{schema}.{name}")]
+    for name in held:
+        spark.sql(f"DROP VIEW {schema}.{name}")
+    return held
 
 
-def publish_report_views(spark: SparkSession, tables_dir: str,
-                         keyword: str = reports.DEFAULT_KEYWORD) -> DataFrame:
+def publish_report_views(spark: SparkSession, tables_dir: str, keyword: str = reports.DEFAULT_KEYWORD,
+                         schema: str | None = None) -> DataFrame:
     """Publish the three report views over the stored unified table and report the
     number of rows each view returns right after publishing."""
-    names = create_report_views(spark, table_path(tables_dir, "unified_postings"), keyword)
+    names = create_report_views(spark, table_path(tables_dir, "unified_postings"), keyword, schema)
     counted = [spark.table(n).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(n).alias("view_name"), "row_count") for n in names]
     out = counted[0]

@@ -327,22 +327,19 @@ def paged_records(responses: DataFrame, keep_partial: bool = False, scan: DataFr
     """Records of the counted pages of each paged run, in load order (run_id, page, pos).
 
     A run's counted pages are those below its stop page; a run whose stop page
-    failed is lost unless ``keep_partial``. Responses are matched to their run's
-    stop page on run_id (one row per run, far fewer than pages), and the rare
-    second landing of a page is dropped by response_id. ``scan`` may pass an
-    already computed ``paged_run_scan`` of the same responses.
+    failed is lost unless ``keep_partial``. Of a page that landed twice the response of
+    smallest id counts. The responses to read are found from their ids alone, so bodies
+    are shuffled once at most. ``scan`` may pass an already computed ``paged_run_scan``
+    of the same responses.
     """
     scan = paged_run_scan(responses) if scan is None else scan
     if not keep_partial:
         scan = scan.where(~F.col("lost"))
-    ids = of_source(responses, "paged").select("run_id", "page", "response_id")
-    first = ids.groupBy("run_id", "page").agg(F.min("response_id").alias("response_id"))
-    dropped = ids.select("response_id").join(first.select("response_id"), "response_id", "left_anti")
+    pages = of_source(responses, "paged").where(F.col("page") >= 1)
+    counted = (pages.groupBy("run_id", "page").agg(F.min("response_id").alias("response_id"))
+               .join(scan.select("run_id", "stop_page"), "run_id").where(F.col("page") < F.col("stop_page")))
     env = J.envelope("body", "data")
-    kept = (of_source(responses, "paged").where(F.col("page") >= 1)
-            .join(scan.select("run_id", "stop_page"), "run_id")
-            .where(F.col("page") < F.col("stop_page"))
-            .join(dropped, "response_id", "left_anti"))
+    kept = pages.join(counted.select("response_id"), "response_id", "left_semi")
     return (kept.select("run_id", "page", F.posexplode(env["data"]).alias("pos", "rec"))
             .select("run_id", "page", "pos", J.record(F.col("rec")).alias("v"))
             .select("run_id", "page", F.col("pos").cast("int").alias("pos"), _paged_record(F.col("v")).alias("r"))

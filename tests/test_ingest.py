@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,12 +203,74 @@ def test_limit_results_per_request(spark, tables, folder):
     assert got == expected
 
 
-def test_search_keys_and_feed_ids(spark, tables):
-    d = tables["sf0.1"]
-    conflicts = ingest.search_key_conflicts_job(spark, d)
-    assert conflicts.where(~F.col("stored") & (F.col("in_run") <= 1)).count() == 0
-    ids = ingest.feed_ids_new_or_known_job(spark, d)
-    assert ids.groupBy("id").count().where("count > 1").count() == 0
+def _records(d, source, field):
+    """(run_id, pos, record) of every record in readable 200 responses of a source."""
+    for r in B.by_source(B.rows(d, "api_responses"), source):
+        body = B.parse(r["body"]) if r["status"] == 200 else None
+        if isinstance(body, dict) and isinstance(body.get(field), list):
+            yield from ((r["run_id"], pos, x) for pos, x in enumerate(body[field]))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_search_key_conflicts_match_counts(spark, tables, folder):
+    d = tables[folder]
+    stored = {r["id"] for r in B.rows(d, "search_postings")}
+    in_run = Counter((run, str(x["jobId"])) for run, _, x in _records(d, "search", "results")
+                     if isinstance(x, dict) and B.is_int(x.get("jobId")))
+    expected = {(run, key, n, key in stored) for (run, key), n in in_run.items() if n > 1 or key in stored}
+    assert {tuple(r) for r in ingest.search_key_conflicts_job(spark, d).collect()} == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_feed_ids_match_first_occurrences(spark, tables, folder):
+    d = tables[folder]
+    stored, seen = {r["id"] for r in B.rows(d, "feed_postings")}, {}
+    for run, pos, x in _records(d, "feed", "jobs"):
+        if isinstance(x, dict) and B.is_int(x.get("id")):
+            seen.setdefault(x["id"], []).append((run, pos))
+    expected = {(key, key in stored, *min(places), len(places)) for key, places in seen.items()}
+    assert {tuple(r) for r in ingest.feed_ids_new_or_known_job(spark, d).collect()} == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_search_latest_versions_match_empty_table_load(spark, tables, folder):
+    d = tables[folder]
+    expected, _ = B.search_upsert(B.rows(d, "api_responses"), [])
+    _assert_tables_equal(ingest.search_latest_versions_job(spark, d).collect(), expected, "id", R.SEARCH_COLUMNS)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_decode_feed_records_matches_sequential(spark, tables, folder):
+    d = tables[folder]
+    expected = {(run, pos): x for run, pos, x in _records(d, "feed", "jobs")}
+    got = {(r.run_id, r.pos): r for r in ingest.decode_feed_records(spark, d).collect()}
+    assert {k: r.complete for k, r in got.items()} == {k: B.feed_complete(x) for k, x in expected.items()}
+    for k, r in got.items():
+        if r.complete:
+            assert {c: r[c] for c in R.FEED_COLUMNS} == B.feed_map(expected[k])
+
+
+@pytest.mark.parametrize("partial", [False, True])
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_decode_paged_records_matches_sequential(spark, tables, folder, partial):
+    d = tables[folder]
+    expected = [(run, B.paged_map(x) if B.paged_valid(x) else None)
+                for run, (_, reason, records) in sorted(B.paged_scan(B.rows(d, "api_responses")).items())
+                if partial or reason == "empty" for x in records]
+    job = ingest.decode_paged_records_partial if partial else ingest.decode_paged_records
+    got = [(r.run_id, {c: r[c] for c in R.PAGED_COLUMNS} if r.valid else None)
+           for r in sorted(job(spark, d).collect(), key=lambda r: (r.run_id, r.page, r.pos))]
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_paged_ids_follow_load_order(spark, tables, folder):
+    d = tables[folder]
+    stored = B.rows(d, "paged_postings")
+    _, _, order = B.paged_load(B.rows(d, "api_responses"), stored)
+    top = max((s["id"] for s in stored), default=0)
+    got = {tuple(r) for r in ingest.assign_paged_ids_job(spark, d).collect()}
+    assert got == {(slug, top + n, run) for n, (run, slug) in enumerate(order, 1)}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +101,25 @@ def test_views_publish_and_drop(spark, sf01):
     assert not any(dropped.values())
 
 
+def test_stored_views_outlive_the_session(spark, sf01):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS jobs")
+    reports.publish_report_views(spark, sf01, schema="jobs")
+    rows = spark.newSession().table("jobs.data_engineer_job_count_per_day").collect()
+    assert rows == reports.daily_job_count(spark, sf01).collect()
+    assert reports.drop_views(spark, "jobs") == list(reports.VIEW_NAMES)
+    assert reports.drop_views(spark, "jobs") == []
+
+
+def test_top_up_appends_to_the_stored_table(spark, sf01, scratch):
+    for name in ("paged_postings", "unified_postings"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    before = set(os.listdir(f"{scratch}/unified_postings.parquet"))
+    for _ in range(2):  # the second run adds nothing
+        topped = unified.top_up_unified(spark, scratch, scratch)
+        assert_same_bag(topped.collect(), duck(sf01, unified.TOP_UP_UNIFIED_SQL))
+    assert before - {"_SUCCESS", "._SUCCESS.crc"} <= set(os.listdir(f"{scratch}/unified_postings.parquet"))
+
+
 def test_top_employers_order(spark, sf01):
     rows = reports.top_employers(spark, sf01).collect()
     keys = [(-r.job_count, r.company_name) for r in rows]
