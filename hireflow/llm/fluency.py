@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireflow.config import stored
 from hireflow.llm import fitting, text
 
 #: Words and pairs of words are counted in so many classes of equal hashes each.
@@ -82,7 +83,8 @@ def score_fluency(documents: DataFrame, target: DataFrame) -> DataFrame:
     of these names are replaced."""
     made = ("n_words", "target_loss", "background_loss", "score")
     kept = [name for name in documents.columns if name.lower() not in made]
-    wanted = target.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct()
+    # A table of its own has a known size: if it is small, Spark sends it to the texts.
+    wanted = stored(target.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct())
     rows = documents.select(F.struct(*kept).alias("row"), "doc_id", "text")
     marked = rows.join(wanted, F.col("doc_id") == F.col("_id"), "left").withColumn("_wanted", F.col("_id").isNotNull())
     found = corpus_counts(marked.select("text", F.col("_wanted").alias("wanted"))).toArrow()  # a row for each class at most
