@@ -1,8 +1,12 @@
 """Likeness of texts to a target corpus by the difference of two language models.
 
 A target model and a background model, each of word pairs smoothed by single words, use
-the same hashed vocabulary, order and smoothing. The score of a text is how much better
-the target model predicts its words than the background model, per word."""
+the same vocabulary, order and smoothing. The score of a text is how much better the
+target model predicts its words than the background model, per word.
+
+Words and pairs are told apart by 64-bit hashes. Their counts stay distributed: documents
+are packed into blocks, each block lists its distinct words and pairs, and gets back the
+total counts of those that other blocks hold too."""
 
 from __future__ import annotations
 
@@ -10,62 +14,114 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hireflow.config import stored
-from hireflow.llm import fitting, text
+from hireflow.llm import text
 
-#: Words and pairs of words are counted in so many classes of equal hashes each.
-WORD_BITS, PAIR_BITS = 18, 20
+#: Texts in a block: about so many bytes, and at most as many rows as a bitmap has bits.
+BLOCK_BYTES, BLOCK_ROWS = 16 << 20, 1 << 15
 SMOOTHING = 20.0
 _PAIR = np.uint64(0x9FB21C651E98DF25)
+_MADE = {"n_words": "long", "target_loss": "double", "background_loss": "double", "score": "double"}
 
 
-def classes(part: pa.Array) -> tuple[text.Words, np.ndarray, np.ndarray]:
-    """The words of texts, their classes, and the class of each word with the word before
-    it in its text, or with none. Pairs are numbered after single words."""
+def word_pairs(part: pa.Array) -> tuple[text.Words, np.ndarray, np.ndarray]:
+    """The words of texts, their hashes, and the hash of each word with the word before
+    it in its text, or with none."""
     words = text.split_words(part)
     hashed = text.hash_words(words)
     before = np.zeros_like(hashed)
     before[1:] = np.where(words.row[1:] == words.row[:-1], hashed[:-1], np.uint64(0))
-    pairs = text.mix(before * _PAIR + hashed) >> np.uint64(64 - PAIR_BITS)
-    return words, (hashed >> np.uint64(64 - WORD_BITS)).astype(np.int64), pairs.astype(np.int64) + (1 << WORD_BITS)
+    return words, hashed.view(np.int64), text.mix(before * _PAIR + hashed).view(np.int64)
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and how often each occurs."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[first], np.diff(np.append(first, len(values)))
+
+
+def block_counts(texts: pa.Array | pa.ChunkedArray, wanted: np.ndarray, pairs: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of texts, and pairs if asked for, in order of their hashes, with
+    their counts in all texts and in the wanted ones."""
+    held, good = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+    for first, part in text.slices(texts):
+        words, single, pair = word_pairs(part)
+        for hashes in (single, pair) if pairs else (single,):
+            held.append(hashes)
+            good.append(wanted[first + words.row])
+    hashes = np.concatenate(held)
+    found, background = distinct(hashes)
+    named, times = distinct(hashes[np.concatenate(good)])
+    target = np.zeros_like(background)
+    target[np.searchsorted(found, named)] = times
+    return found, background, target
+
+
+def pack(documents: DataFrame) -> DataFrame:
+    """Blocks (ids, data) of documents: their doc_id in order, and their rows compressed."""
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows, sink = pa.Table.from_batches(held), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(rows)
+        ids = rows["doc_id"].combine_chunks()
+        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(ids)], ids), pa.array([sink.getvalue().to_pybytes()])], ["ids", "data"])
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, rows = [], 0, 0
+        for batch in batches:
+            for first, part in text.slices(batch["text"], BLOCK_BYTES // 8, BLOCK_ROWS // 8):
+                if size >= BLOCK_BYTES or rows + len(part) > BLOCK_ROWS:
+                    yield packed(held)
+                    held, size, rows = [], 0, 0
+                held.append(batch.slice(first, len(part)))
+                size, rows = size + part.nbytes, rows + len(part)
+        if held:
+            yield packed(held)
 
+    return documents.mapInArrow(task, T.StructType().add("ids", T.ArrayType(documents.schema["doc_id"].dataType)).add("data", "binary"))
 
-def corpus_counts(documents: DataFrame) -> DataFrame:
-    """Counts (class, background, target) of words and pairs over all rows (text, wanted):
-    the background is every row, the target those that are wanted."""
+
+def unpack(data: pa.Scalar, wanted: pa.Scalar) -> tuple[pa.Table, np.ndarray]:
+    """The rows of a block, and whether each is in the target corpus."""
+    rows = pa.ipc.open_stream(data.as_buffer()).read_all()
+    bits = np.frombuffer(wanted.as_py() or bytes(BLOCK_ROWS // 8), np.uint8)
+    return rows, np.unpackbits(bits, bitorder="little")[: len(rows)].astype(bool)
+
+
+def corpus_counts(blocks: DataFrame, pairs: bool = True) -> DataFrame:
+    """Counts (gram, block, background, target) of the words, and pairs if asked for, of
+    each block (block, data, wanted): the background is every row, the target the wanted ones."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = (1 << WORD_BITS) + (1 << PAIR_BITS)
-        total = np.zeros((2, size), np.int64)
         for batch in batches:
-            wanted = batch["wanted"].to_numpy(zero_copy_only=False)
-            for first, part in text.slices(batch["text"], 8 << 20):
-                words, single, pair = classes(part)
-                held = np.concatenate([single, pair])
-                total[0] += np.bincount(held, minlength=size)
-                good = wanted[first + words.row]
-                total[1] += np.bincount(held[np.concatenate([good, good])], minlength=size)
-        seen = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), *map(pa.array, total[:, seen])], ["class", "background", "target"])
+            for block, data, wanted in zip(batch["block"], batch["data"], batch["wanted"]):
+                rows, good = unpack(data, wanted)
+                found, background, target = block_counts(rows["text"], good, pairs)
+                for first in range(0, len(found), 1 << 18):
+                    part = slice(first, first + (1 << 18))
+                    columns = found[part], np.full(len(found[part]), block.as_py()), background[part], target[part]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["gram", "block", "background", "target"])
 
-    counted = documents.mapInArrow(task, "class int, background long, target long")
-    return counted.groupBy("class").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+    return blocks.mapInArrow(task, "gram long, block long, background long, target long")
 
 
 def own_counts(row: np.ndarray, held: np.ndarray) -> np.ndarray:
-    """How often the text of each entry holds the entry's class."""
-    _, where, times = np.unique(row << 21 | held, return_inverse=True, return_counts=True)
+    """How often the text of each entry holds the entry's word or pair."""
+    _, where, times = np.unique(row << 40 | held, return_inverse=True, return_counts=True)
     return times[where]
 
 
-def losses(counts: np.ndarray, total: float, scale: float, words: text.Words, single: np.ndarray, pair: np.ndarray, less: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def losses(counts: np.ndarray, total: float, scale: float, vocabulary: int, words: text.Words, single: np.ndarray, pair: np.ndarray, less: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Negative log-likelihood of each word under the model with these counts, less the
     given counts of words and pairs, all times scale."""
     word, joint = (np.maximum(counts[held] - own, 0) * scale for held, own in zip((single, pair), less))
-    alone = (word + 1) / (total * scale + (1 << WORD_BITS))
+    alone = (word + 1) / (total * scale + vocabulary)
     context = np.zeros(len(single))
     context[1:] = np.where(words.row[1:] == words.row[:-1], word[:-1], 0)
     return -np.log((np.minimum(joint, context) + SMOOTHING * alone) / (context + SMOOTHING))
@@ -81,35 +137,46 @@ def score_fluency(documents: DataFrame, target: DataFrame) -> DataFrame:
     target_loss: the higher, the more the text is like the target. A text without words,
     or null, has losses and score 0. Repeated rows count as often as they occur. Columns
     of these names are replaced."""
-    made = ("n_words", "target_loss", "background_loss", "score")
-    kept = [name for name in documents.columns if name.lower() not in made]
-    # A table of its own has a known size: if it is small, Spark sends it to the texts.
-    wanted = stored(target.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct())
-    rows = documents.select(F.struct(*kept).alias("row"), "doc_id", "text")
-    marked = rows.join(wanted, F.col("doc_id") == F.col("_id"), "left").withColumn("_wanted", F.col("_id").isNotNull())
-    found = corpus_counts(marked.select("text", F.col("_wanted").alias("wanted"))).toArrow()  # a row for each class at most
-    counts = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.float32)
-    for model, name in enumerate(("background", "target")):
-        counts[model, found["class"].to_numpy()] = found[name].to_numpy()
-    total = counts[:, : 1 << WORD_BITS].sum(1, dtype=np.float64)
-    shared = documents.sparkSession.sparkContext.broadcast({"counts": counts, "total": total})
-
-    def score(model: fitting.Model, texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        counts, total = model["counts"], model["total"]
-        scale = (total[1] + 1) / (total[0] + 1)
-        good, columns = wanted.to_numpy(zero_copy_only=False), [[np.zeros(0)] for _ in range(3)]
-        for first, part in text.slices(texts):
-            words, single, pair = classes(part)
+    kept = [name for name in documents.columns if name.lower() not in _MADE]
+    packed = stored(pack(documents.select(*kept)).withColumn("block", F.monotonically_increasing_id()))
+    ids = target.select(F.col("doc_id").alias("id")).where("id IS NOT NULL").distinct()
+    places = packed.select("block", F.posexplode("ids").alias("place", "id")).join(ids, "id")
+    # A few bytes for each document: while this table is small, Spark sends it to the blocks.
+    wanted = stored(places.groupBy("block").agg(F.bitmap_construct_agg(F.col("place").cast("long")).alias("wanted")))
+    blocks = packed.select("block", "data").join(wanted, "block", "left")
+
+    words = corpus_counts(blocks, pairs=False).groupBy("gram").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+    vocabulary, *total = words.agg(F.count("*"), *(F.coalesce(F.sum(name), F.lit(0)) for name in ("background", "target"))).first()
+    scale = (total[1] + 1) / (total[0] + 1)
+
+    everywhere = Window.partitionBy("gram")  # a row for each block at most
+    sums = [F.sum(name).over(everywhere).alias(name) for name in ("background", "target")]
+    shared = corpus_counts(blocks).select("gram", "block", *sums, F.count("*").over(everywhere).alias("blocks")).where("blocks > 1").drop("blocks")
+
+    def score(block: pa.Table, others: pa.Table) -> pa.Table:
+        rows, good = unpack(block["data"][0], block["wanted"][0])
+        found, *counts = block_counts(rows["text"], good)
+        place = np.searchsorted(found, others["gram"].to_numpy())
+        for held, name in zip(counts, ("background", "target")):
+            held[place] = others[name].to_numpy()
+        columns: list[list[np.ndarray]] = [[], [], []]
+        for first, part in text.slices(rows["text"]):
+            words, *hashes = word_pairs(part)
+            single, pair = (np.searchsorted(found, held) for held in hashes)
             size = np.bincount(words.row, minlength=len(part))
             own = own_counts(words.row, single), own_counts(words.row, pair)
             counted = good[first + words.row]
-            background = losses(counts[0], total[0], scale, words, single, pair, own)
-            near = losses(counts[1], total[1], 1, words, single, pair, (own[0] * counted, own[1] * counted))
+            near = losses(counts[1], total[1], 1, vocabulary, words, single, pair, (own[0] * counted, own[1] * counted))
+            background = losses(counts[0], total[0], scale, vocabulary, words, single, pair, own)
             columns[0].append(size)
-            for column, values in zip(columns[1:], (background, near)):
+            for column, values in zip(columns[1:], (near, background)):
                 column.append(np.bincount(words.row, values, len(part)) / np.maximum(size, 1))
-        size, background, near = map(np.concatenate, columns)
-        return pa.StructArray.from_arrays([pa.array(size.astype(np.int64)), pa.array(near), pa.array(background), pa.array(background - near)], ["n_words", "target_loss", "background_loss", "score"])
-
-    scored = fitting.apply_model(shared, score, "n_words long, target_loss double, background_loss double, score double")(F.col("text"), F.col("_wanted"))
-    return marked.select("row", scored.alias("found")).select("row.*", "found.*")
+        size, near, background = map(np.concatenate, columns)
+        for name, values in zip(_MADE, (size.astype(np.int64), near, background, background - near)):
+            rows = rows.append_column(name, pa.array(values))
+        return rows
+
+    schema = T.StructType([documents.schema[name] for name in kept])
+    for name, kind in _MADE.items():
+        schema = schema.add(name, kind)
+    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, schema)

@@ -1,5 +1,6 @@
 """Operators on documents, against plain versions and on odd rows. All texts are made up."""
 
+import math
 import os
 import random
 import re
@@ -121,6 +122,29 @@ def test_language_models_prefer_the_target(spark):
     assert min(r.score for r in got if r.doc_id % 2 == 0) > max(r.score for r in got if r.doc_id % 2)
 
 
+def test_language_models_count_every_word_and_pair_apart(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.4)) % 9000}" for _ in range(200)) for _ in range(60)]
+    good = set(range(0, 60, 3))
+    documents = _documents(spark, texts).repartition(5)
+    got = {r.doc_id: r for r in fluency.score_fluency(documents, spark.createDataFrame([(i,) for i in good], "doc_id long")).collect()}
+    split = [t.split() for t in texts]
+    grams = [Counter(w) + Counter(zip(w, w[1:])) for w in split]
+    models = {"background_loss": sum(grams, Counter()), "target_loss": sum((grams[i] for i in good), Counter())}
+    size = {name: sum(n for gram, n in model.items() if isinstance(gram, str)) for name, model in models.items()}
+    vocabulary = len({w for words in split for w in words})
+    for i, words in enumerate(split):
+        for name, model in models.items():
+            scale = (size["target_loss"] + 1) / (size["background_loss"] + 1) if name == "background_loss" else 1
+            own = grams[i] if name == "background_loss" or i in good else Counter()
+            loss = 0
+            for before, word in zip([None, *words], words):
+                context, joint = ((model[gram] - own[gram]) * scale if before else 0 for gram in (before, (before, word)))
+                alone = ((model[word] - own[word]) * scale + 1) / (size[name] * scale + vocabulary)
+                loss -= math.log((min(joint, context) + fluency.SMOOTHING * alone) / (context + fluency.SMOOTHING))
+            assert got[i][name] == pytest.approx(loss / len(words))
+
+
 def test_mix_meets_its_targets(spark):
     texts = [_sentences(i, 5) for i in range(2000)]
     source = {i: None if i % 50 == 0 else "small" if i % 20 == 1 else "big" if i % 3 else "a" for i in range(2000)}
