@@ -3,8 +3,10 @@
 A sentence ends at a word that ends in a full stop, exclamation or question mark, or at
 a line end. Longer stretches also end at words that their neighbourhood alone selects,
 after eight words at most, so that a passage is cut alike wherever it stands. From every
-sentence on, the shortest run of several sentences with enough words is hashed. Runs are
-counted over all documents, and the sentences of all but the first run of a kind go."""
+sentence on, the shortest run of several sentences with enough words is hashed, and so is
+the shortest one up to every sentence: together they cover a repeated passage to its last
+sentence. A text with fewer words is one run as a whole. Runs are counted over all
+documents, and the sentences of all but the first run of a kind go."""
 
 from __future__ import annotations
 
@@ -45,27 +47,40 @@ def sentence_starts(words: text.Words, hashed: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_bounds(words: text.Words, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of each run, once each; starts are the first words of sentences."""
+    count = len(words.start)
+    edges, place = np.append(starts, count), np.arange(len(starts))
+    after = np.maximum(np.searchsorted(edges, starts + least), place + 2)
+    before = np.minimum(np.searchsorted(starts, edges[1:] - least, "right") - 1, place - 1)
+    onward, upto = after < len(edges), before >= 0
+    begin = np.concatenate([starts[onward], starts[before[upto]]])
+    end = np.concatenate([edges[after[onward]], edges[1:][upto]])
+    same = words.row[begin] == words.row[end - 1]
+    sizes = np.bincount(words.row)
+    short = (sizes > 0) & (sizes < least)
+    ends = np.cumsum(sizes)[short]
+    begin, end = np.append(begin[same], ends - sizes[short]), np.append(end[same], ends)
+    return np.divmod(np.unique(begin * (count + 1) + end), count + 1)
+
+
 def runs(texts: pa.Array, least: int = RUN_WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of at least two sentences and `least` words: the index of the first text of a
-    slice, then for each run its text in the slice, hash, first byte and end in the text."""
+    """The shortest runs of at least two sentences and `least` words from each sentence on
+    and up to each sentence, and whole texts of fewer words: the index of the first text of
+    a slice, then for each run its text in the slice, hash, first byte and end in the text."""
     for first, part in text.slices(texts):
         words = text.split_words(part)
         if not len(words.start):
             continue
         hashed = text.hash_words(words)
-        begin = np.flatnonzero(sentence_starts(words, hashed))
-        edges = np.append(begin, len(hashed))
-        end = np.maximum(np.searchsorted(edges, begin + least), np.arange(len(begin)) + 2)
-        whole = end < len(edges)
-        begin, end = begin[whole], edges[end[whole]]
-        same = words.row[begin] == words.row[end - 1]
-        begin, end = begin[same], end[same]
+        begin, end = run_bounds(words, np.flatnonzero(sentence_starts(words, hashed)), least)
         power = text.powers(len(hashed), _BASE)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed * power, dtype=np.uint64)])
         found = text.mix((sums[end] - sums[begin]) * text.powers(len(hashed), _INVERSE)[begin])
         row = words.row[begin]
         stops = np.where(np.append(words.row, -1)[end] == row, np.append(words.start, 0)[end], words.offsets[row + 1])
-        yield first, row, found.view(np.int64), words.start[begin] - words.offsets[row], stops - words.offsets[row]
+        opens = np.where(np.append(-1, words.row)[begin] == row, words.start[begin], words.offsets[row])
+        yield first, row, found.view(np.int64), opens - words.offsets[row], stops - words.offsets[row]
 
 
 def sentence_runs(documents: DataFrame) -> DataFrame:
@@ -117,8 +132,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """documents with every repeated passage left only where it occurs first.
 
     Every row stays, with its columns; only text changes, and is empty if an earlier
-    document holds all of it. Null, empty and short texts stay as they are. Rows that
-    are equal in doc_id and text count as one document and change alike."""
+    document has the same text. Passages of less than RUN_WORDS words stay, unless they are
+    the whole text; so do null texts and texts without words. Rows that are equal in doc_id
+    and text count as one document and change alike."""
     ranges = repeated_ranges(documents).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("ranges").alias("_ranges"))
     rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
     joined = rows.join(ranges, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")

@@ -175,6 +175,15 @@ def test_repeated_passages_stay_once(spark):
         assert all(len(got[i].split()) < len(texts[i].split()) - words // 3 for i in range(1, 12))
 
 
+def test_copies_of_whole_texts_become_empty(spark):
+    words = iter(f"w{i}" for i in range(1000))
+    texts = [" ".join(" ".join(next(words) for _ in range(size)) + "." for size in sizes) for sizes in [(7, 7, 6, 6), (5, 4), (3,), (8, 8, 3), (4, 7, 7, 7, 2, 1)]]
+    texts.append("\n" + texts[0].replace("w", "v") + " \n")
+    framed = f"Other words. {texts[0]} More words."
+    got = {r.doc_id: r.text for r in sentences.remove_repeats(_documents(spark, [*texts, *texts, framed])).collect()}
+    assert [got[i] for i in range(len(got))] == [*texts, *[""] * len(texts), "Other words. More words."]
+
+
 def _fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     runs = [" ".join(words[i:i + 4]) for i in range(max(len(words) - 3, 1))] if words else []
