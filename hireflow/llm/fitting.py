@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Model = dict[str, np.ndarray]
@@ -19,18 +19,24 @@ def held_out(parts: int, part: int) -> Callable[[Column], Column]:
     return lambda doc_id: F.coalesce(F.crc32(doc_id.cast("string")) % parts == part, F.lit(False))
 
 
-def labelled_rows(documents: DataFrame, labels: DataFrame, name: str, usable: Callable[[Column], Column] | None, most: int, **inputs: Column | str) -> DataFrame:
+def labelled_rows(documents: DataFrame, labels: DataFrame, name: str, usable: Callable[[Column], Column] | None, most: int, each: int | None = None, **inputs: Column | str) -> DataFrame:
     """At most `most` labelled documents as (doc_id, label, inputs...), chosen by a hash
-    of doc_id. Of repeated documents or labels of one doc_id the smallest counts."""
+    of doc_id. Of repeated documents or labels of one doc_id the smallest counts. With
+    `each`, every label gets an equal share, up to so many documents or all that it has."""
     allowed = usable(F.col("doc_id")) if usable else F.lit(True)
     chosen = (
         labels.where(F.col(name).isNotNull() & F.col("doc_id").isNotNull() & allowed)
         .groupBy("doc_id")
         .agg(F.min(name).alias("label"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most)
     )
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    if each:  # first twice a label's share from 64 parts of its rows, as a label can have most rows
+        part = F.pmod(F.hash("doc_id"), F.lit(64))
+        for keys, share in ((["label", part], each // 32 + 1), (["label"], each)):
+            chosen = chosen.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= share)
+        order = [F.col("rank"), *order]
+    chosen = chosen.orderBy(*order).limit(most).select("doc_id", "label")
     columns = [(F.col(value) if isinstance(value, str) else value).alias(key) for key, value in inputs.items()]
     return (
         documents.select("doc_id", F.struct(*columns).alias("inputs"))

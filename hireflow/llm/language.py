@@ -20,7 +20,8 @@ from hireflow.llm import fitting, text
 
 FEATURES = 1 << 13
 ORDERS = (1, 2, 3)
-FIT_ROWS = 4_000
+#: At most so many labelled rows are used to fit the regression, and so many of a language.
+FIT_ROWS, LANGUAGE_ROWS = 4_000, 1_000
 _SLICE_BYTES, _SLICE_ROWS = 1 << 19, 256
 _STEP = np.uint32(0x01000193)
 _SPREAD = np.uint32(0x9E3779B1)
@@ -137,7 +138,7 @@ def identify_language(documents: DataFrame, usable: Callable[[Column], Column] |
 
     The model learns from text and non-null lang of documents where usable, a condition
     on doc_id, holds: n-gram rarity from all of them, weights from at most fit_rows,
-    chosen by a hash of doc_id. A text that is null or has no letter gets `und` with
+    chosen by a hash of doc_id in equal shares for each lang, so that rare ones are learned. A text that is null or has no letter gets `und` with
     score 1, as does every text if nothing can be learned (score 0). Repeated rows score
     alike. Columns named lang_pred or score are replaced."""
     allowed = usable(F.col("doc_id")) if usable else F.lit(True)
@@ -148,7 +149,9 @@ def identify_language(documents: DataFrame, usable: Callable[[Column], Column] |
         names = sorted(set(rows["label"].to_pylist()))
         labels = np.array([names.index(label) for label in rows["label"].to_pylist()], np.int64)
         held = [pack(row) for part in counts(rows["text"]) for row in weighted(part, rarity)]
-        apart = np.arange(len(held)) % 5 == 4
+        order = np.argsort(labels, kind="stable")
+        apart = np.zeros(len(held), bool)
+        apart[order] = (np.arange(len(held)) - np.searchsorted(labels[order], labels[order])) % 5 == 4  # of each language
         weights = fit([row for row, a in zip(held, apart) if not a], labels[~apart], len(names))
         checked = np.stack([unpack(row) @ weights for row, a in zip(held, apart) if a]) if apart.any() else np.zeros((0, len(names)))
         return {"weights": weights / temperature(checked, labels[apart]), "names": np.array(names, "U") if names else np.zeros(0, "U1"), "rarity": rarity}
@@ -167,7 +170,7 @@ def identify_language(documents: DataFrame, usable: Callable[[Column], Column] |
             score.append(np.where(empty, 1.0, chances.max(1)).astype(np.float64))
         return pa.StructArray.from_arrays([pa.array(names).take(pa.array(np.concatenate(best))), pa.array(np.concatenate(score))], ["lang_pred", "score"])
 
-    sample = fitting.labelled_rows(known, known.select("doc_id", "lang"), "lang", usable, fit_rows, text="text")
+    sample = fitting.labelled_rows(known, known.select("doc_id", "lang"), "lang", usable, fit_rows, LANGUAGE_ROWS, text="text")
     found = fitting.apply_model(fitting.fitted(sample, learn), predict, "lang_pred string, score double")(F.col("text"), F.lit(0))
     kept = [name for name in documents.columns if name.lower() not in ("lang_pred", "score")]
     return documents.select(F.struct(*kept).alias("row"), found.alias("found")).select("row.*", "found.*")

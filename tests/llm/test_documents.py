@@ -95,6 +95,14 @@ def test_language_on_unseen_documents(spark):
     assert got == {i: "de" if i % 2 else "en" for i in range(300)} | {300: "und", 301: "und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rare = {i for i in range(600) if i % 100 == 7}
+    texts = [_sentences(i, 4, "de" if i in rare else "en") for i in range(600)]
+    documents = _documents(spark, texts, lang={i: "de" for i in rare})
+    got = {r.doc_id for r in language.identify_language(documents, fit_rows=12).where("lang_pred = 'de'").collect()}
+    assert got == rare
+
+
 def test_ngrams_do_not_depend_on_neighbouring_texts():
     import numpy as np
     import pyarrow as pa
