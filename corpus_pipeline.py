@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from hireflow.config import fresh_dir, read_table
 from hireflow.llm import bpe, jobs, mixing, quality, sentences, simhash
 
+log = logging.getLogger(__name__)
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    scored = quality.score_quality(docs, read_table(spark, sf_dir, "labels"))
+    """Documents that the quality classifier accepts; all if none of them is labelled, as
+    there is nothing to learn from."""
+    labels = read_table(spark, sf_dir, "labels")
+    if labels.where("quality IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi").isEmpty():
+        log.warning("no document has a quality label: all are kept")
+        return docs
+    scored = quality.score_quality(docs, labels)
     return scored.where("predicted = 1").select(*docs.columns)
 
 
