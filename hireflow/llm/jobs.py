@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.config import read_table
-from hireflow.llm import bpe, fitting, fluency, language, mixing, neighbours, quality, sentences, simhash, topk, toxicity
+from hireflow.config import read_table, stored
+from hireflow.llm import bpe, codes, fitting, fluency, language, mixing, neighbours, pieces, quality, search, sentences, simhash, topk, toxicity
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -29,10 +29,21 @@ def document_tokens(spark: SparkSession, tables_dir: str, vocabulary_path: str |
     path = vocabulary_path or tokenizer_file()
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     decoded = bpe.decode_documents(bpe.encode_documents(documents, path), path)
+    return _digests(decoded, "token_ids")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece count of every document, and digests of its ids and of the decoded text."""
+    path = model_path or tokenizer_file("piece_bpe_32k.model")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return _digests(pieces.decode_documents(pieces.encode_documents(documents, path), path), "piece_ids")
+
+
+def _digests(decoded: DataFrame, ids: str) -> DataFrame:
     return decoded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col(ids).cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
@@ -84,3 +95,21 @@ def largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth vector."""
     return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as one code for each of its eight parts, with its error, the error of all
+    vectors of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found = codes.compress_vectors(vectors)
+    rows = found.rows.withColumn("code", codes.hex_code("codes"))
+    by_label = stored(rows.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label"))
+    return (rows.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256")))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    items = read_table(spark, tables_dir, "benchmark")
+    found = search.search_documents(read_table(spark, tables_dir, "documents"), items.withColumnRenamed("item_id", "query_id"))
+    return found.withColumnRenamed("query_id", "item_id")
