@@ -56,5 +56,6 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table (a Parquet file or folder named ``<name>.parquet``)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one stored table (a Parquet file or folder named ``<name>.parquet``), without the
+    columns that only tell in which part of the folder a row is."""
+    return spark.read.parquet(table_path(tables_dir, name)).drop("load", "bucket")

@@ -49,6 +49,13 @@ def first_per_key(records: DataFrame, key: str, order: Sequence[str], columns: S
                        *[F.col(f"_r._o_{c}").alias(c) for c in order])
 
 
+def known_keys(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """Which keys of ``records``, a table of known size, the stored table holds. If the records
+    are few, Spark broadcasts their keys, and the stored rows, of which only the key is read,
+    stay where they are."""
+    return stored.select(key).join(records.select(key), key, "left_semi").distinct()
+
+
 class ConstraintViolation(RuntimeError):
     """Raised when rows about to be written break a required-column constraint."""
 

@@ -1,9 +1,9 @@
 """Loading landed API responses into the staging tables.
 
-Each load is a pure function from (responses, stored table) to a ``Load``: the
-new staging table and a per-run report. Job functions read the stored tables,
-run the load, and write the new table and the report to a new folder; they
-never write over the table they read.
+Each load is a function from (responses, stored table) to a ``Load``: the new
+staging table, the rows to insert and a per-run report. Job functions read the
+stored tables, run the load, and write the new table and the report to a new
+folder, or only what changes to the folder they read.
 
 Run outcomes in the report: ``loaded`` (accepted), ``skipped`` (a feed run with
 a failed status, silently ignored), ``lost`` (a search run with a failed status
@@ -14,15 +14,18 @@ malformed record, an unreadable feed body, or a key rule broken).
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.config import fresh_dir, read_table, stored as store, table_path
 from hireflow.operators import history, loads
-from hireflow.schemas import FEED_POSTINGS, PAGED_POSTINGS, SEARCH_POSTINGS
-from hireflow.sinks.tables import align_to, write_table
+from hireflow.schemas import FEED_POSTINGS, PAGED_POSTINGS, SEARCH_POSTINGS, TABLES
+from hireflow.sinks import increments
+from hireflow.sinks.tables import align_to
 from hireflow.sources import responses as R
 
 log = logging.getLogger(__name__)
@@ -63,23 +66,28 @@ def search_upsert(responses: DataFrame, stored: DataFrame, versions: DataFrame |
 
     ``versions`` (id, run_id) tells which run gave each stored record; a record of an
     earlier run that lands late doesn't replace it. Without it stored records are older."""
-    rows = store(R.search_rows(responses))
+    return upsert_rows(store(R.search_rows(responses)), stored, versions)
+
+
+def upsert_rows(rows: DataFrame, stored: DataFrame, versions: DataFrame | None = None) -> Load:
+    """``search_upsert`` of decoded responses, as ``search_rows`` gives them."""
     runs = R.search_verdicts(rows)
-    all_recs = R.search_records(responses, accepted_only=False, rows=rows)
-    recs = all_recs.where(F.col("run_malformed") == 0)
-    newest = recs.groupBy("id").agg(F.max("run_id").alias("run_id"))
-    latest = loads.latest_per_key(recs, "id", ["run_id", "pos"], R.SEARCH_COLUMNS)
+    recs = R.search_records(None, rows=rows)
+    # Which record counts is found from ids and places alone; then only those are read whole.
+    at = F.struct("run_id", "pos")
+    seen = store(recs.groupBy("id").agg(F.min(at).alias("first"), F.max(at).alias("last")))
+    newest = seen.select("id", F.col("last.run_id").alias("run_id"))
+    chosen = seen.select("id", "last.*")
     if versions is not None:
-        newest = newest.unionByName(versions).groupBy("id").agg(F.max("run_id").alias("run_id"))
-        held = versions.select("id", F.col("run_id").alias("held_run"))
-        latest = (latest.join(recs.groupBy("id").agg(F.max("run_id").alias("new_run")), "id").join(held, "id", "left")
-                  .where(F.col("held_run").isNull() | (F.col("new_run") > F.col("held_run"))).select(*latest.columns))
+        held = versions.join(newest.select("id"), "id", "left_semi").groupBy("id").agg(F.max("run_id").alias("held"))
+        chosen = store(chosen.join(held, "id", "left").where("held IS NULL OR run_id > held").drop("held"))
+    latest = store(loads.latest_per_key(recs.join(chosen, ["id", "run_id", "pos"], "left_semi"), "id", ["run_id", "pos"],
+                                        R.SEARCH_COLUMNS))
     stored = align_to(stored, SEARCH_POSTINGS)
     table = loads.upsert(stored, align_to(latest, SEARCH_POSTINGS), "id")
-    firsts = (loads.first_per_key(recs.select("id", "run_id", "pos"), "id", ["run_id", "pos"], ["id"])
-              .join(stored.select("id"), "id", "left_anti"))
     received = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("received"))
-    inserted = firsts.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
+    inserted = (seen.join(loads.known_keys(stored, seen, "id"), "id", "left_anti")
+                .groupBy(F.col("first.run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("inserted")))
     updated = (received.join(inserted, "run_id", "left")
                .select("run_id", (F.col("received") - F.coalesce(F.col("inserted"), F.lit(0))).alias("updated")))
     verdicts = runs.select("run_id", F.when(F.col("reason").isNull(), F.lit("loaded"))
@@ -102,14 +110,17 @@ def search_strict_append(responses: DataFrame, stored: DataFrame) -> Load:
     """Strict append: a run inserts all its records or nothing. It is rejected on a
     failed status, unreadable body, malformed record, an id repeated in the run, an
     id already stored, or an id inserted by an earlier accepted run."""
-    rows = store(R.search_rows(responses))
+    return append_rows(store(R.search_rows(responses)), stored)
+
+
+def append_rows(rows: DataFrame, stored: DataFrame) -> Load:
+    """``search_strict_append`` of decoded responses, as ``search_rows`` gives them."""
     runs = R.search_verdicts(rows)
-    all_recs = R.search_records(responses, accepted_only=False, rows=rows)
-    recs = all_recs.where(F.col("run_malformed") == 0)
+    recs = R.search_records(None, rows=rows)
     stored = align_to(stored, SEARCH_POSTINGS)
     repeated = (recs.groupBy("run_id", "id").count().where(F.col("count") > 1)
                 .select("run_id").distinct().withColumn("dup", F.lit(True)))
-    hit = (recs.join(stored.select("id"), "id", "left_semi")
+    hit = (recs.select("run_id", "id").join(loads.known_keys(stored, recs, "id"), "id", "left_semi")
            .select("run_id").distinct().withColumn("hit", F.lit(True)))
     checked = (runs.select("run_id", "reason").join(repeated, "run_id", "left").join(hit, "run_id", "left")
                .select("run_id", F.coalesce(
@@ -120,7 +131,7 @@ def search_strict_append(responses: DataFrame, stored: DataFrame) -> Load:
     incidence = (recs.join(candidates, "run_id", "left_semi")
                  .select("run_id", F.col("id").alias("key")))
     accepted, conflicted = loads.first_come_runs(incidence)
-    inserted = recs.join(accepted, "run_id", "left_semi")
+    inserted = store(recs.join(accepted, "run_id", "left_semi"))
     table = stored.unionByName(align_to(inserted, SEARCH_POSTINGS))
     verdicts = (checked.join(accepted.withColumn("acc", F.lit(True)), "run_id", "left")
                 .select("run_id",
@@ -151,18 +162,23 @@ def search_key_conflicts(responses: DataFrame, stored: DataFrame) -> DataFrame:
 def feed_new_postings(responses: DataFrame, stored: DataFrame) -> Load:
     """Insert feed records whose id is not stored; the first record per new id wins.
     A run is rejected when a record it would insert is incomplete."""
-    rows = store(R.feed_rows(responses))
+    return insert_feed_rows(store(R.feed_rows(responses)), stored)
+
+
+def insert_feed_rows(rows: DataFrame, stored: DataFrame) -> Load:
+    """``feed_new_postings`` of decoded responses, as ``feed_rows`` gives them."""
     runs = R.feed_verdicts(rows)
-    recs = R.feed_records(responses, rows=rows).where(F.col("run_missing_id") == 0)
+    recs = R.feed_records(None, rows=rows).where(F.col("run_missing_id") == 0)
     stored = align_to(stored, FEED_POSTINGS)
-    fresh = recs.join(stored.select("id"), "id", "left_anti")
-    firsts = (fresh.groupBy("run_id", "id")
-              .agg(F.min_by(F.col("complete"), F.col("pos")).alias("ok"))
-              .select("run_id", F.col("id").alias("key"), "ok"))
+    # What is inserted is found from ids and places alone; then only those records are read whole.
+    seen = store(recs.groupBy("run_id", "id").agg(F.min("pos").alias("pos"), F.min_by("complete", "pos").alias("ok")))
+    fresh = seen.join(loads.known_keys(stored, seen, "id"), "id", "left_anti")
     candidates = runs.where(F.col("reason").isNull()).select("run_id")
-    accepted, rejected = loads.if_absent_runs(firsts, candidates)
-    inserted = loads.first_per_key(fresh.join(accepted, "run_id", "left_semi"), "id",
-                                   ["run_id", "pos"], R.FEED_COLUMNS)
+    accepted, rejected = loads.if_absent_runs(fresh.select("run_id", F.col("id").alias("key"), "ok"), candidates)
+    first = store(fresh.join(accepted, "run_id", "left_semi").groupBy("id").agg(F.min(F.struct("run_id", "pos")).alias("at"))
+                  .select("id", "at.*"))
+    inserted = store(loads.first_per_key(recs.join(first, ["id", "run_id", "pos"], "left_semi"), "id", ["run_id", "pos"],
+                                         R.FEED_COLUMNS))
     table = stored.unionByName(align_to(inserted, FEED_POSTINGS))
     verdicts = (runs.select("run_id", "reason")
                 .join(accepted.withColumn("acc", F.lit(True)), "run_id", "left")
@@ -173,10 +189,9 @@ def feed_new_postings(responses: DataFrame, stored: DataFrame) -> Load:
                         F.when(F.col("acc"), F.lit(None).cast("string"))
                         .otherwise(F.coalesce(F.col("reason"), F.lit("malformed"))).alias("reason")))
     received = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("received"))
-    ins = inserted.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
-    skipped = (recs.join(accepted, "run_id", "left_semi")
-               .join(inserted.select("run_id", "pos"), ["run_id", "pos"], "left_anti")
-               .select("run_id", "pos", "id"))
+    ins = first.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
+    skipped = (recs.select("run_id", "pos", "id").join(accepted, "run_id", "left_semi")
+               .join(first.select("run_id", "pos"), ["run_id", "pos"], "left_anti"))
     return Load(table, _report("feed", verdicts, received, ins), inserted, skipped, required=("id",))
 
 
@@ -216,19 +231,31 @@ def paged_new_postings(responses: DataFrame, stored: DataFrame, keep_partial: bo
     """
     scan = store(R.paged_run_scan(responses))
     recs = store(R.paged_records(responses, keep_partial=keep_partial, scan=scan))
+    return insert_paged_records(scan, recs, stored, keep_partial, number)
+
+
+def insert_paged_records(scan: DataFrame, recs: DataFrame, stored: DataFrame, keep_partial: bool = False,
+                         number: bool = True) -> Load:
+    """``paged_new_postings`` of decoded responses, as ``paged_run_scan`` and
+    ``paged_records`` give them."""
     stored = align_to(stored, PAGED_POSTINGS)
-    fresh = recs.join(stored.select("slug"), "slug", "left_anti")
-    null_slug = fresh.where(F.col("slug").isNull()).select("run_id").distinct()
-    firsts = (fresh.where(F.col("slug").isNotNull()).groupBy("run_id", "slug")
-              .agg(F.min_by(F.col("valid"), F.struct("page", "pos")).alias("ok"))
-              .select("run_id", F.col("slug").alias("key"), "ok"))
+    # What is inserted is found, and numbered, from slugs and places alone; then only those
+    # records are read whole.
+    at = F.struct("page", "pos")
+    seen = store(recs.groupBy("run_id", "slug").agg(F.min(at).alias("at"), F.min_by("valid", at).alias("ok")))
+    fresh = seen.where(F.col("slug").isNotNull()).join(loads.known_keys(stored, seen, "slug"), "slug", "left_anti")
+    null_slug = seen.where(F.col("slug").isNull()).select("run_id")
     usable = scan if keep_partial else scan.where(~F.col("lost"))
     candidates = usable.select("run_id").join(null_slug, "run_id", "left_anti")
-    accepted, rejected = loads.if_absent_runs(firsts, candidates)
-    chosen = loads.first_per_key(fresh.join(accepted, "run_id", "left_semi").where(F.col("slug").isNotNull()),
-                                 "slug", PAGED_ORDER, R.PAGED_COLUMNS)
-    start = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    inserted = loads.assign_increasing_ids(chosen, PAGED_ORDER, start) if number else chosen
+    accepted, rejected = loads.if_absent_runs(fresh.select("run_id", F.col("slug").alias("key"), "ok"), candidates)
+    first = (fresh.join(accepted, "run_id", "left_semi").groupBy("slug")
+             .agg(F.min(F.struct("run_id", "at.page", "at.pos")).alias("at")).select("slug", "at.*"))
+    if number:
+        start = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        first = loads.assign_increasing_ids(first, PAGED_ORDER, start)
+    first = store(first)
+    columns = [*(["id"] if number else []), *R.PAGED_COLUMNS]
+    inserted = store(loads.first_per_key(recs.join(first, ["slug", *PAGED_ORDER]), "slug", PAGED_ORDER, columns))
     table = stored.unionByName(align_to(inserted, PAGED_POSTINGS))
     verdicts = (scan.select("run_id", "lost", "stop_reason")
                 .join(accepted.withColumn("acc", F.lit(True)), "run_id", "left")
@@ -241,10 +268,9 @@ def paged_new_postings(responses: DataFrame, stored: DataFrame, keep_partial: bo
                         .when(F.col("lost") & F.lit(not keep_partial), F.col("stop_reason"))
                         .otherwise(F.lit("malformed")).alias("reason")))
     received = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("received"))
-    ins = chosen.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
-    skipped = (recs.join(accepted, "run_id", "left_semi")
-               .join(chosen.select("run_id", "page", "pos"), ["run_id", "page", "pos"], "left_anti")
-               .select("run_id", "page", "pos", "slug"))
+    ins = first.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
+    skipped = (recs.select(*PAGED_ORDER, "slug").join(accepted, "run_id", "left_semi")
+               .join(first.select(*PAGED_ORDER), PAGED_ORDER, "left_anti"))
     return Load(table, _report("paged", verdicts, received, ins), inserted, skipped,
                 required=("id", "slug", "company_name", "title", "url"))
 
@@ -256,77 +282,143 @@ def assign_paged_ids(responses: DataFrame, stored: DataFrame) -> DataFrame:
 
 # --- jobs -----------------------------------------------------------------------
 
-def _run(spark: SparkSession, load: Load, name: str, out_dir: str | None, done_runs: str | None = None) -> DataFrame:
-    """Check the rows to insert, then write the new table, the skipped keys and, last,
-    the run report: a folder with a run report holds a complete load. The folder can be
-    the tables folder of the next load, and the report also lists the runs of earlier
-    loads, so that it is all that the next load needs (``done_runs``)."""
-    out = out_dir or fresh_dir(spark, f"ingest_{name}")
-    if load.required:
-        loads.check_not_null(load.inserted, load.required, f"{name} rows to insert")
-    write_table(load.table, table_path(out, name))
-    if load.skipped is not None:
-        write_table(load.skipped, f"{out}/skipped_known_keys")
-    if load.versions is not None:
-        write_table(load.versions, f"{out}/versions")
-    runs = load.runs
-    if done_runs:
-        earlier = spark.read.parquet(done_runs)
+def save(spark: SparkSession, load: Load, name: str, tables_dir: str, out: str, done_runs: str | None = None) -> DataFrame:
+    """Check the rows to insert, then write the table, the skipped keys and, last, the run
+    report: a load counts once it is in the report. Returns the new table.
+
+    With ``out`` equal to ``tables_dir``, a folder that loads have written, only new and
+    changed rows are written there, and ``changes`` lists them. Else the folder gets the whole table, and the report also
+    lists the runs of earlier loads (``done_runs``), so that it is all that later loads need."""
+    loads.check_not_null(load.inserted, load.required, f"{name} rows to insert")
+    path, report = table_path(out, name), f"{out}/runs/table={name}"
+    here = same_folder(out, tables_dir)
+    number = next_load(spark, out, name) if here else 0
+    runs, versions = load.runs, load.versions
+    if done_runs and not here:
+        earlier = _report_of(spark, done_runs, name)
         runs = earlier.join(runs.select("run_id"), "run_id", "left_anti").select(*runs.columns).unionByName(runs)
-    write_table(runs, f"{out}/runs")
-    log.info("%s: wrote %s and the run report", name, table_path(out, name))
-    return read_table(spark, out, name)
+        versions = versions if versions is None else versions.unionByName(_versions(spark, done_runs))
+    if here:
+        runs = store(runs)  # before the table changes that it is compared with
+    layout = "load" if versions is None else "bucket"
+    if here and layout not in spark.read.parquet(path).columns:
+        raise ValueError(f"{path} was written by another kind of load: load it into a new folder first")
+    if load.skipped is not None:
+        increments.write_load(load.skipped, f"{out}/skipped_known_keys/table={name}", number)
+    if versions is not None:
+        increments.write_load(versions, f"{out}/versions", number)
+    if not here:
+        increments.write_buckets(load.table, path, "id") if layout == "bucket" else increments.write_load(load.table, path, 0)
+    else:
+        changed = load.inserted.withColumn("known", F.lit(False))
+        if layout == "bucket":
+            changed = load.inserted.join(increments.replace_rows(spark, path, load.inserted, "id"), "id")
+        else:
+            increments.write_load(align_to(load.inserted, TABLES[name]), path, number)
+        change = F.when(F.col("known"), F.lit("updated")).otherwise(F.lit("inserted"))
+        posting = F.col("slug" if name == "paged_postings" else "id").cast("string")
+        increments.write_load(changed.select(F.lit(name.partition("_")[0]).alias("source"), posting.alias("posting"),
+                                             change.alias("change"), "run_id"), f"{out}/changes/table={name}", number)
+    increments.write_load(runs, report, number)
+    log.info("%s: load %d wrote %s and the run report", name, number, path)
+    return align_to(read_table(spark, out, name), TABLES[name])
+
+
+def same_folder(one: str, other: str) -> bool:
+    return one.rstrip("/") == other.rstrip("/")
 
 
-def _pending(spark: SparkSession, responses: DataFrame, done_runs: str | None) -> DataFrame:
-    """Responses of runs not yet loaded, when a run report of an earlier load is given. A
+def next_load(spark: SparkSession, folder: str, name: str) -> int:
+    """The number that the next load of a table in a folder gets. A load that was stopped
+    before its end has its number given again, and its rows replaced."""
+    last = increments.last_load(spark, f"{folder}/runs/table={name}")
+    if last is None:
+        raise ValueError(f"no load has written {table_path(folder, name)}: load it into a new folder first")
+    return last + 1
+
+
+def _report_of(spark: SparkSession, runs: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{runs.rstrip('/')}/table={name}")
+
+
+def _versions(spark: SparkSession, runs: str) -> DataFrame:
+    return spark.read.parquet(f"{runs.rstrip('/').rpartition('/')[0]}/versions").select("id", "run_id")
+
+
+def pending(spark: SparkSession, responses: DataFrame, done_runs: str | None, name: str) -> DataFrame:
+    """Responses of runs not yet loaded, when a run report of earlier loads is given. A
     run whose stop page hadn't landed then is still to be loaded."""
     if not done_runs:
         return responses
-    done = spark.read.parquet(done_runs).where("NOT (reason <=> 'missing')").select("run_id")
+    done = _report_of(spark, done_runs, name).where("NOT (reason <=> 'missing')").select("run_id")
     return responses.join(done, "run_id", "left_anti")
 
 
+def staged(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A staging table as its last finished load left it."""
+    before = increments.last_load(spark, f"{tables_dir}/runs/table={name}")
+    table = increments.read_loads(spark, table_path(tables_dir, name), None if before is None else before + 1)
+    return align_to(table, TABLES[name])
+
+
+def _ingest(spark: SparkSession, name: str, load: Callable[..., Load], tables_dir: str, out_dir: str | None,
+            done_runs: str | None) -> DataFrame:
+    """Load what has landed in ``tables_dir`` since the loads that ``done_runs`` lists. If
+    ``out_dir`` is ``tables_dir`` itself, those are the loads that it holds."""
+    out = out_dir or fresh_dir(spark, f"ingest_{name}")
+    done_runs = f"{tables_dir}/runs" if same_folder(out, tables_dir) else done_runs
+    responses = pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs, name)
+    known = [_versions(spark, done_runs)] if done_runs and load is search_upsert else []
+    return save(spark, load(responses, staged(spark, tables_dir, name), *known), name, tables_dir, out, done_runs)
+
+
 def ingest_search_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          done_runs: str | None = None) -> DataFrame:
     """Upsert landed search polls into the search staging table; returns the new table.
-    ``done_runs`` is the ``runs`` folder that the load before this one wrote."""
-    resp = _pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs)
-    versions = spark.read.parquet(f"{done_runs.rstrip('/').rpartition('/')[0]}/versions") if done_runs else None
-    load = search_upsert(resp, read_table(spark, tables_dir, "search_postings"), versions)
-    return _run(spark, load, "search_postings", out_dir, done_runs)
+    ``done_runs`` is the ``runs`` folder that the load before this one wrote. With
+    ``out_dir`` equal to ``tables_dir`` only parts of the table that change are written."""
+    return _ingest(spark, "search_postings", search_upsert, tables_dir, out_dir, done_runs)
 
 
 def ingest_search_strict_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                 done_runs: str | None = None) -> DataFrame:
     """Strictly append landed search polls; returns the new table."""
-    resp = _pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs)
-    load = search_strict_append(resp, read_table(spark, tables_dir, "search_postings"))
-    return _run(spark, load, "search_postings", out_dir, done_runs)
+    return _ingest(spark, "search_postings", search_strict_append, tables_dir, out_dir, done_runs)
 
 
 def ingest_feed_new_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              done_runs: str | None = None) -> DataFrame:
-    """Insert new feed postings from landed feed polls; returns the new table."""
-    resp = _pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs)
-    load = feed_new_postings(resp, read_table(spark, tables_dir, "feed_postings"))
-    return _run(spark, load, "feed_postings", out_dir, done_runs)
+    """Insert new feed postings from landed feed polls; returns the new table. With
+    ``out_dir`` equal to ``tables_dir`` only the new rows are written."""
+    return _ingest(spark, "feed_postings", feed_new_postings, tables_dir, out_dir, done_runs)
 
 
 def ingest_paged_new_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               done_runs: str | None = None) -> DataFrame:
-    """Insert new paged postings from landed paged polls; returns the new table."""
-    resp = _pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs)
-    load = paged_new_postings(resp, read_table(spark, tables_dir, "paged_postings"))
-    return _run(spark, load, "paged_postings", out_dir, done_runs)
+    """Insert new paged postings from landed paged polls; returns the new table. With
+    ``out_dir`` equal to ``tables_dir`` only the new rows are written."""
+    return _ingest(spark, "paged_postings", paged_new_postings, tables_dir, out_dir, done_runs)
 
 
 def ingest_paged_keep_partial_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                    done_runs: str | None = None) -> DataFrame:
     """As the paged load, but a run stopped by a failed page keeps its earlier pages."""
-    resp = _pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs)
-    load = paged_new_postings(resp, read_table(spark, tables_dir, "paged_postings"), keep_partial=True)
-    return _run(spark, load, "paged_postings", out_dir, done_runs)
+    return _ingest(spark, "paged_postings", partial(paged_new_postings, keep_partial=True), tables_dir, out_dir, done_runs)
+
+
+LOADS = {"search_postings": search_upsert, "feed_postings": feed_new_postings, "paged_postings": paged_new_postings}
+
+
+def ingest_changes_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load what has landed into the three staging tables in ``tables_dir``, a folder that
+    loads have written, and write only rows that are new or changed. Returns one row for each
+    of them: source, posting (its id or slug), change and the run that gave its values."""
+    found = []
+    for name, load in LOADS.items():
+        number = next_load(spark, tables_dir, name)
+        _ingest(spark, name, load, tables_dir, tables_dir, None)
+        found.append(spark.read.parquet(f"{tables_dir}/changes/table={name}/load={number}"))
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 def ingest_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -259,7 +259,7 @@ def _paged_record(v: Column) -> Column:
     )
 
 
-def _paged_page_rows(responses: DataFrame) -> DataFrame:
+def paged_page_rows(responses: DataFrame) -> DataFrame:
     """One narrow row per landed paged response: run_id, page, response_id, kind, n.
 
     kind is 'status' (non-200), 'body' (not a JSON object with a 'data' array),
@@ -282,11 +282,6 @@ def _keep_first_landing(rows: DataFrame) -> DataFrame:
     return kept.select("run_id", "page", "k.response_id", "k.kind", "k.n")
 
 
-def paged_pages(responses: DataFrame) -> DataFrame:
-    """One narrow row per paged (run_id, page): the kept response, its kind and record count."""
-    return _keep_first_landing(_paged_page_rows(responses))
-
-
 def _scan(pages: DataFrame) -> DataFrame:
     runs_seen = pages.select("run_id").distinct()
     pages = pages.where(F.col("page") >= 1)
@@ -320,7 +315,32 @@ def paged_run_scan(responses: DataFrame) -> DataFrame:
     The stop page is the lowest page from 1 up that is missing, failed or empty.
     Pages are narrow rows here; the window holds one run's page numbers only.
     """
-    return _scan(paged_pages(responses))
+    return scan_pages(paged_page_rows(responses))
+
+
+def scan_pages(pages: DataFrame) -> DataFrame:
+    """``paged_run_scan`` from the rows that ``paged_page_rows`` gives."""
+    return _scan(_keep_first_landing(pages))
+
+
+def _page_records(pages: DataFrame) -> DataFrame:
+    """The records of paged responses with the response they come from."""
+    return (pages.select("run_id", "page", "response_id", F.posexplode(J.envelope("body", "data")["data"]).alias("pos", "rec"))
+            .select("run_id", "page", "response_id", F.col("pos").cast("int").alias("pos"), J.record(F.col("rec")).alias("v"))
+            .select("run_id", "page", "response_id", "pos", _paged_record(F.col("v")).alias("r"))
+            .select("run_id", "page", "response_id", "pos", *[F.col(f"r.{c}").alias(c) for c in PAGED_COLUMNS], "r.valid"))
+
+
+def all_paged_records(responses: DataFrame) -> DataFrame:
+    """The records of all paged responses of status 200, whether their page counts or not."""
+    return _page_records(of_source(responses, "paged").where((F.col("page") >= 1) & (F.col("status") == 200)))
+
+
+def counted_records(records: DataFrame, pages: DataFrame, scan: DataFrame) -> DataFrame:
+    """Those of ``all_paged_records`` that ``paged_records`` gives for the same responses."""
+    counted = (pages.groupBy("run_id", "page").agg(F.min("response_id").alias("response_id"))
+               .join(scan.where(~F.col("lost")).select("run_id", "stop_page"), "run_id").where(F.col("page") < F.col("stop_page")))
+    return records.join(counted.select("response_id"), "response_id", "left_semi").drop("response_id")
 
 
 def paged_records(responses: DataFrame, keep_partial: bool = False, scan: DataFrame | None = None) -> DataFrame:
@@ -338,12 +358,7 @@ def paged_records(responses: DataFrame, keep_partial: bool = False, scan: DataFr
     pages = of_source(responses, "paged").where(F.col("page") >= 1)
     counted = (pages.groupBy("run_id", "page").agg(F.min("response_id").alias("response_id"))
                .join(scan.select("run_id", "stop_page"), "run_id").where(F.col("page") < F.col("stop_page")))
-    env = J.envelope("body", "data")
-    kept = pages.join(counted.select("response_id"), "response_id", "left_semi")
-    return (kept.select("run_id", "page", F.posexplode(env["data"]).alias("pos", "rec"))
-            .select("run_id", "page", "pos", J.record(F.col("rec")).alias("v"))
-            .select("run_id", "page", F.col("pos").cast("int").alias("pos"), _paged_record(F.col("v")).alias("r"))
-            .select("run_id", "page", "pos", *[F.col(f"r.{c}").alias(c) for c in PAGED_COLUMNS], "r.valid"))
+    return _page_records(pages.join(counted.select("response_id"), "response_id", "left_semi")).drop("response_id")
 
 
 def decode_paged_records(responses: DataFrame) -> DataFrame:

@@ -1,22 +1,21 @@
 """Incremental loads with Structured Streaming.
 
-Landed responses (or staging rows) are read as a file stream and applied per
-micro-batch with ``foreachBatch``. Each stream owns a folder in which micro-batch N
-writes its results as ``<kind>/epoch=N``. A replayed micro-batch reads only what earlier
-ones wrote and overwrites its own results, so every load is applied exactly once.
-
-A micro-batch of a keyed load stores only the rows that it inserts or replaces. It reads
-the responses that have just landed and those still waiting for the end of their run.
-Keyed loads depend on the order of runs: if a run lands late, the micro-batch starts from
-the table as it was before any later run, and loads those runs again with it. No watermark
-is used, as the loads never drop late runs.
+Landed responses (or staging rows) are read as a file stream with ``foreachBatch``. Each
+stream owns a folder in which micro-batch N writes what it decodes as ``<kind>/epoch=N``. A
+replayed micro-batch overwrites its own rows, so every record counts once.
+
+Keyed loads depend on the order of runs, and runs can land late. So micro-batches only
+collect records with their run, and the rules of the load settle each key when the table is
+read, over all records so far. No watermark is used, as the loads never drop late runs. Of
+a record that can't be inserted any more, because its key is stored or an earlier run that
+is sure to be accepted holds it, only key and place are kept.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +30,7 @@ from hireflow.sources import responses as R
 
 log = logging.getLogger(__name__)
 
-RUNS = T.StructType().add("run_id", "long")
-#: The highest run loaded so far, and the micro-batch whose table this one goes on from.
-COMMITS = T.StructType().add("highest", "long").add("follows", "long")
 LINES = T.StructType().add("run_id", "long").add("line", "string")
-START = -1
 
 
 class Batches:
@@ -48,104 +43,97 @@ class Batches:
     def write(self, df: DataFrame, kind: str, epoch: int) -> None:
         write_table(df, f"{self.root}/{kind}/epoch={epoch}")
 
-    def read(self, kind: str, schema: T.StructType) -> DataFrame:
-        """All rows of a kind with their epoch; none before the first micro-batch."""
+    def read(self, kind: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """All rows of a kind with their epoch, or those of the micro-batches before one."""
         schema = T.StructType([*schema.fields]).add("epoch", "long")
         if not exists(self.spark, f"{self.root}/{kind}"):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{kind}")
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{kind}")
+        return rows if before is None else rows.where(F.col("epoch") < before)
 
 
 @dataclass
 class KeyedLoad:
-    """A stream that loads the responses of ``source`` into the table ``name``.
+    """A stream that loads responses into a table with ``base`` as its rows from before.
 
-    ``load(responses, stored)`` gives the rows to insert and the run report, which is kept
-    in ``runs``. With ``replaces``, rows replace stored ones of the same key."""
+    ``decode`` turns the responses of a micro-batch into rows, and ``settle`` gives the load
+    of all rows so far."""
 
     batches: Batches
     base: DataFrame
-    name: str
-    source: str
-    load: Callable[[DataFrame, DataFrame], ingest.Load]
-    replaces: str | None = None
-
-    def commits(self, before: int | None = None) -> dict[int, tuple[int | None, int]]:
-        """(highest run, epoch gone on from) by epoch: one small row per micro-batch."""
-        rows = self.batches.read("commits", COMMITS).collect()
-        return {r.epoch: (r.highest, r.follows) for r in rows if before is None or r.epoch < before}
-
-    def chain(self, commits: dict[int, tuple[int | None, int]], epoch: int) -> list[int]:
-        """The micro-batches whose rows make up the table after ``epoch``."""
-        out = []
-        while epoch != START:
-            out.append(epoch)
-            epoch = commits[epoch][1]
-        return out
-
-    def table(self, chain: list[int]) -> DataFrame:
-        """The base table with the rows of the given micro-batches."""
-        schema = TABLES[self.name]
-        rows = self.batches.read("rows", schema).where(F.col("epoch").isin(chain))
-        if self.replaces:
-            latest = loads.latest_per_key(rows, self.replaces, ["epoch"], schema.fieldNames())
-            return loads.upsert(align_to(self.base, schema), latest, self.replaces)
-        return align_to(self.base, schema).unionByName(rows.drop("epoch"))
-
-    def current(self) -> DataFrame:
-        """The table after the latest micro-batch."""
-        commits = self.commits()
-        return self.table(self.chain(commits, max(commits, default=START)))
-
-    def pending(self, chain: list[int], epoch: int) -> tuple[DataFrame, DataFrame]:
-        """Responses up to ``epoch`` of runs that the given micro-batches haven't loaded, and
-        the ids of those runs that can be loaded now."""
-        last = chain[0] if chain else START
-        landed = self.batches.read("landed", API_RESPONSES).where(F.col("epoch").between(last + 1, epoch))
-        waiting = self.batches.read("waiting", API_RESPONSES).where(F.col("epoch") == last)
-        loaded = self.batches.read("runs", RUNS).where(F.col("epoch").isin(chain))
-        responses = landed.unionByName(waiting).drop("epoch").join(loaded, "run_id", "left_anti")
-        ready = responses
-        if self.source == "paged":  # a run is complete once its stop page has landed
-            ready = R.paged_run_scan(responses).where("stop_reason <> 'missing'")
-        return responses, stored(ready.select("run_id").distinct())
+    decode: Callable[[DataFrame], DataFrame]
+    settle: Callable[[DataFrame, DataFrame], ingest.Load]
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        empty = self.batches.spark.createDataFrame([], API_RESPONSES)
+        return self.batches.read("rows", self.decode(empty).schema, before).drop("epoch")
+
+    def apply(self, batch: DataFrame, epoch: int) -> None:
+        """Store what one micro-batch brings."""
+        self.batches.write(self.decode(batch), "rows", epoch)
+
+    def load(self) -> ingest.Load:
+        """The load of all that has landed."""
+        return self.settle(self.rows(), self.base)
+
+
+class FeedLoad(KeyedLoad):
+    """Inserts the first record of each new id."""
+
+    def apply(self, batch: DataFrame, epoch: int) -> None:
+        earlier = self.rows(before=epoch)
+        sure = earlier.groupBy("run_id").agg(F.min(F.coalesce("complete", F.lit(False))).alias("sure")).where("sure")
+        held = earlier.join(sure, "run_id", "left_semi").groupBy("id").agg(F.min("run_id").alias("held"))
+        rows = stored(self.decode(batch))
+        self.batches.write(without_losers(rows, held, self.base, "id", [c for c in R.FEED_COLUMNS if c != "id"]), "rows", epoch)
+
+
+class PagedLoad(KeyedLoad):
+    """Inserts the first record of each new slug. A run counts once its stop page has landed.
+    A slug keeps the id that it gets when it is first inserted."""
+
+    PAGES = T.StructType().add("run_id", "long").add("page", "integer").add("response_id", "long").add("kind", "string").add("n", "long")
+    IDS = T.StructType().add("slug", "string").add("id", "long")
+
+    def counted(self, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The scan of all runs so far, and their records."""
+        pages = self.batches.read("pages", self.PAGES, before).drop("epoch")
+        scan = stored(R.scan_pages(pages))
+        return scan, R.counted_records(self.rows(before), pages, scan)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        """Load one micro-batch."""
-        landed = batch.where(F.col("source") == self.source).select(*API_RESPONSES.fieldNames())
-        self.batches.write(landed, "landed", epoch)
-        commits = self.commits(before=epoch)
-        last = max(commits, default=START)
-        responses, ready = self.pending(self.chain(commits, last), epoch)
-        first = ready.agg(F.min("run_id")).first()[0]
-        in_order = [e for e, (highest, _) in commits.items() if first is None or highest is None or highest < first]
-        start = max(in_order, default=START)
-        chain = self.chain(commits, start)
-        if start != last:
-            responses, ready = self.pending(chain, epoch)
-        loaded = self.load(responses.join(ready, "run_id", "left_semi"), self.table(chain))
-        rows = align_to(loaded.inserted, TABLES[self.name])
-        if start != last and self.source == "paged":
-            rows = keep_ids(rows, self.table(self.chain(commits, last)))
-        loads.check_not_null(rows, loaded.required, f"{self.name} rows to insert")
-        self.batches.write(rows, "rows", epoch)
-        self.batches.write(loaded.runs, "runs", epoch)
-        self.batches.write(responses.join(ready, "run_id", "left_anti"), "waiting", epoch)
-        before = commits[start][0] if start != START else None
-        highest = ready.agg(F.greatest(F.max("run_id"), F.lit(before).cast("long"))).first()[0]
-        self.batches.write(self.batches.spark.createDataFrame([(highest, start)], COMMITS), "commits", epoch)
-        log.info("micro-batch %d went on from %d", epoch, start)
-
-
-def keep_ids(rows: DataFrame, before: DataFrame) -> DataFrame:
-    """``rows`` with the ids that their slugs had before; new slugs get ids above all of
-    those, in their order in ``rows``."""
-    held = before.select("slug", F.col("id").alias("held"))
-    joined = rows.join(held, "slug", "left")
-    start = before.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    known = joined.where(F.col("held").isNotNull()).withColumn("id", F.col("held"))
-    new = loads.assign_increasing_ids(joined.where(F.col("held").isNull()).withColumnRenamed("id", "place"), ["place"], start)
-    return known.select(*rows.columns).unionByName(new.select(*rows.columns))
+        _, earlier = self.counted(before=epoch)
+        sure = earlier.groupBy("run_id").agg(F.min("valid").alias("sure")).where("sure")
+        held = earlier.join(sure, "run_id", "left_semi").groupBy("slug").agg(F.min("run_id").alias("held"))
+        rows = stored(self.decode(batch))
+        payload = [c for c in R.PAGED_COLUMNS if c != "slug"]
+        self.batches.write(without_losers(rows, held, self.base, "slug", payload), "rows", epoch)
+        self.batches.write(R.paged_page_rows(batch), "pages", epoch)
+        # Number the slugs that are new now, from their places alone.
+        scan, records = self.counted(before=epoch + 1)
+        places = records.select(*ingest.PAGED_ORDER, "slug", "valid", *[F.lit(None).alias(c) for c in payload])
+        found = ingest.insert_paged_records(scan, places, self.base, number=False).inserted
+        ids = self.batches.read("ids", self.IDS, epoch)
+        start = ids.select("id").union(self.base.select("id")).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        new = found.select("slug", *ingest.PAGED_ORDER).join(ids, "slug", "left_anti")
+        self.batches.write(loads.assign_increasing_ids(new, ingest.PAGED_ORDER, start).select("slug", "id"), "ids", epoch)
+
+    def load(self) -> ingest.Load:
+        scan, records = self.counted()
+        found = ingest.insert_paged_records(scan, records, self.base, number=False)
+        inserted = found.inserted.join(self.batches.read("ids", self.IDS).drop("epoch"), "slug")
+        table = align_to(self.base, PAGED_POSTINGS).unionByName(align_to(inserted, PAGED_POSTINGS))
+        return replace(found, inserted=inserted, table=table)
+
+
+def without_losers(rows: DataFrame, held: DataFrame, base: DataFrame, key: str, payload: list[str]) -> DataFrame:
+    """``rows`` without the payload of those that can't be inserted: their key is in ``base``,
+    or in ``held`` (key, held) with an earlier run."""
+    known = loads.known_keys(base, rows, key).withColumn("held", F.lit(None).cast("long"))
+    known = known.unionByName(held.join(rows.select(key), key, "left_semi")).withColumn("_known", F.lit(True))
+    first = known.groupBy(key).agg(F.min(F.struct("held", "_known")).alias("_first"))  # a null comes first
+    lost = F.col("_first").isNotNull() & (F.col("_first.held").isNull() | (F.col("_first.held") < F.col("run_id")))
+    return rows.join(first, key, "left").select(*[F.when(~lost, F.col(c)).alias(c) if c in payload else c for c in rows.columns])
 
 
 def _run_stream(batches: Batches, source_path: str, schema: T.StructType, batch_fn: Callable[[DataFrame, int], None],
@@ -162,37 +150,43 @@ def _run_stream(batches: Batches, source_path: str, schema: T.StructType, batch_
         query.awaitTermination()
 
 
-def _stream_load(spark: SparkSession, tables_dir: str, name: str, source: str, load: Callable[[DataFrame, DataFrame], ingest.Load],
-                 state_dir: str | None, source_path: str | None, replaces: str | None = None, **kw) -> DataFrame:
+def _stream_load(spark: SparkSession, tables_dir: str, name: str, kind: type[KeyedLoad], decode: Callable[[DataFrame], DataFrame],
+                 settle: Callable[..., ingest.Load], state_dir: str | None, source_path: str | None, **kw) -> DataFrame:
+    """Run a keyed stream, then write its run report to ``runs`` in its folder. Returns the
+    table as it is then; with a trigger that goes on, the same call later gives it anew."""
     batches = Batches(spark, state_dir or fresh_dir(spark, f"stream_{name}"))
-    keyed = KeyedLoad(batches, read_table(spark, tables_dir, name), name, source, load, replaces)
+    keyed = kind(batches, read_table(spark, tables_dir, name), decode, settle)
     _run_stream(batches, source_path or table_path(tables_dir, "api_responses") + "*", API_RESPONSES, keyed.apply, **kw)
-    return keyed.current()
+    load = keyed.load()
+    loads.check_not_null(load.inserted, load.required, f"{name} rows to insert")
+    write_table(load.runs, f"{batches.root}/runs")
+    return load.table
 
 
 def stream_search_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                          source_path: str | None = None, **kw) -> DataFrame:
     """Upsert landed search polls into the search staging table as they arrive."""
-    return _stream_load(spark, tables_dir, "search_postings", "search", ingest.search_upsert, state_dir, source_path, "id", **kw)
+    return _stream_load(spark, tables_dir, "search_postings", KeyedLoad, R.search_rows, ingest.upsert_rows, state_dir, source_path, **kw)
 
 
 def stream_search_strict_append(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                                 source_path: str | None = None, **kw) -> DataFrame:
     """Strictly append each landed search poll to the search staging table as it arrives."""
-    return _stream_load(spark, tables_dir, "search_postings", "search", ingest.search_strict_append, state_dir, source_path, **kw)
+    return _stream_load(spark, tables_dir, "search_postings", KeyedLoad, R.search_rows, ingest.append_rows, state_dir, source_path, **kw)
 
 
 def stream_feed_new_postings(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                              source_path: str | None = None, **kw) -> DataFrame:
     """Insert new feed postings from landed feed polls as they arrive."""
-    return _stream_load(spark, tables_dir, "feed_postings", "feed", ingest.feed_new_postings, state_dir, source_path, **kw)
+    return _stream_load(spark, tables_dir, "feed_postings", FeedLoad, R.feed_rows, ingest.insert_feed_rows, state_dir, source_path, **kw)
 
 
 def stream_paged_new_postings(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                               source_path: str | None = None, **kw) -> DataFrame:
     """Insert new paged postings from landed paged polls as they arrive; a run waits
     until its stop page has landed."""
-    return _stream_load(spark, tables_dir, "paged_postings", "paged", ingest.paged_new_postings, state_dir, source_path, **kw)
+    return _stream_load(spark, tables_dir, "paged_postings", PagedLoad, R.all_paged_records, ingest.insert_paged_records, state_dir,
+                        source_path, **kw)
 
 
 def stream_unified_top_up(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
@@ -201,7 +195,8 @@ def stream_unified_top_up(spark: SparkSession, tables_dir: str, state_dir: str |
 
     Of rows that share a new url only the one of smallest id is added. A micro-batch stores
     the rows that it adds, or that take the place of a row of larger id. Returns the
-    unified table with the added rows."""
+    unified table with the added rows. Salary text that is no number on one of them raises
+    here, not in a micro-batch: a row of smaller id may still take its place."""
     batches = Batches(spark, state_dir or fresh_dir(spark, "stream_top_up"))
     columns = PAGED_POSTINGS.fieldNames()
 
@@ -211,13 +206,13 @@ def stream_unified_top_up(spark: SparkSession, tables_dir: str, state_dir: str |
         first = loads.first_per_key(fresh, "url", ["id"], [c for c in columns if c != "id"]).select(*columns)
         earlier = batches.read("rows", PAGED_POSTINGS).where(F.col("epoch") < epoch)
         held = earlier.groupBy("url").agg(F.min("id").alias("held"))
-        added = first.join(held, "url", "left").where("held IS NULL OR id < held").select(*columns)
-        unify.check_top_up(added, unified)
-        batches.write(added, "rows", epoch)
+        batches.write(first.join(held, "url", "left").where("held IS NULL OR id < held").select(*columns), "rows", epoch)
 
     _run_stream(batches, source_path or table_path(tables_dir, "paged_postings") + "*", PAGED_POSTINGS, apply, **kw)
-    rows = loads.first_per_key(batches.read("rows", PAGED_POSTINGS), "url", ["id"], [c for c in columns if c != "id"])
-    return unify.top_up(rows.select(*columns), read_table(spark, tables_dir, "unified_postings"))
+    rows = loads.first_per_key(batches.read("rows", PAGED_POSTINGS), "url", ["id"], [c for c in columns if c != "id"]).select(*columns)
+    unified = read_table(spark, tables_dir, "unified_postings")
+    unify.check_top_up(rows, unified)
+    return unify.top_up(rows, unified)
 
 
 def stream_activity_log(spark: SparkSession, tables_dir: str, state_dir: str | None = None,

@@ -48,7 +48,7 @@ def duck_dir(folder, sql):
     import duckdb
     con = duckdb.connect()
     for name in ("search_postings", "feed_postings", "paged_postings"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet/*.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet/**/*.parquet')")
     return con.execute(sql).fetchall()
 
 

@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hireflow.operators.unify import DataCheckFailed
 from hireflow.plans import activity, ingest
+from hireflow.schemas import TABLES
+from hireflow.sources import responses as R
 from hireflow.streaming import jobs
 
 
@@ -97,18 +100,33 @@ def test_replayed_micro_batch_changes_nothing(spark, data_root, scratch):
     resp = spark.read.parquet(f"{d}/api_responses.parquet")
     stored = spark.read.parquet(f"{d}/feed_postings.parquet")
     batches = jobs.Batches(spark, f"{scratch}/state")
-    stream = jobs.KeyedLoad(batches, stored, "feed_postings", "feed", ingest.feed_new_postings)
+    stream = jobs.FeedLoad(batches, stored, R.feed_rows, ingest.insert_feed_rows)
     runs = sorted(r.run_id for r in resp.where("source = 'feed'").select("run_id").distinct().collect())
     first, second = resp.where(F.col("run_id").isin(runs[:1])), resp.where(F.col("run_id").isin(runs[1:]))
     stream.apply(first, 0)
-    before = _bag(stream.current())
-    stream.apply(first, 0)  # replay after the commit
-    assert _bag(stream.current()) == before
-    # A batch that failed after landing its rows but before committing is redone.
-    batches.write(second.where("source = 'feed'"), "landed", 1)
+    before = _bag(stream.load().table)
+    stream.apply(first, 0)  # replay after the end of the micro-batch
+    assert _bag(stream.load().table) == before
+    # A micro-batch that failed after it had written some of its rows is redone.
+    batches.write(R.feed_rows(second).limit(3), "rows", 1)
     stream.apply(second, 1)
     stream.apply(second, 1)
     expected = ingest.feed_new_postings(resp, stored).table
-    assert _bag(stream.current()) == _bag(expected)
-    added = spark.read.parquet(f"{scratch}/state/rows").count()
-    assert added == expected.count() - stored.count()  # only new rows are written
+    assert _bag(stream.load().table) == _bag(expected)
+    # Records that can't be inserted any more keep their key and place only.
+    rows = spark.read.parquet(f"{scratch}/state/rows").join(stored.select("id"), "id", "left_semi")
+    assert rows.count() and rows.where("title IS NOT NULL OR url IS NOT NULL").isEmpty()
+
+
+def test_top_up_stream_fails_only_on_rows_it_adds(spark, scratch):
+    def stream(*rows):
+        folder = f"{scratch}/{len(rows)}{rows[-1][0]}"
+        spark.createDataFrame([], TABLES["unified_postings"]).write.parquet(f"{folder}/unified_postings.parquet")
+        for i, (number, salary) in enumerate(rows):  # made up for the test
+            row = (number, f"s{number}", "c", "t", None, None, None, None, None, None, "same url", None, salary)
+            spark.createDataFrame([row], TABLES["paged_postings"]).coalesce(1).write.parquet(f"{folder}/landing/batch={i}")
+        return jobs.stream_unified_top_up(spark, folder, f"{folder}/state", f"{folder}/landing", max_files_per_trigger=1)
+
+    assert [r.salary for r in stream((1, "5"), (2, "50k")).collect()] == [r.salary for r in stream((2, "50k"), (1, "5")).collect()] == [5.0]
+    with pytest.raises(DataCheckFailed):
+        stream((2, "5"), (1, "50k"))
