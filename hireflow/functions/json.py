@@ -1,10 +1,8 @@
 """JSON helpers for landed API responses.
 
-Envelopes are decoded with ``from_json`` into an array of raw record texts, so a
-large response never has to fit a single value of a typed schema. Each record is
-then parsed into a VARIANT, which keeps the JSON type of every field: that tells
-an absent key from an explicit null and a string from a number, which the load
-rules depend on.
+A body is parsed once into a VARIANT, whose parts are VARIANTs too. They keep the
+JSON type of every field: that tells an absent key from an explicit null and a
+string from a number, which the load rules depend on.
 """
 
 from __future__ import annotations
@@ -13,40 +11,33 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def envelope(body: Column | str, key: str) -> Column:
-    """Parse a response body as an object holding an array under ``key``.
+def json_object(body: Column | str) -> Column:
+    """A body that is one JSON object, and nothing else but white space, as a VARIANT; null
+    for any other body.
 
-    The result is a struct ``(<key> array<string>, _corrupt_record string)``; it
-    is null for a null or empty body, and ``_corrupt_record`` is set when the
-    body is not a JSON object or the key does not hold an array.
-    """
+    The parser ignores what follows a complete value. So the body is read as the first of two
+    elements of an array: any text after the object, or a second value, spoils the array."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, f"`{key}` array<string>, {CORRUPT} string",
-                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n,0]")))
+    first = F.try_variant_get(pair, "$[0]", "variant")
+    single = F.try_variant_get(pair, "$[2]", "variant").isNull() & (F.try_variant_get(pair, "$[1]", "int") == 0)
+    return F.when(single & body.rlike(r"^[ \t\r\n]*\{"), first)
 
 
-def envelope_ok(env: Column) -> Column:
-    """True when the body parsed as a JSON object (whatever the array key holds)."""
-    return env.isNotNull() & env[CORRUPT].isNull()
+def array_field(v: Column, key: str) -> Column:
+    """The elements of an array field as VARIANTs; null if the field holds no array."""
+    return F.try_variant_get(v, _path(key), "array<variant>")
 
 
 def keep_last_of_repeated_keys(spark: SparkSession) -> None:
-    """Let ``record`` take the last value of a key that an object repeats, as JSON
+    """Let ``json_object`` take the last value of a key that an object repeats, as JSON
     readers do, in this session; by default Spark refuses the object."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def record(text: Column | str) -> Column:
-    """A record's raw JSON text as a VARIANT; null when it does not parse."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(text)
-
-
 def _path(key: str) -> str:
     return f"$.{key}" if key.replace("_", "").isalnum() else f"$['{key}']"
 

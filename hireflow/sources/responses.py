@@ -2,10 +2,9 @@
 
 A landed response is one row of the responses table: ``response_id``,
 ``request_id``, ``source``, ``run_id`` (one poll of one request), ``page``,
-``status`` and the raw ``body``. Decoding is distributed: each response's
-envelope is parsed where it is read, its records are exploded into rows and
-each record is parsed once into a VARIANT, whose field tests then run as
-code-generated column expressions. A run's verdict over its records is a
+``status`` and the raw ``body``. Decoding is distributed: each body is parsed
+once into a VARIANT where it is read, and its records are exploded into rows,
+whose field tests run as code-generated column expressions. A run's verdict over its records is a
 window over run_id, each group being one response.
 
 Sources by shape:
@@ -34,6 +33,11 @@ def of_source(responses: DataFrame, source: str) -> DataFrame:
     return responses.where(F.col("source") == source)
 
 
+def _array(key: str) -> Column:
+    """The records of a body that is a JSON object with an array under ``key``, else null."""
+    return J.array_field(J.json_object("body"), key)
+
+
 # --- search -----------------------------------------------------------------
 
 def _search_record(v: Column) -> Column:
@@ -77,16 +81,11 @@ def search_rows(responses: DataFrame) -> DataFrame:
     columns, rules (broken rules) and run_malformed (malformed records in the run,
     a window over run_id: one shuffle, each group one response).
     """
-    env = J.envelope("body", "results")
-    body_ok = J.envelope_ok(F.col("env")) & F.col("env.results").isNotNull()
-    readable = (F.col("status") == 200) & F.col("body_ok")
     rows = (of_source(responses, "search")
-            .select("run_id", "response_id", "status", env.alias("env"))
-            .withColumn("body_ok", body_ok)
-            .select("run_id", "response_id", "status", "body_ok",
-                    F.posexplode_outer(F.when(readable, F.col("env.results"))).alias("pos", "rec"))
-            .select("run_id", "response_id", "status", "body_ok", F.col("pos").cast("int").alias("pos"),
-                    J.record(F.col("rec")).alias("v"))
+            .select("run_id", "response_id", "status", _array("results").alias("records"))
+            .select("run_id", "response_id", "status", F.col("records").isNotNull().alias("body_ok"),
+                    F.posexplode_outer(F.when(F.col("status") == 200, F.col("records"))).alias("pos", "v"))
+            .withColumn("pos", F.col("pos").cast("int"))
             .select("run_id", "response_id", "status", "body_ok", "pos", _search_record(F.col("v")).alias("r"))
             .select("run_id", "response_id", "status", "body_ok", "pos", "r.job_id",
                     *[F.col(f"r.{c}").alias(c) for c in SEARCH_COLUMNS],
@@ -132,12 +131,9 @@ def rejected_search_runs(responses: DataFrame) -> DataFrame:
 
 def search_record_violations(responses: DataFrame) -> DataFrame:
     """One row per malformed record and broken rule of search runs with a readable body."""
-    env = J.envelope("body", "results")
     recs = (of_source(responses, "search").where(F.col("status") == 200)
-            .select("run_id", env.alias("env"))
-            .where(J.envelope_ok(F.col("env")) & F.col("env.results").isNotNull())
-            .select("run_id", F.posexplode("env.results").alias("pos", "rec"))
-            .select("run_id", F.col("pos").cast("int").alias("pos"), J.record(F.col("rec")).alias("v"))
+            .select("run_id", F.posexplode(_array("results")).alias("pos", "v"))
+            .withColumn("pos", F.col("pos").cast("int"))
             .select("run_id", "pos", _search_record(F.col("v")).alias("r")))
     return recs.select("run_id", "pos", "r.job_id", F.explode("r.rules").alias("rule"))
 
@@ -177,16 +173,11 @@ def feed_rows(responses: DataFrame) -> DataFrame:
     for a response without records. Columns: run_id, response_id, status, body_ok,
     pos, the mapped columns, complete, and run_missing_id (records of the run
     without an integer id, a window count over run_id)."""
-    env = J.envelope("body", "jobs")
-    body_ok = J.envelope_ok(F.col("env")) & F.col("env.jobs").isNotNull()
-    readable = (F.col("status") == 200) & F.col("body_ok")
     rows = (of_source(responses, "feed")
-            .select("run_id", "response_id", "status", env.alias("env"))
-            .withColumn("body_ok", body_ok)
-            .select("run_id", "response_id", "status", "body_ok",
-                    F.posexplode_outer(F.when(readable, F.col("env.jobs"))).alias("pos", "rec"))
-            .select("run_id", "response_id", "status", "body_ok", F.col("pos").cast("int").alias("pos"),
-                    J.record(F.col("rec")).alias("v"))
+            .select("run_id", "response_id", "status", _array("jobs").alias("records"))
+            .select("run_id", "response_id", "status", F.col("records").isNotNull().alias("body_ok"),
+                    F.posexplode_outer(F.when(F.col("status") == 200, F.col("records"))).alias("pos", "v"))
+            .withColumn("pos", F.col("pos").cast("int"))
             .select("run_id", "response_id", "status", "body_ok", "pos", _feed_record(F.col("v")).alias("r"))
             .select("run_id", "response_id", "status", "body_ok", "pos",
                     *[F.col(f"r.{c}").alias(c) for c in FEED_COLUMNS], "r.complete"))
@@ -264,15 +255,16 @@ def paged_page_rows(responses: DataFrame) -> DataFrame:
 
     kind is 'status' (non-200), 'body' (not a JSON object with a 'data' array),
     'empty' ('data' absent, null or empty) or 'ok'."""
-    env = J.envelope("body", "data")
-    data = env["data"]
+    body, data = F.col("body"), F.col("data")
     kind = (F.when(F.col("status") != 200, F.lit("status"))
-            .when(~J.envelope_ok(env), F.lit("body"))
+            .when(body.isNull() | (data.isNull() & ~J.null_or_absent(body, "data")), F.lit("body"))
             .when(data.isNull() | (F.size(data) == 0), F.lit("empty"))
             .otherwise(F.lit("ok")))
     return (of_source(responses, "paged")
+            .select("run_id", "page", "response_id", "status", J.json_object("body").alias("body"))
+            .withColumn("data", J.array_field(body, "data"))
             .select("run_id", "page", "response_id", kind.alias("kind"),
-                    F.coalesce(F.size(data), F.lit(0)).cast("bigint").alias("n")))
+                    F.when(data.isNotNull(), F.size(data)).otherwise(0).cast("bigint").alias("n")))
 
 
 def _keep_first_landing(rows: DataFrame) -> DataFrame:
@@ -325,8 +317,8 @@ def scan_pages(pages: DataFrame) -> DataFrame:
 
 def _page_records(pages: DataFrame) -> DataFrame:
     """The records of paged responses with the response they come from."""
-    return (pages.select("run_id", "page", "response_id", F.posexplode(J.envelope("body", "data")["data"]).alias("pos", "rec"))
-            .select("run_id", "page", "response_id", F.col("pos").cast("int").alias("pos"), J.record(F.col("rec")).alias("v"))
+    return (pages.select("run_id", "page", "response_id", F.posexplode(_array("data")).alias("pos", "v"))
+            .withColumn("pos", F.col("pos").cast("int"))
             .select("run_id", "page", "response_id", "pos", _paged_record(F.col("v")).alias("r"))
             .select("run_id", "page", "response_id", "pos", *[F.col(f"r.{c}").alias(c) for c in PAGED_COLUMNS], "r.valid"))
 
@@ -375,10 +367,9 @@ def decode_paged_records_partial(responses: DataFrame) -> DataFrame:
 
 def decode_activity_objects(responses: DataFrame) -> DataFrame:
     """Each activity response as (response_id, run_id, parsed, has_activity, activity)."""
-    v = J.record("body")
-    parsed = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     return (of_source(responses, "activity")
-            .select("response_id", "run_id", parsed.alias("parsed"), v.alias("v"))
+            .select("response_id", "run_id", J.json_object("body").alias("v"))
+            .withColumn("parsed", F.col("v").isNotNull())
             .select("response_id", "run_id", "parsed",
                     (F.col("parsed") & J.present(F.col("v"), "activity")).alias("has_activity"),
                     F.when(F.col("parsed"), J.text(F.col("v"), "activity")).alias("activity")))
@@ -394,14 +385,12 @@ def limit_results_per_request(responses: DataFrame, requests: DataFrame) -> Data
     never materialised. ``requests`` holds one row per request; the join is
     planned by adaptive execution on its measured size.
     """
-    env = J.envelope("body", "results")
     search = (of_source(responses, "search").where(F.col("status") == 200)
-              .select("response_id", "request_id", "run_id", env.alias("env"))
-              .where(J.envelope_ok(F.col("env")) & F.col("env.results").isNotNull()))
+              .select("response_id", "request_id", "run_id", _array("results").alias("records")))
     limits = requests.select("request_id", "results_to_take")
     joined = search.join(limits, "request_id", "left")
-    kept = F.when(F.col("results_to_take").isNull(), F.col("env.results")).otherwise(
-        F.slice(F.col("env.results"), 1, F.greatest(F.col("results_to_take"), F.lit(0))))
-    return (joined.select("response_id", "run_id", F.posexplode(kept).alias("pos", "rec"))
+    kept = F.when(F.col("results_to_take").isNull(), F.col("records")).otherwise(
+        F.slice(F.col("records"), 1, F.greatest(F.col("results_to_take"), F.lit(0))))
+    return (joined.select("response_id", "run_id", F.posexplode(kept).alias("pos", "v"))
             .select("response_id", "run_id", F.col("pos").cast("int").alias("pos"),
-                    J.as_long(J.record(F.col("rec")), "jobId").alias("job_id")))
+                    J.as_long(F.col("v"), "jobId").alias("job_id")))

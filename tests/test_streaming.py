@@ -120,7 +120,7 @@ def test_replayed_micro_batch_changes_nothing(spark, data_root, scratch):
 
 def test_top_up_stream_fails_only_on_rows_it_adds(spark, scratch):
     def stream(*rows):
-        folder = f"{scratch}/{len(rows)}{rows[-1][0]}"
+        folder = f"{scratch}/{'-'.join(f'{number}{salary}' for number, salary in rows)}"
         spark.createDataFrame([], TABLES["unified_postings"]).write.parquet(f"{folder}/unified_postings.parquet")
         for i, (number, salary) in enumerate(rows):  # made up for the test
             row = (number, f"s{number}", "c", "t", None, None, None, None, None, None, "same url", None, salary)
