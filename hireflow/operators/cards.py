@@ -19,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireflow.functions.columns import salary_midpoint
+from hireflow.operators.loads import first_per_key
+from hireflow.operators.unify import align_unified, known_urls
 from hireflow.sources import html as H
 
 try:
@@ -99,3 +102,35 @@ def card_counts(pages: DataFrame) -> DataFrame:
             .select("page_id", "ok",
                     F.coalesce(F.col("board_cards"), F.lit(0)).cast("bigint").alias("board_cards"),
                     F.coalesce(F.col("result_cards"), F.lit(0)).cast("bigint").alias("result_cards")))
+
+
+#: A range of yearly salaries as result cards state it.
+SALARY_RANGE = r"^£([0-9]+|[0-9]{1,3}(?:,[0-9]{3})+) - £([0-9]+|[0-9]{1,3}(?:,[0-9]{3})+) a year$"
+
+
+def salary_from_range(text: Column | str) -> Column:
+    """The mean of a range such as '£30,000 - £40,000 a year'; null for other text, or if one
+    end is zero."""
+    text = strip_text(F.col(text) if isinstance(text, str) else text)
+    ends = [F.replace(F.regexp_extract(text, SALARY_RANGE, i), F.lit(","), F.lit("")).try_cast("double") for i in (1, 2)]
+    return F.when(text.rlike(SALARY_RANGE), salary_midpoint(*ends))
+
+
+def linked_cards(pages: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+    """The cards of both layouts in the columns of the unified table, with the place of each
+    (fetched_at, page_id, layout, card) and whether it has a link to go by."""
+    board = board_cards(pages, origin).select("*", F.lit(0).alias("layout"), F.lit(None).cast("double").alias("pay"))
+    result = result_cards(pages).select("*", F.lit(1).alias("layout"), salary_from_range("salary").alias("pay"))
+    fetched = pages.groupBy("page_id").agg(F.min("fetched_at").alias("fetched_at"))
+    both = board.unionByName(result.select(*board.columns)).join(fetched, "page_id")
+    return both.select("fetched_at", "page_id", "layout", "card", (~F.col("link").isin("", NOT_SPECIFIED)).alias("linked"), "title",
+                       F.col("company").alias("company_name"), F.col("link").alias("url"), "job_type", F.col("location").alias("region"),
+                       F.col("pay").alias("salary"), F.col("fetched_at").alias("date_posted"))
+
+
+def first_cards(cards: DataFrame, unified: DataFrame) -> DataFrame:
+    """The first of ``linked_cards`` for each url that the unified table doesn't hold."""
+    order = ["fetched_at", "page_id", "layout", "card"]
+    values = ["title", "company_name", "job_type", "region", "salary", "date_posted"]
+    first = first_per_key(cards.where("linked"), "url", order, values)
+    return align_unified(first.join(known_urls(unified), "url", "left_anti"))

@@ -25,7 +25,7 @@ from hireflow.config import fresh_dir, read_table, stored as store, table_path
 from hireflow.operators import history, loads
 from hireflow.schemas import FEED_POSTINGS, PAGED_POSTINGS, SEARCH_POSTINGS, TABLES
 from hireflow.sinks import increments
-from hireflow.sinks.tables import align_to
+from hireflow.sinks.tables import align_to, exists
 from hireflow.sources import responses as R
 
 log = logging.getLogger(__name__)
@@ -362,12 +362,12 @@ def staged(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, name: str, load: Callable[..., Load], tables_dir: str, out_dir: str | None,
-            done_runs: str | None) -> DataFrame:
-    """Load what has landed in ``tables_dir`` since the loads that ``done_runs`` lists. If
-    ``out_dir`` is ``tables_dir`` itself, those are the loads that it holds."""
+            done_runs: str | None, landed: str | None = None) -> DataFrame:
+    """Load what has landed in ``landed``, by default ``tables_dir``, since the loads that
+    ``done_runs`` lists. If ``out_dir`` is ``tables_dir``, those are the loads that it holds."""
     out = out_dir or fresh_dir(spark, f"ingest_{name}")
     done_runs = f"{tables_dir}/runs" if same_folder(out, tables_dir) else done_runs
-    responses = pending(spark, read_table(spark, tables_dir, "api_responses"), done_runs, name)
+    responses = pending(spark, read_table(spark, landed or tables_dir, "api_responses"), done_runs, name)
     known = [_versions(spark, done_runs)] if done_runs and load is search_upsert else []
     return save(spark, load(responses, staged(spark, tables_dir, name), *known), name, tables_dir, out, done_runs)
 
@@ -409,15 +409,34 @@ def ingest_paged_keep_partial_runs(spark: SparkSession, tables_dir: str, out_dir
 LOADS = {"search_postings": search_upsert, "feed_postings": feed_new_postings, "paged_postings": paged_new_postings}
 
 
-def ingest_changes_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load what has landed into the three staging tables in ``tables_dir``, a folder that
-    loads have written, and write only rows that are new or changed. Returns one row for each
-    of them: source, posting (its id or slug), change and the run that gave its values."""
+def adopt_tables(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Copy the three staging tables to ``out``, stored so that loads can change them there."""
+    no_runs = spark.createDataFrame([], "source string, run_id long, outcome string, reason string, received long, inserted long, updated long, skipped long")
+    for name in LOADS:
+        table, path = staged(spark, tables_dir, name), table_path(out, name)
+        if name == "search_postings":
+            increments.write_load(spark.createDataFrame([], "id string, run_id long"), f"{out}/versions", 0)
+            increments.write_buckets(table, path, "id")
+        else:
+            increments.write_load(table, path, 0)
+        increments.write_load(no_runs, f"{out}/runs/table={name}", 0)
+
+
+def ingest_changes_only(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load what has landed in ``tables_dir`` into the three staging tables in ``out_dir``, and
+    write only rows that are new or changed. Returns one row for each of them: source, posting
+    (its id or slug), change and the run that gave its values.
+
+    ``out_dir`` may be ``tables_dir`` if loads have written it. A folder without tables
+    starts with those of ``tables_dir``."""
+    out = out_dir or fresh_dir(spark, "changes")
+    if not exists(spark, f"{out}/runs/table=paged_postings"):
+        adopt_tables(spark, tables_dir, out)
     found = []
     for name, load in LOADS.items():
-        number = next_load(spark, tables_dir, name)
-        _ingest(spark, name, load, tables_dir, tables_dir, None)
-        found.append(spark.read.parquet(f"{tables_dir}/changes/table={name}/load={number}"))
+        number = next_load(spark, out, name)
+        _ingest(spark, name, load, out, out, None, tables_dir)
+        found.append(spark.read.parquet(f"{out}/changes/table={name}/load={number}"))
     return found[0].unionByName(found[1]).unionByName(found[2])
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.config import fresh_dir, read_table, table_path
+from hireflow.config import fresh_dir, read_table, stored, table_path
 from hireflow.operators import reports, unify
 from hireflow.plans.reports import drop_views
 from hireflow.schemas import STAGING, UNIFIED_POSTINGS
+from hireflow.sinks.jdbc import read_from_database
 from hireflow.sinks.tables import append_aligned, write_table
 
 log = logging.getLogger(__name__)
@@ -18,27 +20,25 @@ log = logging.getLogger(__name__)
 
 def rebuild_unified(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop the report views, check the feed dates, and write the rebuilt unified
-    table (search and feed staging rows) to ``out_dir/unified_postings``; then, since
-    a rebuild drops every paged row, write the rows that a top-up with the whole paged
-    staging table adds to ``out_dir/unified_postings_added``.
+    table (search and feed staging rows) to ``out_dir``; then, since a rebuild drops every
+    paged row, add the rows of a top-up with the whole paged staging table.
 
-    Returns the rebuilt table (before the top-up).
+    Returns the rebuilt rows, without those of the top-up.
     """
     search = read_table(spark, tables_dir, "search_postings")
     feed = read_table(spark, tables_dir, "feed_postings")
     paged = read_table(spark, tables_dir, "paged_postings")
     drop_views(spark)
     unify.check_rebuild(feed)
-    root = out_dir or fresh_dir(spark, "rebuild_unified")
-    out = f"{root}/unified_postings"
+    unify.check_top_up(paged, unify.rebuild(search, feed))
+    out = table_path(out_dir or fresh_dir(spark, "rebuild_unified"), "unified_postings")
     write_table(unify.rebuild(search, feed), out)
-    rebuilt = spark.read.parquet(out)
-    unify.check_top_up(paged, rebuilt)
-    _append_counted(unify.added_rows(paged, rebuilt), f"{root}/unified_postings_added")
+    rebuilt = spark.read.parquet(out)  # reads the files that are there now, not those added next
+    append_counted(unify.added_rows(paged, rebuilt), out)
     return rebuilt
 
 
-def _append_counted(added: DataFrame, path: str) -> int:
+def append_counted(added: DataFrame, path: str) -> int:
     """Append ``added`` to the table at ``path``; returns the rows added, counted while writing."""
     seen = Observation("added_rows")
     append_aligned(added.observe(seen, F.count(F.lit(1)).alias("added")), path, UNIFIED_POSTINGS)
@@ -51,19 +51,35 @@ def top_up_unified(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Add every paged staging row whose url the unified table lacks; returns the table
     with the added rows.
 
-    Only the added rows are written: to the unified table in ``out_dir``, which may be
-    ``tables_dir`` itself, or to a new folder if that is not given. The salary check runs
+    Only the added rows are written: to the unified table itself if ``out_dir`` is
+    ``tables_dir``, else to a table ``unified_postings_added`` in ``out_dir``. The salary check runs
     first, so bad salary text on a row that would be added fails the job with nothing written.
     """
     paged = read_table(spark, tables_dir, "paged_postings")
     unified = read_table(spark, tables_dir, "unified_postings")
     unify.check_top_up(paged, unified)
-    if out_dir and table_path(out_dir, "unified_postings") == table_path(tables_dir, "unified_postings"):
-        _append_counted(unify.added_rows(paged, unified), table_path(tables_dir, "unified_postings"))
-        return read_table(spark, tables_dir, "unified_postings")
-    out = table_path(out_dir or fresh_dir(spark, "top_up_unified"), "unified_postings")
-    _append_counted(unify.added_rows(paged, unified), out)
-    return unify.align_unified(unified).unionByName(spark.read.parquet(out))
+    return unify.align_unified(unified).unionByName(
+        add_to_unified(spark, unify.added_rows(paged, unified), tables_dir, out_dir or fresh_dir(spark, "top_up_unified")))
+
+
+def add_to_unified(spark: SparkSession, added: DataFrame, tables_dir: str, out: str) -> DataFrame:
+    """Append rows to the unified table if ``out`` is the folder that holds it, else write them
+    to a table of their own in ``out``. Returns the rows, which may depend on the table."""
+    added = stored(unify.align_unified(added))
+    here = table_path(out, "unified_postings") == table_path(tables_dir, "unified_postings")
+    append_counted(added, table_path(out, "unified_postings" if here else "unified_postings_added"))
+    return added
+
+
+def import_postings_from_database(spark: SparkSession, out_dir: str, url: str, table: str, column: str | None = None,
+                                  lower: float | dt.date | None = None, upper: float | dt.date | None = None, parts: int = 8,
+                                  properties: dict[str, str] | None = None) -> DataFrame:
+    """Replace the unified table in ``out_dir`` with a database table of the same columns, read
+    over the JDBC connection ``url`` in ``parts`` ranges of ``column`` at once. The bounds only
+    decide how evenly the rows are divided, not which rows arrive."""
+    rows = read_from_database(spark, url, table, properties, column, lower, upper, parts)
+    write_table(unify.align_unified(rows), table_path(out_dir, "unified_postings"))
+    return read_table(spark, out_dir, "unified_postings")
 
 
 def paged_rows_with_new_url(spark: SparkSession, tables_dir: str) -> DataFrame:
