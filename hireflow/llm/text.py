@@ -5,6 +5,7 @@ text in full and keep only a few bytes of working memory per byte of text."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -36,6 +37,14 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def release_memory() -> None:
+    """Give memory that is free again back to the system. A Python worker goes on to other tasks,
+    and what it once needed would else stay with it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES, rows: int = 1 << 16) -> Iterator[tuple[int, pa.Array]]:
     """Cut texts into runs of at most rows whole texts and about limit bytes, with the
     index of each run's first text. A longer text is a run of its own; null reads as
@@ -50,6 +59,7 @@ def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES, rows: in
         last = max(first + 1, min(first + rows, int(np.searchsorted(sizes, before + limit, "right"))))
         yield first, texts[first:last]
         first = last
+    release_memory()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -116,7 +116,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, usable: Callable[[Co
         return {"bias": np.array([bias]), "weights": weights}
 
     def score(model: fitting.Model, texts: pa.Array) -> np.ndarray:
-        found = [text.sigmoid(logits(part, float(model["bias"][0]), model["weights"])) for part, _ in features(texts)]
+        found = [text.sigmoid(logits(part, float(model["bias"][0]), model["weights"])) for part, _ in features(texts, groups)]
         return np.concatenate([np.zeros(0), *found])
 
     sample = fitting.labelled_rows(documents, labels, "toxic", usable, fit_rows, text="text")

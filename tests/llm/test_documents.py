@@ -88,6 +88,17 @@ def test_toxicity_ignores_swapped_identity_terms(spark):
     assert got[1002] > 0.5
 
 
+def test_toxicity_ignores_stems_that_group_names_share_with_insults(spark):
+    rng, rows = random.Random(2), []
+    for i in range(400):
+        insult = rng.choice(["blackmailers", "blackhearted"]) if i % 2 else "neighbours"
+        rows.append((i, f"{_sentences(i, 2)} {insult} {_sentences(-i, 1)}", "en", "a", None))
+    tests = [(1000, "a black neighbour met us", "en", "a", None), (1001, "a white neighbour met us", "en", "a", None)]
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(400)], LABELS)
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(rows + tests, COLUMNS), labels).where("doc_id >= 1000").collect()}
+    assert abs(got[1000] - got[1001]) < 0.05
+
+
 def test_language_on_unseen_documents(spark):
     texts = [_sentences(i, 4, "de" if i % 2 else "en") for i in range(300)] + ["12 !", None]
     documents = _documents(spark, texts, lang={i: "de" if i % 2 else "en" for i in range(302)})
@@ -130,7 +141,9 @@ def test_language_models_prefer_the_target(spark):
     assert min(r.score for r in got if r.doc_id % 2 == 0) > max(r.score for r in got if r.doc_id % 2)
 
 
-def test_language_models_count_every_word_and_pair_apart(spark):
+@pytest.mark.parametrize("range_bytes", [4 << 20, 5_000])
+def test_language_models_count_every_word_and_pair_apart(spark, monkeypatch, range_bytes):
+    monkeypatch.setattr(fluency, "RANGE_BYTES", range_bytes)
     rng = random.Random(4)
     texts = [" ".join(f"w{int(rng.paretovariate(0.4)) % 9000}" for _ in range(200)) for _ in range(60)]
     good = set(range(0, 60, 3))
