@@ -38,3 +38,21 @@ def outages(runs: DataFrame) -> DataFrame:
         F.min("source").alias("source"), F.min("run_id").alias("first_run_id"), F.max("run_id").alias("last_run_id"),
         F.count(F.lit(1)).alias("failed_runs"), F.min_by("started", "run_id").alias("failed_from"),
         F.max_by("next_started", "run_id").alias("resumed_at")).drop("loaded_before")
+
+
+def request_yield(requests: DataFrame, polls: DataFrame, found: DataFrame) -> DataFrame:
+    """What each request contributes. polls has one row (request_id, run_id) for each poll, and
+    found the url of each record with its run_id.
+
+    A posting is a distinct url. found_first counts those that the request's polls showed
+    before any other's, and found_only those that no other request shows."""
+    seen = (found.where(F.col("url").isNotNull()).join(polls, "run_id")
+            .groupBy("url", "request_id").agg(F.min("run_id").alias("first")))
+    by_url = seen.groupBy("url").agg(F.min_by("request_id", "first").alias("finder"), F.count(F.lit(1)).alias("requests"))
+    own = F.col("finder") == F.col("request_id")
+    postings = seen.join(by_url, "url").groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("postings"), F.count_if(own).alias("found_first"), F.count_if(F.col("requests") == 1).alias("found_only"))
+    counted = polls.groupBy("request_id").agg(F.count(F.lit(1)).alias("polls"))
+    names = ("polls", "postings", "found_first", "found_only")
+    return (requests.select("request_id").join(counted, "request_id", "left").join(postings, "request_id", "left")
+            .select("request_id", *[F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in names]))

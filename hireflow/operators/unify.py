@@ -44,11 +44,11 @@ def conform_feed(feed: DataFrame) -> DataFrame:
         "category", "tags", iso_timestamp("date_posted").alias("date_posted")))
 
 
-def conform_paged(paged: DataFrame) -> DataFrame:
-    """Paged staging rows in unified columns: id null, location as region, salary text
-    as a number, date at midnight."""
+def conform_paged(paged: DataFrame, keep_id: bool = False) -> DataFrame:
+    """Paged staging rows in unified columns: id null unless it is to be kept, location as
+    region, salary text as a number, date at midnight."""
     return align_unified(paged.select(
-        "title", "company_name", "url", "job_type", F.col("location").alias("region"),
+        *(["id"] if keep_id else []), "title", "company_name", "url", "job_type", F.col("location").alias("region"),
         salary_from_text("salary").alias("salary"), "category", "tags",
         F.col("date_posted").cast("timestamp_ntz").alias("date_posted")))
 
@@ -145,3 +145,24 @@ def changed_copies(before: DataFrame, after: DataFrame) -> DataFrame:
     counted = sides[0].unionByName(sides[1]).groupBy(*UNIFIED_POSTINGS.fieldNames()).agg(
         F.count_if("old").alias("stored_copies"), F.count_if(~F.col("old")).alias("rebuilt_copies"))
     return counted.where("stored_copies <> rebuilt_copies")
+
+
+def merge_by_url(search: DataFrame, feed: DataFrame, paged: DataFrame) -> DataFrame:
+    """One row for each url that staging rows hold. Every other column has the first value that
+    is neither null nor empty, in the order feed, paged, search and then by id: search rows
+    come last, as their region and job type are constants. merged_rows counts the rows and
+    sources the tables they come from. A row without a url stays on its own."""
+    # Search ids are compared as text, the others as numbers.
+    order = "named_struct('place', {}, 'number', CAST({} AS bigint), 'name', CAST({} AS string)) AS _order"
+    rows = (conform_feed(feed).selectExpr("*", order.format(0, "id", "NULL"))
+            .unionByName(conform_paged(paged, keep_id=True).selectExpr("*", order.format(1, "id", "NULL")))
+            .unionByName(conform_search(search).selectExpr("*", order.format(2, "NULL", "id"))))
+    columns = [c for c in UNIFIED_POSTINGS.fieldNames() if c not in ("id", "url")]
+    usable = {c: F.col(c).isNotNull() & (F.col(c).cast("string") != "") for c in columns}
+    held = [F.min_by(c, F.when(usable[c], F.col("_order"))).alias(c) for c in columns]
+    sources = sum((F.max((F.col("_order.place") == place).cast("long")) for place in range(3)), F.lit(0)).cast("long")
+    merged = rows.where(F.col("url") != "").groupBy("url").agg(*held, F.count(F.lit(1)).alias("merged_rows"), sources.alias("sources"))
+    alone = rows.where(F.col("url").isNull() | (F.col("url") == "")).select(
+        "url", *[F.when(usable[c], F.col(c)).alias(c) for c in columns], F.lit(1).cast("long").alias("merged_rows"), F.lit(1).cast("long").alias("sources"))
+    return merged.unionByName(alone)
+

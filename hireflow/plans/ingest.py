@@ -459,6 +459,16 @@ def load_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "request_id", "source", "first_run_id", "last_run_id", "failed_runs", "failed_from", "resumed_at")
 
 
+def poll_request_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each polled request finds, finds first, and alone finds."""
+    responses = read_table(spark, tables_dir, "api_responses")
+    found = (R.decode_search_records(responses).select("run_id", F.col("job_url").alias("url"))
+             .unionByName(R.decode_feed_records(responses).select("run_id", "url"))
+             .unionByName(R.decode_paged_records(responses).select("run_id", "url")))
+    polls = responses.select("request_id", "run_id").distinct()
+    return history.request_yield(read_table(spark, tables_dir, "poll_requests"), polls, found)
+
+
 # Query-shaped wrappers over the stored tables.
 
 def search_posting_history(spark: SparkSession, tables_dir: str) -> DataFrame:

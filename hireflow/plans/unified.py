@@ -141,6 +141,11 @@ def duplicate_postings_across_sources(spark: SparkSession, tables_dir: str) -> D
         *(read_table(spark, tables_dir, f"{name}_postings") for name in ("search", "feed", "paged")))
 
 
+def merge_postings_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The postings of all three sources, those that share a url merged into one."""
+    return unify.merge_by_url(*(read_table(spark, tables_dir, f"{name}_postings") for name in ("search", "feed", "paged")))
+
+
 def preview_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a rebuild and top-up would change in the stored unified table; writes nothing to it."""
     search, feed, paged = _checked_staging(spark, tables_dir)
