@@ -2,11 +2,12 @@
 
 A sentence ends at a word that ends in a full stop, exclamation or question mark, or at
 a line end. Longer stretches also end at words that their neighbourhood alone selects,
-after eight words at most, so that a passage is cut alike wherever it stands. From every
+after eight words at most, so that a passage is found alike wherever it stands. From every
 sentence on, the shortest run of several sentences with enough words is hashed, and so is
 the shortest one up to every sentence: together they cover a repeated passage to its last
 sentence. A text with fewer words is one run as a whole. Runs are counted over all
-documents, and the sentences of all but the first run of a kind go."""
+documents, and the sentences that all but the first run of a kind cover go. A sentence as
+written goes or stays whole; only very long stretches without an end are cut inside."""
 
 from __future__ import annotations
 
@@ -26,17 +27,26 @@ LONGEST = 8
 #: Words in a run, at least. A repeated passage of more than 50 words holds such a run of
 #: whole sentences wherever it starts.
 RUN_WORDS = 20
+#: A sentence as written of more words is cut inside where a repeated passage covers a part.
+#: Less than half of a shorter one can stay at each end of a passage, so never 50 words.
+WHOLE_WORDS = 30
 _END = np.isin(np.arange(256), list(b".!?"))
 _BASE = np.uint64(0xA24BAED4963EE407)
 _INVERSE = np.uint64(pow(0xA24BAED4963EE407, -1, 1 << 64))
 
 
-def sentence_starts(words: text.Words, hashed: np.ndarray) -> np.ndarray:
-    """Whether each word starts a sentence."""
-    starts = np.ones(len(hashed), bool)
+def written_starts(words: text.Words) -> np.ndarray:
+    """Whether each word starts a sentence as written."""
+    starts = np.ones(len(words.start), bool)
     breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
     between = breaks[words.start[1:]] > breaks[words.end[:-1]]
     starts[1:] = (words.row[1:] != words.row[:-1]) | _END[words.data[words.end[:-1] - 1]] | between
+    return starts
+
+
+def sentence_starts(words: text.Words, hashed: np.ndarray) -> np.ndarray:
+    """Whether each word starts a sentence, longer ones being cut further."""
+    starts = written_starts(words)
     if len(hashed) >= LONGEST:
         sentence = np.cumsum(starts)
         inside = np.flatnonzero(sentence[LONGEST - 1 :] == sentence[: len(sentence) - LONGEST + 1])
@@ -113,18 +123,32 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
         return stored(later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias("ranges")))
 
 
+def without(value: str, begin: np.ndarray, end: np.ndarray) -> str:
+    """A text without the sentences that the given ranges of its bytes cover by half or more."""
+    words = text.split_words(pa.array([value], pa.large_string()))
+    size = len(words.data)
+    covered = np.cumsum(np.bincount(begin, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:size] > 0
+    first = np.flatnonzero(written_starts(words))
+    count = np.diff(first, append=len(words.start))
+    share = np.add.reduceat(covered[words.start].astype(np.int64), first) / count
+    # White space goes with the sentence before it, and with the first one at the start.
+    opens = words.start[first]
+    opens[0] = 0
+    length = np.diff(opens, append=size)
+    gone = np.where(np.repeat(count > WHOLE_WORDS, length), covered, np.repeat(share >= 0.5, length))
+    return words.data[~gone].tobytes().decode()
+
+
 def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    """Each text without the bytes in its ranges."""
+    """Each text without the sentences in its ranges."""
     out = []
     for value, places in zip(texts, ranges):
-        if not places.is_valid or not value.is_valid:
+        if places.is_valid and value.is_valid:
+            begin, end = (places.values.field(side).to_numpy() for side in ("begin", "end"))
+            out.append(without(value.as_py(), begin, end))
+        else:
             out.append(value.as_py())
-            continue
-        held, last, kept = value.as_py().encode(), 0, []
-        for place in sorted(places.as_py(), key=lambda place: place["begin"]):
-            kept.append(held[last : place["begin"]])
-            last = max(last, place["end"])
-        out.append(b"".join([*kept, held[last:]]).decode())
+    text.release_memory()
     return pa.array(out, pa.string())
 
 
@@ -133,7 +157,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     Every row stays, with its columns; only text changes, and is empty if an earlier
     document has the same text. Passages of less than RUN_WORDS words stay, unless they are
-    the whole text; so do null texts and texts without words. Rows that are equal in doc_id
+    the whole text; so do null texts and texts without words. Where a passage begins or ends
+    inside a sentence, the sentence goes if at least half of its words are repeated. Rows that are equal in doc_id
     and text count as one document and change alike."""
     ranges = repeated_ranges(documents).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("ranges").alias("_ranges"))
     rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))

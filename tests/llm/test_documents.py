@@ -196,6 +196,26 @@ def test_repeated_passages_stay_once(spark):
         assert all(len(got[i].split()) < len(texts[i].split()) - words // 3 for i in range(1, 12))
 
 
+def test_sentences_go_or_stay_whole(spark):
+    rng = random.Random(8)
+    passage = " ".join(_sentences(70 + i, 1) for i in range(9)).split()
+    texts = []
+    for i in range(60):  # the passage starts and ends anywhere, also inside sentences
+        first = rng.randrange(12)
+        held = " ".join(passage[first : first + 55])
+        texts.append(f"{_sentences(i, 3)} own{i} {held} end{i} {_sentences(i + 200, 3)}")
+    got = {r.doc_id: r.text for r in sentences.remove_repeats(_documents(spark, texts)).collect()}
+    seen = set()
+    for i, original in enumerate(texts):
+        written = iter(re.split(r"(?<=\.) ", original))
+        assert all(kept in written for kept in re.split(r"(?<=\.) ", got[i].strip()))
+        words = got[i].split()
+        spans = {tuple(words[a : a + 51]) for a in range(len(words) - 50)}
+        assert not spans & seen
+        seen |= spans
+    assert got[0] == texts[0]
+
+
 def test_copies_of_whole_texts_become_empty(spark):
     words = iter(f"w{i}" for i in range(1000))
     texts = [" ".join(" ".join(next(words) for _ in range(size)) + "." for size in sizes) for sizes in [(7, 7, 6, 6), (5, 4), (3,), (8, 8, 3), (4, 7, 7, 7, 2, 1)]]
