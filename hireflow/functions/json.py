@@ -19,12 +19,12 @@ def json_object(body: Column | str) -> Column:
     for any other body.
 
     The parser ignores what follows a complete value. So the body is read as the first of two
-    elements of an array: any text after the object, or a second value, spoils the array."""
+    elements of an array, the second being a hash of the body. Whatever follows the object, even
+    text that closes the array early, comes before that hash or spoils the array."""
     body = F.col(body) if isinstance(body, str) else body
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n,0]")))
-    first = F.try_variant_get(pair, "$[0]", "variant")
-    single = F.try_variant_get(pair, "$[2]", "variant").isNull() & (F.try_variant_get(pair, "$[1]", "int") == 0)
-    return F.when(single & body.rlike(r"^[ \t\r\n]*\{"), first)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n,"), F.xxhash64(body), F.lit("]")))
+    single = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(body)
+    return F.when(single & body.rlike(r"^[ \t\r\n]*\{"), F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def array_field(v: Column, key: str) -> Column:

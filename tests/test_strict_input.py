@@ -19,7 +19,7 @@ def _responses(spark, source, *bodies):
 
 def _bodies(array):
     """One good body, and bodies that are no JSON object or hold more than one."""
-    return [f" \n{array}\t ", f"{array} trailing", f"{array}{array}", f"{array},{array}", array.replace('"', "'"), f"[{array}]", f"{array}]", array[:-1], "", None]
+    return [f" \n{array}\t ", f"{array} trailing", f"{array}{array}", f"{array},{array}", array.replace('"', "'"), f"[{array}]", f"{array}]", f"{array},0],[{array}", f"{array},0]", array[:-1], "", None]
 
 
 @pytest.mark.parametrize("source, key, record, decode", [
@@ -31,7 +31,7 @@ def test_only_a_single_json_object_is_a_body(spark, source, key, record, decode)
 
 def test_paged_and_activity_bodies(spark):
     scan = R.paged_run_scan(_responses(spark, "paged", *_bodies(f'{{"data": [{PAGE}]}}'))).collect()
-    assert {r.run_id: r.stop_reason for r in scan} == {0: "missing"} | dict.fromkeys(range(1, 10), "body")
+    assert {r.run_id: r.stop_reason for r in scan} == {0: "missing"} | dict.fromkeys(range(1, 12), "body")
     found = R.decode_activity_objects(_responses(spark, "activity", *_bodies('{"activity": "Read"}'))).collect()
     assert {r.run_id for r in found if r.parsed} == {0}
 
