@@ -15,19 +15,25 @@ log = logging.getLogger(__name__)
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def renamed(docs: DataFrame, *read: str) -> DataFrame:
+    """docs with plain names for all columns but those that an operator reads, so that its
+    results don't replace columns of the same name."""
+    return docs.toDF(*[name if name in read else f"_{place}" for place, name in enumerate(docs.columns)])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; all if none of them is labelled, as
-    there is nothing to learn from."""
+    there is nothing to learn from. Null and empty texts are scored too."""
     labels = read_table(spark, sf_dir, "labels")
     if labels.where("quality IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi").isEmpty():
         log.warning("no document has a quality label: all are kept")
         return docs
-    scored = quality.score_quality(docs, labels)
-    return scored.where("predicted = 1").select(*docs.columns)
+    plain = renamed(docs, "doc_id", "text", "n_chars")
+    return quality.score_quality(plain, labels).where("predicted = 1").select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies. Documents without words are one group."""
     return simhash.keep_one_of_each(docs)
 
 
@@ -37,12 +43,14 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or thinned out so that the sources have their target weights."""
-    return mixing.repeat_rows(mixing.mix_sources(docs))
+    """Documents repeated or thinned out so that the sources have their target weights. Null
+    is a source of its own; documents without words and rows that are equal count like others."""
+    plain = renamed(docs, "doc_id", "text", "source")
+    return mixing.repeat_rows(mixing.mix_sources(plain)).toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids."""
+    """Documents with their token ids; a null text has none."""
     return bpe.encode_documents(docs, jobs.tokenizer_file())
 
 
