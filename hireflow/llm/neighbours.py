@@ -11,8 +11,9 @@ from hireflow.config import cut_lineage
 from hireflow.llm import graph
 from hireflow.llm.topk import matrix, numbers
 
-#: Distinct vectors in a shard and queries that meet it in one task, about.
-SHARD, QUERIES = 4_096, 2_048
+#: Distinct vectors in a shard and queries that meet it in one task, about. A shard is copied
+#: for every so many queries.
+SHARD, QUERIES = 4_096, 16_384
 BEAM = 128
 _LONGS, _DOUBLES = pa.list_(pa.int64()), pa.list_(pa.float64())
 
