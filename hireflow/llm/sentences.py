@@ -158,7 +158,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Every row stays, with its columns; only text changes, and is empty if an earlier
     document has the same text. Passages of less than RUN_WORDS words stay, unless they are
     the whole text; so do null texts and texts without words. Where a passage begins or ends
-    inside a sentence, the sentence goes if at least half of its words are repeated. Rows that are equal in doc_id
+    inside a sentence, the sentence goes if at least half of its words are repeated; one of
+    more than WHOLE_WORDS words loses just the repeated part. Rows that are equal in doc_id
     and text count as one document and change alike."""
     ranges = repeated_ranges(documents).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("ranges").alias("_ranges"))
     rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
