@@ -407,6 +407,21 @@ def ingest_paged_keep_partial_runs(spark: SparkSession, tables_dir: str, out_dir
 
 
 LOADS = {"search_postings": search_upsert, "feed_postings": feed_new_postings, "paged_postings": paged_new_postings}
+DECODED_LOADS = {"search_postings": upsert_rows, "feed_postings": insert_feed_rows, "paged_postings": insert_paged_records}
+
+
+def decode_by_month(responses: DataFrame, months: DataFrame) -> dict[str, list[DataFrame]]:
+    """What the responses of the runs in ``months`` (run_id, month) hold for each staging
+    table, as ``DECODED_LOADS`` take it, with the month of its run. However many months there
+    are, every body is decoded once, all of them at the same time."""
+    responses = responses.join(months, "run_id", "left_semi")
+
+    def by_month(rows: DataFrame) -> DataFrame:
+        return store(rows.join(months, "run_id"), by="month")
+
+    scan = by_month(R.paged_run_scan(responses))
+    return {"search_postings": [by_month(R.search_rows(responses))], "feed_postings": [by_month(R.feed_rows(responses))],
+            "paged_postings": [scan, by_month(R.paged_records(responses, scan=scan))]}
 
 
 def adopt_tables(spark: SparkSession, tables_dir: str, out: str) -> None:

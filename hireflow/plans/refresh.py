@@ -33,6 +33,12 @@ def refresh(spark: SparkSession, responses: DataFrame, tables_dir: str, out: str
     for name, load in ingest.LOADS.items():
         new = ingest.pending(spark, responses, f"{out}/runs", name) if ingest.same_folder(out, tables_dir) else responses
         found[name] = load(new, ingest.staged(spark, tables_dir, name))
+    return save_all(spark, found, tables_dir, out)
+
+
+def save_all(spark: SparkSession, found: dict[str, ingest.Load], tables_dir: str, out: str) -> str:
+    """Check and write the loads of the three staging tables, and build the unified table from
+    them; returns its path."""
     search, feed, paged = (load.table for load in found.values())
     unify.check_rebuild(feed)
     unify.check_top_up(paged, unify.rebuild(search, feed))
@@ -72,10 +78,17 @@ def catch_up_by_month(spark: SparkSession, tables_dir: str, out_dir: str | None
     counts = {row.month: row["count"] for row in months.groupBy("month").count().collect()}  # one row a month
     record = f"{out}/months"
     done = {row.month for row in spark.read.parquet(record).select("month").collect()} if exists(spark, record) else set()
-    for month in sorted(counts.keys() - done):
+    still_open = sorted(counts.keys() - done)
+    decoded = ingest.decode_by_month(responses, months.where(F.col("month").isin(still_open))) if still_open else {}
+    for month in still_open:
         log.info("catching up on %s", month)
-        batch = responses.join(months.where(F.col("month") == month), "run_id", "left_semi")
-        unified = refresh(spark, batch, out if done else tables_dir, out)
+        before, found = out if done else tables_dir, {}
+        for name, load in ingest.DECODED_LOADS.items():
+            new = [rows.where(F.col("month") == month).drop("month") for rows in decoded[name]]
+            if ingest.same_folder(out, before):
+                new = [ingest.pending(spark, rows, f"{out}/runs", name) for rows in new]
+            found[name] = load(*new, ingest.staged(spark, before, name))
+        unified = save_all(spark, found, before, out)
         create_report_views(spark, unified, keyword, schema)
         rows = [read_table(spark, out, f"{name}_postings").count() for name in ("search", "feed", "paged", "unified")]
         write_table(spark.createDataFrame([(month, counts[month], *rows)], MONTHS), record, mode="append")
