@@ -159,12 +159,11 @@ def if_absent_runs(incidence: DataFrame, runs: DataFrame) -> tuple[DataFrame, Da
     keys = incidence.select("run_id", "key")
     problems = incidence.where(~F.col("ok")).select("run_id", "key")
     clean = runs.select("run_id").join(problems.select("run_id").distinct(), "run_id", "left_anti")
-    held_by_clean = (keys.join(clean, "run_id", "left_semi")
-                     .groupBy("key").agg(F.min("run_id").alias("held_by")))
-    first_any = keys.groupBy("key").agg(F.min("run_id").alias("first_any"))
-    unresolved = (problems.join(held_by_clean, "key", "left")
+    # For each key the first run that has it, and the first clean one.
+    holders = (keys.join(clean.withColumn("clean", F.lit(True)), "run_id", "left").groupBy("key")
+               .agg(F.min("run_id").alias("first_any"), F.min(F.when(F.col("clean"), F.col("run_id"))).alias("held_by")))
+    unresolved = (problems.join(holders, "key")
                   .where(F.col("held_by").isNull() | (F.col("held_by") > F.col("run_id")))
-                  .join(first_any, "key")
                   .select("run_id", "key", (F.col("first_any") >= F.col("run_id")).alias("alone")))
     unresolved = cut_lineage(unresolved)
     failed = unresolved.where("alone").select("run_id").distinct()

@@ -43,17 +43,15 @@ class Load:
     versions: DataFrame | None = None
 
 
-def _report(source: str, runs: DataFrame, received: DataFrame, inserted: DataFrame,
-            updated: DataFrame | None = None) -> DataFrame:
-    """Assemble the per-run report from per-run counts (missing counts are 0)."""
-    out = (runs.join(received, "run_id", "left").join(inserted, "run_id", "left"))
-    if updated is not None:
-        out = out.join(updated, "run_id", "left")
-    loaded = F.col("outcome") == "loaded"
+def _report(source: str, runs: DataFrame, inserted: DataFrame, upsert: bool = False) -> DataFrame:
+    """Assemble the per-run report from the runs, with their outcome and the records received,
+    and the number inserted by run (missing counts are 0). An upsert updates with all records
+    that it doesn't insert. Records without a run count for none."""
+    out = runs.join(inserted, "run_id", "left")
+    loaded = (F.col("outcome") == "loaded") & F.col("run_id").isNotNull()
     rec = F.when(loaded, F.coalesce(F.col("received"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
     ins = F.when(loaded, F.coalesce(F.col("inserted"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    upd = (F.when(loaded, F.coalesce(F.col("updated"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-           if updated is not None else F.lit(0).cast("bigint"))
+    upd = rec - ins if upsert else F.lit(0).cast("bigint")
     return out.select(F.lit(source).alias("source"), "run_id", "outcome", "reason",
                       rec.alias("received"), ins.alias("inserted"), upd.alias("updated"),
                       (rec - ins - upd).alias("skipped"))
@@ -85,15 +83,12 @@ def upsert_rows(rows: DataFrame, stored: DataFrame, versions: DataFrame | None =
                                         R.SEARCH_COLUMNS))
     stored = align_to(stored, SEARCH_POSTINGS)
     table = loads.upsert(stored, align_to(latest, SEARCH_POSTINGS), "id")
-    received = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("received"))
     inserted = (seen.join(loads.known_keys(stored, seen, "id"), "id", "left_anti")
                 .groupBy(F.col("first.run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("inserted")))
-    updated = (received.join(inserted, "run_id", "left")
-               .select("run_id", (F.col("received") - F.coalesce(F.col("inserted"), F.lit(0))).alias("updated")))
     verdicts = runs.select("run_id", F.when(F.col("reason").isNull(), F.lit("loaded"))
                            .when(F.col("reason") == "malformed", F.lit("rejected"))
-                           .otherwise(F.lit("lost")).alias("outcome"), "reason")
-    report = _report("search", verdicts, received, inserted, updated)
+                           .otherwise(F.lit("lost")).alias("outcome"), "reason", "received")
+    report = _report("search", verdicts, inserted, upsert=True)
     return Load(table, report, latest, required=("id", "job_title", "company_name", "job_url"), versions=newest)
 
 
@@ -122,8 +117,8 @@ def append_rows(rows: DataFrame, stored: DataFrame) -> Load:
                 .select("run_id").distinct().withColumn("dup", F.lit(True)))
     hit = (recs.select("run_id", "id").join(loads.known_keys(stored, recs, "id"), "id", "left_semi")
            .select("run_id").distinct().withColumn("hit", F.lit(True)))
-    checked = (runs.select("run_id", "reason").join(repeated, "run_id", "left").join(hit, "run_id", "left")
-               .select("run_id", F.coalesce(
+    checked = (runs.select("run_id", "received", "reason").join(repeated, "run_id", "left").join(hit, "run_id", "left")
+               .select("run_id", "received", F.coalesce(
                    F.col("reason"),
                    F.when(F.col("dup"), F.lit("repeated_id")),
                    F.when(F.col("hit"), F.lit("stored_id"))).alias("reason")))
@@ -134,15 +129,14 @@ def append_rows(rows: DataFrame, stored: DataFrame) -> Load:
     inserted = store(recs.join(accepted, "run_id", "left_semi"))
     table = stored.unionByName(align_to(inserted, SEARCH_POSTINGS))
     verdicts = (checked.join(accepted.withColumn("acc", F.lit(True)), "run_id", "left")
-                .select("run_id",
+                .select("run_id", "received",
                         F.when(F.col("acc"), F.lit("loaded"))
                         .when(F.col("reason").isin("status", "body"), F.lit("lost"))
                         .otherwise(F.lit("rejected")).alias("outcome"),
                         F.when(F.col("acc"), F.lit(None).cast("string"))
                         .otherwise(F.coalesce(F.col("reason"), F.lit("taken_id"))).alias("reason")))
-    counts = inserted.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
-    report = _report("search", verdicts, counts.withColumnRenamed("n", "received"),
-                     counts.withColumnRenamed("n", "inserted"))
+    counts = inserted.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
+    report = _report("search", verdicts, counts)
     return Load(table, report, inserted, required=("id", "job_title", "company_name", "job_url"))
 
 
@@ -167,12 +161,12 @@ def feed_new_postings(responses: DataFrame, stored: DataFrame) -> Load:
 
 def insert_feed_rows(rows: DataFrame, stored: DataFrame) -> Load:
     """``feed_new_postings`` of decoded responses, as ``feed_rows`` gives them."""
-    runs = R.feed_verdicts(rows)
+    runs = store(R.feed_verdicts(rows))
     recs = R.feed_records(None, rows=rows).where(F.col("run_missing_id") == 0)
     stored = align_to(stored, FEED_POSTINGS)
     # What is inserted is found from ids and places alone; then only those records are read whole.
     seen = store(recs.groupBy("run_id", "id").agg(F.min("pos").alias("pos"), F.min_by("complete", "pos").alias("ok")))
-    fresh = seen.join(loads.known_keys(stored, seen, "id"), "id", "left_anti")
+    fresh = store(seen.join(loads.known_keys(stored, seen, "id"), "id", "left_anti"))
     candidates = runs.where(F.col("reason").isNull()).select("run_id")
     accepted, rejected = loads.if_absent_runs(fresh.select("run_id", F.col("id").alias("key"), "ok"), candidates)
     first = store(fresh.join(accepted, "run_id", "left_semi").groupBy("id").agg(F.min(F.struct("run_id", "pos")).alias("at"))
@@ -180,19 +174,18 @@ def insert_feed_rows(rows: DataFrame, stored: DataFrame) -> Load:
     inserted = store(loads.first_per_key(recs.join(first, ["id", "run_id", "pos"], "left_semi"), "id", ["run_id", "pos"],
                                          R.FEED_COLUMNS))
     table = stored.unionByName(align_to(inserted, FEED_POSTINGS))
-    verdicts = (runs.select("run_id", "reason")
+    verdicts = (runs.select("run_id", "reason", "received")
                 .join(accepted.withColumn("acc", F.lit(True)), "run_id", "left")
-                .select("run_id",
+                .select("run_id", "received",
                         F.when(F.col("acc"), F.lit("loaded"))
                         .when(F.col("reason") == "status", F.lit("skipped"))
                         .otherwise(F.lit("rejected")).alias("outcome"),
                         F.when(F.col("acc"), F.lit(None).cast("string"))
                         .otherwise(F.coalesce(F.col("reason"), F.lit("malformed"))).alias("reason")))
-    received = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("received"))
     ins = first.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
     skipped = (recs.select("run_id", "pos", "id").join(accepted, "run_id", "left_semi")
                .join(first.select("run_id", "pos"), ["run_id", "pos"], "left_anti"))
-    return Load(table, _report("feed", verdicts, received, ins), inserted, skipped, required=("id",))
+    return Load(table, _report("feed", verdicts, ins), inserted, skipped, required=("id",))
 
 
 def feed_first_versions(responses: DataFrame) -> DataFrame:
@@ -243,10 +236,11 @@ def insert_paged_records(scan: DataFrame, recs: DataFrame, stored: DataFrame, ke
     # records are read whole.
     at = F.struct("page", "pos")
     seen = store(recs.groupBy("run_id", "slug").agg(F.min(at).alias("at"), F.min_by("valid", at).alias("ok")))
-    fresh = seen.where(F.col("slug").isNotNull()).join(loads.known_keys(stored, seen, "slug"), "slug", "left_anti")
-    null_slug = seen.where(F.col("slug").isNull()).select("run_id")
+    unknown = store(seen.join(loads.known_keys(stored, seen, "slug"), "slug", "left_anti"))  # null slugs are never known
+    fresh = unknown.where(F.col("slug").isNotNull())
+    null_slug = unknown.where(F.col("slug").isNull()).select("run_id")
     usable = scan if keep_partial else scan.where(~F.col("lost"))
-    candidates = usable.select("run_id").join(null_slug, "run_id", "left_anti")
+    candidates = store(usable.select("run_id").join(null_slug, "run_id", "left_anti"))
     accepted, rejected = loads.if_absent_runs(fresh.select("run_id", F.col("slug").alias("key"), "ok"), candidates)
     first = (fresh.join(accepted, "run_id", "left_semi").groupBy("slug")
              .agg(F.min(F.struct("run_id", "at.page", "at.pos")).alias("at")).select("slug", "at.*"))
@@ -257,9 +251,9 @@ def insert_paged_records(scan: DataFrame, recs: DataFrame, stored: DataFrame, ke
     columns = [*(["id"] if number else []), *R.PAGED_COLUMNS]
     inserted = store(loads.first_per_key(recs.join(first, ["slug", *PAGED_ORDER]), "slug", PAGED_ORDER, columns))
     table = stored.unionByName(align_to(inserted, PAGED_POSTINGS))
-    verdicts = (scan.select("run_id", "lost", "stop_reason")
+    verdicts = (scan.select("run_id", "lost", "stop_reason", F.col("records").alias("received"))
                 .join(accepted.withColumn("acc", F.lit(True)), "run_id", "left")
-                .select("run_id",
+                .select("run_id", "received",
                         F.when(F.col("acc"), F.lit("loaded"))
                         .when(F.col("lost") & F.lit(not keep_partial), F.lit("lost"))
                         .otherwise(F.lit("rejected")).alias("outcome"),
@@ -267,11 +261,10 @@ def insert_paged_records(scan: DataFrame, recs: DataFrame, stored: DataFrame, ke
                         F.when(F.col("acc"), F.when(F.col("stop_reason") == "missing", F.lit("missing")))
                         .when(F.col("lost") & F.lit(not keep_partial), F.col("stop_reason"))
                         .otherwise(F.lit("malformed")).alias("reason")))
-    received = recs.groupBy("run_id").agg(F.count(F.lit(1)).alias("received"))
     ins = first.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
     skipped = (recs.select(*PAGED_ORDER, "slug").join(accepted, "run_id", "left_semi")
                .join(first.select(*PAGED_ORDER), PAGED_ORDER, "left_anti"))
-    return Load(table, _report("paged", verdicts, received, ins), inserted, skipped,
+    return Load(table, _report("paged", verdicts, ins), inserted, skipped,
                 required=("id", "slug", "company_name", "title", "url"))
 
 

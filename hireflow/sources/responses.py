@@ -107,13 +107,13 @@ def search_records(responses: DataFrame, accepted_only: bool = True, rows: DataF
 
 
 def search_verdicts(rows: DataFrame) -> DataFrame:
-    """Per search run from ``search_rows``: reason null when accepted, else 'status',
-    'body' or 'malformed'."""
+    """Per search run from ``search_rows``: received, the number of its records, and reason,
+    which is null when it is accepted, else 'status', 'body' or 'malformed'."""
     per_run = rows.groupBy("run_id").agg(
         F.min_by(F.struct("response_id", "status", "body_ok"), F.col("response_id")).alias("r"),
-        F.max("run_malformed").alias("malformed"))
+        F.max("run_malformed").alias("malformed"), F.count("pos").alias("received"))
     return per_run.select(
-        "run_id", "r.response_id", "r.status", "malformed",
+        "run_id", "r.response_id", "r.status", "malformed", "received",
         F.when(F.col("r.status") != 200, F.lit("status"))
         .when(~F.col("r.body_ok"), F.lit("body"))
         .when(F.col("malformed") > 0, F.lit("malformed")).alias("reason"))
@@ -126,7 +126,7 @@ def decode_search_records(responses: DataFrame) -> DataFrame:
 
 def rejected_search_runs(responses: DataFrame) -> DataFrame:
     """Search runs that give no rows, with the reason."""
-    return search_verdicts(search_rows(responses)).where(F.col("reason").isNotNull())
+    return search_verdicts(search_rows(responses)).where(F.col("reason").isNotNull()).drop("received")
 
 
 def search_record_violations(responses: DataFrame) -> DataFrame:
@@ -194,13 +194,14 @@ def feed_records(responses: DataFrame, rows: DataFrame | None = None) -> DataFra
 
 
 def feed_verdicts(rows: DataFrame) -> DataFrame:
-    """Per feed run from ``feed_rows``: reason null when loadable, else 'status'
-    (skipped silently), 'body' or 'missing_id' (rejected)."""
+    """Per feed run from ``feed_rows``: received, the number of its records, and reason,
+    which is null when it is loadable, else 'status' (skipped silently), 'body' or
+    'missing_id' (rejected)."""
     per_run = rows.groupBy("run_id").agg(
         F.min_by(F.struct("response_id", "status", "body_ok"), F.col("response_id")).alias("r"),
-        F.max("run_missing_id").alias("missing"))
+        F.max("run_missing_id").alias("missing"), F.count("pos").alias("received"))
     return per_run.select(
-        "run_id", "r.response_id", "r.status",
+        "run_id", "r.response_id", "r.status", "received",
         F.when(F.col("r.status") != 200, F.lit("status"))
         .when(~F.col("r.body_ok"), F.lit("body"))
         .when(F.col("missing") > 0, F.lit("missing_id")).alias("reason"))
@@ -213,7 +214,7 @@ def decode_feed_records(responses: DataFrame) -> DataFrame:
 
 def rejected_feed_runs(responses: DataFrame) -> DataFrame:
     """200 feed runs whose body is not an object with a 'jobs' array."""
-    return feed_verdicts(feed_rows(responses)).where(F.col("reason") == "body")
+    return feed_verdicts(feed_rows(responses)).where(F.col("reason") == "body").drop("received")
 
 
 # --- paged ------------------------------------------------------------------

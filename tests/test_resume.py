@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from hireflow.config import stored
 from hireflow.operators.unify import DataCheckFailed
 from hireflow.plans import ingest, unified
 from hireflow.schemas import API_RESPONSES, TABLES
@@ -104,3 +105,22 @@ def test_unreadable_feed_date_stops_the_rebuild(spark, scratch):
         unified.rebuild_unified(spark, f"{scratch}/t", f"{scratch}/out")
     import os
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_run_reports_need_no_second_look_at_the_records(spark, scratch):
+    feed = json.dumps({"jobs": [{"id": i, "title": "t", "company_name": "A", "job_type": "", "category": "", "url": "u", "tags": [], "publication_date": "2026-01-05"} for i in (1, 2, 2)]})
+    _land(spark, f"{scratch}/t", [_search(1, "old", 1, 2), _search(2, "new", 2, 3), _response(3, "search", None, _search(0, "x", 9)[-1]), _response(4, "feed", 4, feed),
+                                  _response(5, "feed", None, feed), _page(6, 1, "a", "b", "a"), _page(6, 2), _page(7, 1, None, "c"), _page(7, 2)])
+    responses = spark.read.parquet(f"{scratch}/t/api_responses.parquet")
+    none = {name: spark.createDataFrame([], schema) for name, schema in TABLES.items()}
+    search = ingest.search_upsert(responses, none["search_postings"])
+    rows, scan, records = (stored(found) for found in (R.feed_rows(responses), R.paged_run_scan(responses), R.paged_records(responses)))
+    feed = ingest.insert_feed_rows(rows, none["feed_postings"])
+    paged = ingest.insert_paged_records(scan, records, none["paged_postings"])
+    assert not {*feed.runs.inputFiles()} & {*rows.inputFiles()}
+    assert not {*paged.runs.inputFiles()} & {*records.inputFiles()}
+    got = [{r.run_id: tuple(r)[2:] for r in load.runs.collect()} for load in (search, feed, paged)]
+    assert got == [
+        {1: ("loaded", None, 2, 2, 0, 0), 2: ("loaded", None, 2, 1, 1, 0), None: ("loaded", None, 0, 0, 0, 0)},
+        {4: ("loaded", None, 3, 2, 0, 1), None: ("rejected", "malformed", 0, 0, 0, 0)},
+        {6: ("loaded", None, 3, 2, 0, 1), 7: ("rejected", "malformed", 0, 0, 0, 0)}]
