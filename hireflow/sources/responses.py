@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireflow.config import stored
 from hireflow.functions import json as J
 from hireflow.functions.columns import day_first_date, salary_midpoint, year_first_date
 from hireflow.schemas import FEED_RECORD, PAGED_RECORD, SEARCH_RECORD
@@ -276,30 +277,28 @@ def _keep_first_landing(rows: DataFrame) -> DataFrame:
 
 
 def _scan(pages: DataFrame) -> DataFrame:
-    runs_seen = pages.select("run_id").distinct()
-    pages = pages.where(F.col("page") >= 1)
-    w = Window.partitionBy("run_id").orderBy("page")
-    ranked = pages.withColumn("rn", F.row_number().over(w))
-    # With pages sorted, the first gap is where the page number runs ahead of its rank.
-    per_run = runs_seen.join(ranked.groupBy("run_id").agg(
+    # Pages from 1 up of a known run; any other landed page only tells that there was a run.
+    page = F.when((F.col("page") >= 1) & F.col("run_id").isNotNull(), F.col("page"))
+    w = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # With pages sorted, the first gap is where the page number runs ahead of its rank. A page
+    # is read if no page up to it has a gap before it, failed or is empty.
+    ranked = pages.withColumn("page", page).withColumn("rn", F.count("page").over(w))
+    ranked = ranked.withColumn("read", F.min((F.col("page") == F.col("rn")) & (F.col("kind") == "ok")).over(w))
+    stops = F.when(F.col("kind") != "ok", F.col("page"))
+    per_run = ranked.groupBy("run_id").agg(
         F.min(F.when(F.col("page") != F.col("rn"), F.col("rn"))).alias("first_gap"),
-        F.count(F.lit(1)).alias("n_pages"),
-        F.min(F.when(F.col("kind") != "ok", F.col("page"))).alias("first_stop"),
-        F.min_by(F.col("kind"), F.when(F.col("kind") != "ok", F.col("page"))).alias("first_stop_kind"),
-    ), "run_id", "left")
-    first_missing = F.coalesce(F.col("first_gap"), F.coalesce(F.col("n_pages"), F.lit(0)) + 1)
-    stop = F.least(first_missing, F.coalesce(F.col("first_stop"), first_missing))
+        F.count("page").alias("n_pages"),
+        F.min(stops).alias("first_stop"),
+        F.min_by(F.col("kind"), stops).alias("first_stop_kind"),
+        F.coalesce(F.sum(F.when(F.col("read"), F.col("n"))), F.lit(0)).cast("bigint").alias("records"))
+    first_missing = F.coalesce(F.col("first_gap"), F.col("n_pages") + 1)
+    first_stop = F.coalesce(F.col("first_stop"), first_missing)
     runs = per_run.select(
-        "run_id", stop.cast("int").alias("stop_page"),
-        F.when(first_missing <= F.coalesce(F.col("first_stop"), first_missing), F.lit("missing"))
-         .otherwise(F.col("first_stop_kind")).alias("stop_reason"))
-    counted = (pages.join(runs, "run_id").where(F.col("page") < F.col("stop_page"))
-               .groupBy("run_id").agg(F.sum("n").alias("records")))
-    return (runs.join(counted, "run_id", "left")
-            .select("run_id", "stop_page", "stop_reason",
-                    (F.col("stop_reason") != "empty").alias("lost"),
-                    (F.col("stop_page") - 1).cast("int").alias("pages_read"),
-                    F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")))
+        "run_id", F.least(first_missing, first_stop).cast("int").alias("stop_page"),
+        F.when(first_missing <= first_stop, F.lit("missing")).otherwise(F.col("first_stop_kind")).alias("stop_reason"),
+        "records")
+    return runs.select("run_id", "stop_page", "stop_reason", (F.col("stop_reason") != "empty").alias("lost"),
+                       (F.col("stop_page") - 1).cast("int").alias("pages_read"), "records")
 
 
 def paged_run_scan(responses: DataFrame) -> DataFrame:
@@ -341,9 +340,9 @@ def paged_records(responses: DataFrame, keep_partial: bool = False, scan: DataFr
 
     A run's counted pages are those below its stop page; a run whose stop page
     failed is lost unless ``keep_partial``. Of a page that landed twice the response of
-    smallest id counts. The responses to read are found from their ids alone, so bodies
-    are shuffled once at most. ``scan`` may pass an already computed ``paged_run_scan``
-    of the same responses.
+    smallest id counts. The responses to read are found, and stored, by their ids alone. So
+    Spark can broadcast the ids if they are few, and the bodies stay where they are.
+    ``scan`` may pass an already computed ``paged_run_scan`` of the same responses.
     """
     scan = paged_run_scan(responses) if scan is None else scan
     if not keep_partial:
@@ -351,7 +350,7 @@ def paged_records(responses: DataFrame, keep_partial: bool = False, scan: DataFr
     pages = of_source(responses, "paged").where(F.col("page") >= 1)
     counted = (pages.groupBy("run_id", "page").agg(F.min("response_id").alias("response_id"))
                .join(scan.select("run_id", "stop_page"), "run_id").where(F.col("page") < F.col("stop_page")))
-    return _page_records(pages.join(counted.select("response_id"), "response_id", "left_semi")).drop("response_id")
+    return _page_records(pages.join(stored(counted.select("response_id")), "response_id", "left_semi")).drop("response_id")
 
 
 def decode_paged_records(responses: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hireflow.plans import ingest
+from hireflow.schemas import API_RESPONSES
 from hireflow.sources import responses as R
 from tests import bruteforce as B
 from tests.oracle import assert_same_bag, duck
@@ -320,3 +321,21 @@ def test_paged_run_with_no_page_one_stops_at_page_one(spark):
                                      "page int, url string, status int, fetched_at timestamp_ntz, body string")
     got = {r.run_id: (r.stop_page, r.stop_reason, r.lost, r.records) for r in R.paged_run_scan(df).collect()}
     assert got == {7: (1, "missing", True, 0), 8: (2, "missing", True, 2)}
+
+
+def test_paged_bodies_are_read_once_where_they_are(spark, scratch):
+    body = '{"data": [{"slug": "a"}, {"slug": "b"}]}'  # made up for the test
+    landed = [(1, 1, 1, body), (2, 1, 2, body), (3, 1, 4, body), (4, 2, 1, body), (5, 2, 2, '{"data": []}'), (6, 2, 2, body), (7, 3, 0, body),
+              (8, None, 1, body), (9, 4, None, body), (10, 5, 1, body), (11, 5, 2, body), (12, 5, 2, body), (13, 5, 3, None)]
+    rows = [(i, 1, "paged", run, page, "u", 200, None, text) for i, run, page, text in landed]
+    spark.createDataFrame(rows, API_RESPONSES).write.parquet(f"{scratch}/api")
+    responses = spark.read.parquet(f"{scratch}/api")
+    scan = R.paged_run_scan(responses)
+    assert scan._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {r.run_id: tuple(r)[1:] for r in scan.collect()} == {
+        1: (3, "missing", True, 2, 4), 2: (2, "empty", False, 1, 2), 3: (1, "missing", True, 0, 0), None: (1, "missing", True, 0, 0),
+        4: (1, "missing", True, 0, 0), 5: (3, "body", True, 2, 4)}
+    records = R.paged_records(responses, keep_partial=True, scan=scan)
+    assert "hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.run_id, r.page, r.slug) for r in records.collect()) == [
+        (run, page, slug) for run, page in ((1, 1), (1, 2), (2, 1), (5, 1), (5, 2)) for slug in "ab"]
